@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetpulse.functions import fold_name, hhmmss_seconds, packed_datetime
 from fleetpulse.operators.backups import set_rows
+from fleetpulse.operators.jobs import distinct_runs
 
 
 def activity_timeline(history: DataFrame, backups: DataFrame) -> DataFrame:
-    runs = history.filter((F.col("step_id") == 0) & (F.col("run_date") != 0)).dropDuplicates(["history_id"])
+    runs = distinct_runs(history.filter((F.col("step_id") == 0) & (F.col("run_date") != 0)))
     start = packed_datetime("run_date", "run_time")
     jobs = runs.select(
         fold_name("instance_name").alias("instance_name"),
