@@ -72,7 +72,7 @@ def disk_inventory(disks: DataFrame, files: DataFrame, exclude: list[str] | None
 
 
 def disk_full_forecast(disks: DataFrame, min_samples: int = 3) -> DataFrame:
-    """Least-squares trend of free space per volume and the time it reaches zero."""
+    """Least-squares trend of free space per volume and the time (to the second) it reaches zero."""
     v = (
         disks.filter(F.col("free_bytes").isNotNull())
         .withColumn("machine", fold_name("machine_name"))
@@ -85,7 +85,9 @@ def disk_full_forecast(disks: DataFrame, min_samples: int = 3) -> DataFrame:
         F.regr_intercept("free_bytes", "day").alias("intercept"),
     ).filter(F.col("samples") >= min_samples)
     zero_day = -F.col("intercept") / F.col("slope")
-    full_at = F.when(F.col("slope") < 0, F.timestamp_micros((zero_day * 86_400_000_000).cast("long")).cast("timestamp_ntz"))
+    full_at = F.when(
+        F.col("slope") < 0, F.timestamp_seconds(F.round(zero_day * 86_400).cast("long")).cast("timestamp_ntz")
+    )
     return fit.select(
         F.col("machine").alias("machine_name"), "volume_name", "samples",
         F.col("slope").alias("slope_bytes_per_day"), full_at.alias("full_at"),
