@@ -73,3 +73,62 @@ def find_databases(databases: DataFrame, property: str = "name", pattern: str =
     return dbs.filter(F.coalesce(hit, F.lit(False))).select(
         F.col("instance").alias("instance_name"), "database_id", "database_name", "owner_name", "state_desc", "create_date"
     )
+
+
+def database_inventory(
+    databases: DataFrame, files: DataFrame, backups: DataFrame, as_of: str = "2027-01-01 00:00:00", days: int = 7
+) -> DataFrame:
+    """Non-system databases of the latest capture with their file sizes and last-week backups.
+
+    Sizes come from each instance's latest file capture; backups are the last to finish
+    among those started in the ``days`` before ``as_of`` (sizes in units of 1,024,000 bytes).
+    The replica role is ``NA`` when the database is not in an availability group; log
+    shipping is ``Not Configured`` because it is not captured.
+    """
+    from fleetpulse.operators.backups import latest_backups
+    from fleetpulse.operators.files import current_files, database_sizes
+
+    dbs = catalog_rows(databases).filter(F.col("database_id") >= 5)
+    cur_files = current_files(files).drop("instance")
+    sizes = database_sizes(cur_files).select(
+        F.col("instance_name").alias("instance"), "database_id", "rows_mb", "log_mb", "stream_mb"
+    )
+    last = latest_backups(backups, as_of, days)
+
+    def kind(code: str, *cols: str) -> DataFrame:
+        picked = last.filter(F.col("backup_type") == code)
+        return picked.select(
+            F.col("instance_name").alias("instance"), "database_name",
+            *[F.col(c).alias(f"{code}_{c}") for c in cols],
+        )
+
+    out = (
+        dbs.join(sizes, ["instance", "database_id"], "left")
+        .join(kind("D", "backup_finish", "size_mb", "compressed_mb"), ["instance", "database_name"], "left")
+        .join(kind("I", "backup_finish", "size_mb", "compressed_mb"), ["instance", "database_name"], "left")
+        .join(kind("L", "backup_finish"), ["instance", "database_name"], "left")
+    )
+    return out.select(
+        F.col("instance").alias("instance_name"),
+        "database_id",
+        "database_name",
+        "server_version",
+        "server_edition",
+        "state_desc",
+        "recovery_model_desc",
+        "owner_name",
+        "compatibility_level",
+        "create_date",
+        "rows_mb",
+        "log_mb",
+        "stream_mb",
+        F.col("D_backup_finish").alias("last_full"),
+        F.col("D_size_mb").alias("full_size_mb"),
+        F.col("D_compressed_mb").alias("full_compressed_mb"),
+        F.col("I_backup_finish").alias("last_diff"),
+        F.col("I_size_mb").alias("diff_size_mb"),
+        F.col("I_compressed_mb").alias("diff_compressed_mb"),
+        F.col("L_backup_finish").alias("last_log"),
+        F.coalesce(F.col("ag_replica_role"), F.lit("NA")).alias("ag_role"),
+        F.lit("Not Configured").alias("log_shipping"),
+    )

@@ -53,3 +53,10 @@ def role_inventory(spark: SparkSession, root: str) -> DataFrame:
 def role_closure(spark: SparkSession, root: str) -> DataFrame:
     """Every nested-role path from a database member to a role."""
     return security.role_closure(load(spark, root, "role_memberships"))
+
+
+def database_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Non-system databases with sizes and last-week backups."""
+    return databases.database_inventory(
+        load(spark, root, "database_catalog"), load(spark, root, "file_stats"), load(spark, root, "backup_history")
+    )

@@ -238,3 +238,22 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf_dir, job):
     plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("root_fixture", ["sf_dir", "odd_dir"])
+def test_service_state_pivot_matches_long_form(spark, request, root_fixture):
+    root = request.getfixturevalue(root_fixture)
+    wide = storage.service_state_pivot(spark, root)
+    days = wide.columns[2:]
+    assert days == sorted(days)
+    svc = spark.read.parquet(os.path.join(root, "service_states.parquet")).toPandas()
+    svc = svc[svc.display_name.str.lower().str.contains("sql", na=False)]
+    best = {}
+    for r in svc.itertuples():
+        key = (r.machine_name.strip().upper(), r.service_name.strip().upper(), r.captured_at.strftime("%Y-%m-%d"))
+        state = "0" if r.state is None else r.state
+        best[key] = max(best.get(key, state), state)
+    for row in wide.collect():
+        for d in days:
+            assert row[d] == best.get((row.machine_name, row.service_name, d), "0")
+    assert wide.count() == len({k[:2] for k in best})
