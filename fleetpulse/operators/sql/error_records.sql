@@ -3,6 +3,7 @@ WITH d AS (
   SELECT DISTINCT ON (upper(trim(instance_name)), log_file, line_no)
          upper(trim(instance_name)) AS inst, log_file, line_no, log_date, text
   FROM errorlog_lines
+  ORDER BY upper(trim(instance_name)), log_file, line_no, log_date ASC NULLS FIRST, text ASC NULLS FIRST
 ), n AS (
   SELECT *, lead(text) OVER (PARTITION BY inst, log_file ORDER BY line_no) AS next_text FROM d
 ), m AS (

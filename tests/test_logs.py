@@ -144,3 +144,28 @@ def test_login_clients_approx_close_to_exact(spark, sf_dir):
             assert approx[k] == n
         else:
             assert abs(approx[k] - n) <= 0.06 * n
+
+
+def test_next_lines_cross_block_boundaries_and_gaps(spark):
+    import random
+
+    rnd = random.Random(7)
+    # Made-up line numbers with gaps that span several empty blocks.
+    numbers = {("A", "ERRORLOG"): sorted(rnd.sample(range(1, 200), 60)), ("A", "ERRORLOG.1"): [1, 2, 3, 50, 51, 400],
+               ("B", "ERRORLOG"): [5]}
+    rows = [(inst, f, n, "2026-10-01 00:00:00", "Logon", f"t{n}") for (inst, f), ns in numbers.items() for n in ns]
+    rows.append(("a ", "ERRORLOG.1", 2, "2026-10-01 00:00:00", "Logon", "t2"))
+    df = spark.createDataFrame(rows, "instance_name string, log_file string, line_no long, log_date string, process_info string, text string")
+    df = df.withColumn("log_date", F.col("log_date").cast("timestamp_ntz"))
+    d, firsts = ops.next_lines(df, block=4)
+    got = {
+        (r.instance, r.log_file, r.line_no): r.next_line
+        for r in d.join(firsts, ["instance", "log_file", "block"], "left")
+        .select("instance", "log_file", "line_no", F.coalesce("next_in_block", "next_block_first").alias("next_line"))
+        .collect()
+    }
+    expected = {}
+    for (inst, f), ns in numbers.items():
+        for i, n in enumerate(ns):
+            expected[(inst, f, n)] = ns[i + 1] if i + 1 < len(ns) else None
+    assert got == expected
