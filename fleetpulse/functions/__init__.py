@@ -2,8 +2,10 @@
 
 from fleetpulse.functions.names import fold_name, machine_of
 from fleetpulse.functions.timecodes import (
+    boundary_diff,
     hhmmss_seconds,
     packed_datetime,
+    round_to_minute,
     seconds_between,
     ts_lit,
 )
@@ -13,6 +15,8 @@ from fleetpulse.functions.versions import version_name, version_parts
 __all__ = [
     "fold_name",
     "machine_of",
+    "boundary_diff",
+    "round_to_minute",
     "hhmmss_seconds",
     "packed_datetime",
     "seconds_between",

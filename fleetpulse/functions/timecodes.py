@@ -44,3 +44,26 @@ def hhmmss_seconds(packed: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed seconds (fractional) from ``start`` to ``end``."""
     return (F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))) / 1e6
+
+
+def boundary_diff(unit: str, start: Column | str, end: Column | str) -> Column:
+    """Number of ``day``, ``hour`` or ``minute`` boundaries crossed from ``start`` to ``end``.
+
+    23:59:59 to 00:00:00 next day is 1 day and 1 hour, as the server's date difference counts.
+    """
+    s, e = _c(start), _c(end)
+    days = F.datediff(e.cast("date"), s.cast("date"))
+    if unit == "day":
+        return days
+    hours = days * 24 + F.hour(e) - F.hour(s)
+    if unit == "hour":
+        return hours
+    if unit == "minute":
+        return hours * 60 + F.minute(e) - F.minute(s)
+    raise ValueError("unit must be day, hour or minute")
+
+
+def round_to_minute(ts: Column | str) -> Column:
+    """Nearest whole minute (half a minute rounds up)."""
+    c = _c(ts)
+    return F.date_trunc("minute", (c + F.make_dt_interval(secs=F.lit(30))).cast("timestamp")).cast("timestamp_ntz")

@@ -131,4 +131,33 @@ def database_inventory(
         F.col("L_backup_finish").alias("last_log"),
         F.coalesce(F.col("ag_replica_role"), F.lit("NA")).alias("ag_role"),
         F.lit("Not Configured").alias("log_shipping"),
+        F.col("captured_at").alias("inventory_date"),
     )
+
+
+# The backup report's columns after the environment.
+BACKUP_REPORT_COLUMNS = [
+    "instance_name", "database_name", "recovery_model_desc", "last_full", "days_since_full", "last_diff",
+    "days_since_diff", "last_log", "hours_since_log", "ag_role", "inventory_date", "create_date", "state_desc",
+    "log_shipping",
+]
+
+
+def backup_report(inventory: DataFrame, servers: DataFrame) -> DataFrame:
+    """The database inventory as a backup report with registry environments.
+
+    Days since the full and differential and hours since the log backup count calendar
+    boundaries crossed up to the inventory date.  Secondary replicas and restoring databases
+    drop; rows come in the report's order (environment, instance, recovery model descending,
+    database), nulls lowest.
+    """
+    from fleetpulse.functions import boundary_diff
+    from fleetpulse.operators.reports import BACKUP_REPORT_ORDER, order_report
+
+    env = servers.select(fold_name("instance_name").alias("instance_name"), "environment")
+    rows = inventory.filter(
+        (F.coalesce(fold_name("ag_role"), F.lit("")) != "SECONDARY") & (fold_name("state_desc") != "RESTORING")
+    ).withColumn("days_since_full", boundary_diff("day", "last_full", "inventory_date")).withColumn(
+        "days_since_diff", boundary_diff("day", "last_diff", "inventory_date")
+    ).withColumn("hours_since_log", boundary_diff("hour", "last_log", "inventory_date"))
+    return order_report(rows.join(env, "instance_name").select("environment", *BACKUP_REPORT_COLUMNS), BACKUP_REPORT_ORDER)

@@ -60,3 +60,11 @@ def database_inventory(spark: SparkSession, root: str) -> DataFrame:
     return databases.database_inventory(
         load(spark, root, "database_catalog"), load(spark, root, "file_stats"), load(spark, root, "backup_history")
     )
+
+
+def backup_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per database: last backups, days and hours since them, with environment, in report order."""
+    inventory = databases.database_inventory(
+        load(spark, root, "database_catalog"), load(spark, root, "file_stats"), load(spark, root, "backup_history")
+    )
+    return databases.backup_report(inventory, load(spark, root, "server_registry"))
