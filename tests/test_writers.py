@@ -132,3 +132,23 @@ def test_report_append_needs_target_unless_auto_create(spark, sf_dir):
     assert spark.read.parquet(target).count() == 2
     out = loading.report_append(spark, sf_dir)
     assert out.collect()[0].rows_appended == spark.read.parquet(out.collect()[0].target).count()
+
+
+def test_read_fleet_keeps_selected_targets_only(spark, sf_dir):
+    from fleetpulse.sources.query import read_fleet
+
+    targets = registry.instance_selection(spark, sf_dir, "prod")
+    wanted = {r.i for r in targets.select(F.upper(F.trim("instance_name")).alias("i")).collect()}
+    got = read_fleet(spark, sf_dir, "job_history", targets, captured_at="2027-01-01 06:05:00")
+    assert {r.i for r in got.select(F.upper(F.trim("instance_name")).alias("i")).distinct().collect()} <= wanted
+    src = spark.read.parquet(os.path.join(sf_dir, "job_history.parquet"))
+    assert got.count() == src.filter(F.upper(F.trim("instance_name")).isin(list(wanted))).count()
+    assert got.select("captured_at").distinct().count() == 1
+
+
+def test_run_query_with_parameters(spark, sf_dir):
+    from fleetpulse.sources.query import run_query
+
+    df = run_query(spark, sf_dir, "SELECT count(*) AS n FROM job_history WHERE run_status = :s", {"s": 0})
+    src = spark.read.parquet(os.path.join(sf_dir, "job_history.parquet"))
+    assert df.collect()[0].n == src.filter("run_status = 0").count()
