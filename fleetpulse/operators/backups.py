@@ -386,3 +386,26 @@ def remap_backup_paths(plan: DataFrame, new_prefix: str, old_prefix: str, name_s
         F.concat("database_name", F.lit(name_suffix)).alias("new_database_name"),
         new_path.alias("new_path"),
     )
+
+
+def expired_backups(
+    backups: DataFrame,
+    retention_days: int = 30,
+    extension: str | None = None,
+    as_of: str | datetime = "2027-01-01 00:00:00",
+) -> DataFrame:
+    """Backup files last written more than ``retention_days`` before ``as_of`` (a list only).
+
+    One row per instance and file path with the latest finish of any set written to it;
+    ``extension`` (such as ``bak`` or ``trn``) keeps only files with that ending, in any case.
+    """
+    files = backups.select(
+        fold_name("instance_name").alias("instance_name"), "physical_device_name", "backup_finish", "backup_set_id"
+    )
+    if extension is not None:
+        files = files.filter(F.lower("physical_device_name").endswith("." + extension.lower().lstrip(".")))
+    last = files.groupBy("instance_name", "physical_device_name").agg(
+        F.max("backup_finish").alias("last_written"), F.count_distinct("backup_set_id").alias("backup_sets")
+    )
+    cutoff = ts_lit(as_of) - F.make_dt_interval(F.lit(retention_days))
+    return last.filter(F.col("last_written") < cutoff)

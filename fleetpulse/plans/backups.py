@@ -77,3 +77,8 @@ def backup_path_remap(
 def backup_duration_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of backup duration per instance and type."""
     return ops.backup_duration_percentiles(load(spark, root, "backup_history"))
+
+
+def expired_backups(spark: SparkSession, root: str, retention_days: int = 30, extension: str | None = None) -> DataFrame:
+    """Backup files not written for ``retention_days`` (30 by default) before the evaluation time."""
+    return ops.expired_backups(load(spark, root, "backup_history"), retention_days, extension, AS_OF)

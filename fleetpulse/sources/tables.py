@@ -115,7 +115,7 @@ def _struct(columns: str) -> StructType:
 
 SCHEMAS: dict[str, StructType] = {name: _struct(ddl) for name, ddl in _DDL.items()}
 
-# The eleven capture tables that a snapshot holds (the build catalog is reference data).
+# The eleven capture tables that a snapshot holds (the build catalog is a lookup table).
 CAPTURE_TABLES = [
     "server_registry",
     "log_ignore_patterns",

@@ -11,7 +11,7 @@ from fleetpulse.functions import like_regex, matches
 from fleetpulse.functions.like import anchored
 from fleetpulse.operators import logs as ops
 from fleetpulse.plans import logs as plans
-from tests.like_reference import like
+from tests.like_plain import like
 
 LIKE_CASES = [
     ("%100[%] complete%", "Backup 100% complete", True),
@@ -36,11 +36,11 @@ LIKE_CASES = [
 
 
 @pytest.mark.parametrize("pattern,text,expected", LIKE_CASES)
-def test_reference_like_cases(pattern, text, expected):
+def test_plain_like_cases(pattern, text, expected):
     assert like(text, pattern) is expected
 
 
-def test_spark_like_matches_reference(spark):
+def test_spark_like_matches_plain_statement(spark):
     df = spark.createDataFrame([(p, t) for p, t, _ in LIKE_CASES], "p string, t string")
     got = df.select(matches("t", anchored(like_regex("p"))).alias("m")).collect()
     assert [r.m for r in got] == [e for _, _, e in LIKE_CASES]
