@@ -110,3 +110,54 @@ def test_top_waits_cut_off(spark):
                                "instance_name string, latch_class string, wait_ms long, tasks long")
     assert [r.latch_class for r in waits.top_latches(lt).collect()] == ["L1", "L2"]
     assert [r.latch_class for r in waits.top_latches(lt, threshold=80).collect()] == ["L1"]
+
+
+def test_memory_advice_closed_form_and_engine_count(spark):
+    from fleetpulse.operators import advice
+
+    mem = spark.createDataFrame(
+        [("H1\\A", "h1", 2048, 0), ("H2", "H2", 16384, 0), ("H3", "h3", 32768, 0), ("H4\\X", "H4", 32768, 0)],
+        "instance_name string, machine_name string, total_mb int, max_mb int")
+    svc = spark.createDataFrame(
+        [("H4", "MSSQL$X", "SQL Server (X)", "Running", AS_OF), ("H4", "MSSQL$Y", "SQL Server (Y)", "Running", AS_OF),
+         ("H4", "MSSQL$Z", "SQL Server (Z)", "Stopped", AS_OF), ("H4", "SQLAgent$X", "SQL Agent (X)", "Running", AS_OF),
+         ("H2", "MSSQLSERVER", "SQL Server", "Running", AS_OF - dt.timedelta(days=7)),
+         ("H2", "MSSQLSERVER", "SQL Server", "Stopped", AS_OF)],
+        "machine_name string, service_name string, display_name string, state string, captured_at timestamp_ntz")
+    got = {r.instance_name: (r.instance_count, r.recommended_mb) for r in advice.memory_advice(mem, svc).collect()}
+    assert got == {"H1\\A": (1, 1024), "H2": (1, 11264), "H3": (1, 25600), "H4\\X": (2, 12800)}
+    assert [int(r[0]) for r in spark.range(4096, 300000, 997).select(advice.recommended_memory_mb(F.col("id"))).collect()] == [
+        loop_reference(t) for t in range(4096, 300000, 997)]
+
+
+def loop_reference(total):
+    """The reserve loop of the original rule, stepwise."""
+    reserve, current = 1, total
+    while current > 0:
+        reserve += 1
+        current -= 8192 if current > 16384 else 4096
+    return total - reserve * 1024
+
+
+def test_maxdop_advice(spark):
+    from fleetpulse.operators import advice
+
+    cpu = spark.createDataFrame(
+        [("A", 4, 1, 1), ("B", 16, 1, 0), ("C", 24, 2, 4), ("D", 12, 2, 8), ("E", 32, 2, 8)],
+        "instance_name string, cores int, numa_nodes int, max_dop int")
+    got = {r.instance_name: (r.recommended_max_dop, r.setting) for r in advice.maxdop_advice(cpu).collect()}
+    assert got == {"A": (4, "one"), "B": (8, "zero"), "C": (8, "lower"), "D": (6, "higher"), "E": (8, "as recommended")}
+
+
+def test_top_queries_per_instance(spark):
+    from fleetpulse.operators import queries
+
+    rows = [("A", "db1", f"0x{i:016X}", f"select {i}", i, i * 100, i * 10, i, 0) for i in range(1, 31)]
+    rows += [("A", "db2", "0x0000000000000005", "select 5 again", 1, 10_000, 0, 0, 0),
+             ("A", "db1", "0x0000000000000000", "no hash", 1, 10**9, 0, 0, 0), ("b ", "db", "0x1", "x", 1, 1, 1, 1, 1)]
+    qs = spark.createDataFrame(rows, "instance_name string, database_name string, query_hash string, statement_text string, "
+                                     "executions long, elapsed_us long, cpu_us long, logical_reads long, logical_writes long")
+    top = queries.top_queries(qs, "duration", limit=3).orderBy("instance_name", "rank").collect()
+    assert [(r.instance_name, r.query_hash, r.total) for r in top] == [
+        ("A", "0x0000000000000005", 10_500), ("A", "0x000000000000001E", 3000), ("A", "0x000000000000001D", 2900), ("B", "0x1", 1)]
+    assert top[0].statement_text == "select 5 again"
