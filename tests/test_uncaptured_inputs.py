@@ -161,3 +161,82 @@ def test_top_queries_per_instance(spark):
     assert [(r.instance_name, r.query_hash, r.total) for r in top] == [
         ("A", "0x0000000000000005", 10_500), ("A", "0x000000000000001E", 3000), ("A", "0x000000000000001D", 2900), ("B", "0x1", 1)]
     assert top[0].statement_text == "select 5 again"
+
+
+def index_columns(spark, rows):
+    return spark.createDataFrame(
+        rows, "instance_name string, database_name string, table_name string, index_name string, key_ordinal int, "
+              "column_name string, is_included boolean, has_filter boolean")
+
+
+def test_duplicate_and_overlapping_indexes(spark):
+    from fleetpulse.operators import indexes
+
+    rows = []
+    for name, keys, inc in [("ix_a", ["a", "b"], ["c"]), ("ix_a2", ["A", "b"], ["c"]), ("ix_ab_d", ["a", "b"], ["d"]),
+                            ("ix_a_only", ["a"], []), ("ix_abc", ["a", "b", "c"], []), ("ix_ba", ["b", "a"], ["c"])]:
+        rows += [("SRV", "db", "t", name, i + 1, k, False, False) for i, k in enumerate(keys)]
+        rows += [("SRV", "db", "t", name, 0, c, True, False) for c in inc]
+    rows += [("SRV", "db", "other", "ix_a", 1, "a", False, False)]
+    cols = index_columns(spark, rows)
+    dups = {(r.index_name, tuple(r.duplicate_of)) for r in indexes.duplicate_indexes(cols).collect()}
+    assert dups == {("ix_a", ("ix_a2",)), ("ix_a2", ("ix_a",))}
+    over = {(r.narrow_index, r.wider_index) for r in indexes.overlapping_indexes(cols).collect()}
+    assert over == {("ix_a_only", "ix_a"), ("ix_a_only", "ix_a2"), ("ix_a_only", "ix_ab_d"), ("ix_a_only", "ix_abc"),
+                    ("ix_a", "ix_abc"), ("ix_a2", "ix_abc"), ("ix_ab_d", "ix_abc")}
+
+
+def test_unused_indexes_and_last_use(spark):
+    from fleetpulse.operators import indexes
+
+    idx = spark.createDataFrame(
+        [("S", "db", "t", "heap", 0), ("S", "db", "t", "ix1", 2), ("S", "db", "t", "ix2", 2), ("S", "db", "t", "cci", 5),
+         ("S", "db", "t", "ix3", 2)],
+        "instance_name string, database_name string, table_name string, index_name string, index_type int")
+    ts = dt.datetime(2026, 12, 30)
+    use = spark.createDataFrame(
+        [("S", "db", "t", "heap", 0, 0, 0, 5, None, None, None, ts), ("S", "db", "t", "ix1", 0, 0, 0, 9, None, None, None, ts),
+         ("S", "db", "t", "ix2", 1, 0, 0, 0, ts, None, None, None), ("S", "db", "t", "cci", 0, 0, 0, 0, None, None, None, None)],
+        "instance_name string, database_name string, table_name string, index_name string, user_seeks long, user_scans long, "
+        "user_lookups long, user_updates long, last_user_seek timestamp_ntz, last_user_scan timestamp_ntz, "
+        "last_user_lookup timestamp_ntz, last_user_update timestamp_ntz")
+    assert [r.index_name for r in indexes.unused_indexes(idx, use, uptime_days=30).collect()] == ["ix1"]
+    assert indexes.unused_indexes(idx, use, uptime_days=3).count() == 0
+    assert indexes.unused_indexes(idx, use, uptime_days=3, min_uptime_days=0).count() == 1
+    dbs = spark.createDataFrame([("S", 5, "db"), ("S", 6, "idle"), ("S", 1, "master")], "instance_name string, database_id int, database_name string")
+    got = {r.database_name: (r.last_read, r.last_write) for r in indexes.database_last_used(use, dbs).collect()}
+    assert got == {"db": (ts, ts), "idle": (None, None)}
+
+
+def test_search_definitions_gives_line_numbers(spark):
+    from fleetpulse.operators import definitions
+
+    # Made-up procedure text for the test.
+    mods = spark.createDataFrame(
+        [("S", "db", "dbo", "p1", "P", "CREATE PROC p1 AS\r\nSELECT * FROM sys.sysprocesses\nRETURN"),
+         ("S", "db", "dbo", "v1", "V", "CREATE VIEW v1 AS SELECT 1 AS x"),
+         ("S", "db", "dbo", "p2", "P", None)],
+        "instance_name string, database_name string, schema_name string, object_name string, object_type string, definition string")
+    got = [(r.object_name, r.line_number, r.line) for r in definitions.search_definitions(mods, "SYSPROCESSES").collect()]
+    assert got == [("p1", 2, "SELECT * FROM sys.sysprocesses")]
+
+
+def test_wait_resource_and_request_progress(spark):
+    from fleetpulse.operators import waits
+
+    w = spark.createDataFrame([("S", 51, "PAGE: 7:1:4242"), ("S", 52, "KEY: 7:72057594038321152 (8194443284a0)"), ("S", 53, "OBJECT: 7:1:0")],
+                              "instance_name string, session_id int, wait_resource string")
+    files = spark.createDataFrame([("S", 7, 1, "app_data", "D:\\Data\\app.mdf")],
+                                  "instance_name string, database_id int, file_id int, logical_name string, physical_name string")
+    parts = spark.createDataFrame([("S", 7, 72057594038321152, "dbo", "orders", "pk_orders")],
+                                  "instance_name string, database_id int, hobt_id long, schema_name string, object_name string, index_name string")
+    got = {r.session_id: r for r in waits.resolve_wait_resource(w, files, parts).collect()}
+    assert (got[51].resource_type, got[51].page_id, got[51].logical_name) == ("PAGE", 4242, "app_data")
+    assert (got[52].resource_type, got[52].object_name, got[52].key_hash) == ("KEY", "orders", "8194443284a0")
+    assert got[53].resource_type is None
+    req = spark.createDataFrame([("S", 60, "BACKUP DATABASE", "db", AS_OF - dt.timedelta(minutes=10), 40.0, 3_725_000),
+                                 ("S", 61, "SELECT", "db", AS_OF, 0.0, 0)],
+                                "instance_name string, session_id int, command string, database_name string, start_time timestamp_ntz, "
+                                "percent_complete double, estimated_completion_ms long")
+    got = [(r.session_id, r.running_seconds, r.time_to_go, r.estimated_finish) for r in waits.request_progress(req).collect()]
+    assert got == [(60, 600, "01:02:05", AS_OF + dt.timedelta(seconds=3725))]
