@@ -92,3 +92,31 @@ def disk_full_forecast(disks: DataFrame, min_samples: int = 3) -> DataFrame:
         F.col("machine").alias("machine_name"), "volume_name", "samples",
         F.col("slope").alias("slope_bytes_per_day"), full_at.alias("full_at"),
     )
+
+
+# The recommended allocation unit for volumes holding database files.
+RECOMMENDED_BLOCK_SIZE = 65536
+
+
+def disk_allocation_audit(
+    disks: DataFrame, files: DataFrame, system_drive: str = "C:\\", grain: str = DISK_CAPTURE_GRAIN
+) -> DataFrame:
+    """NTFS volumes of each machine's latest capture with their allocation unit size.
+
+    Best practice is a 64 KB allocation unit on every volume but the system drive; a volume
+    is a SQL disk when a database file path on that machine starts with its name.
+    """
+    v = current_volumes(disks, grain).filter(
+        ~F.startswith("volume_name", F.lit("\\\\")) & (F.upper(F.trim("file_system")) == "NTFS")
+    )
+    marks = path_prefixes(files).withColumn("is_sql_disk", F.lit(True))
+    joined = v.withColumn("prefix", F.upper("volume_name")).join(marks, ["machine", "prefix"], "left")
+    best = (F.col("block_size") == RECOMMENDED_BLOCK_SIZE) & (F.upper("volume_name") != system_drive.upper())
+    return joined.select(
+        "machine_name",
+        "volume_name",
+        "label",
+        "block_size",
+        F.coalesce("is_sql_disk", F.lit(False)).alias("is_sql_disk"),
+        F.coalesce(best, F.lit(False)).alias("is_best_practice"),
+    )
