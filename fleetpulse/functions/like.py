@@ -6,7 +6,10 @@ ignores case and trailing blanks of both the text and the pattern.  An unclosed
 is taken literally, so no pattern can produce an invalid regular expression.
 
 The translation runs once per pattern (on the small rule table); the log lines are
-then matched with ``rlike`` inside whole-stage code generation.
+then matched with ``rlike`` inside whole-stage code generation.  ``rlike`` finds a match
+anywhere, so a leading or trailing ``%`` simply drops the anchor at that end (``%abc%`` is
+"contains abc") and the other ends are anchored with ``\A`` and ``\z``; this avoids the
+backtracking that ``^.*abc.*$`` costs on long lines.
 """
 
 from __future__ import annotations
@@ -22,9 +25,12 @@ _CLASS_META = r"([\\\[&])"
 
 
 def like_regex(pattern: Column | str) -> Column:
-    """Regex body (no anchors or flags) equal to one ``LIKE`` pattern, trailing blanks dropped."""
+    """Regex (anchors included, no flags) equal to one ``LIKE`` pattern, trailing blanks dropped."""
     p = F.rtrim(F.col(pattern) if isinstance(pattern, str) else pattern)
-    tokens = F.regexp_extract_all(p, F.lit(_TOKEN), 0)
+    open_start = F.startswith(p, F.lit("%"))
+    open_end = F.endswith(p, F.lit("%"))
+    core = F.regexp_replace(p, r"\A%+|%+\z", "")
+    tokens = F.regexp_extract_all(core, F.lit(_TOKEN), 0)
 
     def piece(t: Column) -> Column:
         inner = F.substring(t, 2, F.length(t) - 2)
@@ -32,18 +38,28 @@ def like_regex(pattern: Column | str) -> Column:
         body = F.when(negated, F.substring(inner, 2, 1 << 20)).otherwise(inner)
         body = F.regexp_replace(body, _CLASS_META, r"\\$1")
         return (
-            F.when(t == "%", F.lit("(?:.*)"))
+            F.when(t == "%", F.lit("(?:.*?)"))
             .when(t == "_", F.lit("."))
             .when(F.length(t) > 1, F.concat(F.lit("["), F.when(negated, "^").otherwise(""), body, F.lit("]")))
             .otherwise(F.regexp_replace(t, _META, r"\\$1"))
         )
 
-    return F.array_join(F.transform(tokens, piece), "")
+    body = F.array_join(F.transform(tokens, piece), "")
+    return F.concat(
+        F.when(open_start, F.lit("")).otherwise(F.lit("\\A")),
+        body,
+        F.when(open_end, F.lit("")).otherwise(F.lit("\\z")),
+    )
 
 
 def anchored(body: Column) -> Column:
-    """Whole-string, case-insensitive (Unicode), dot-matches-newline regex."""
-    return F.concat(F.lit("(?isu)^(?:"), body, F.lit(")$"))
+    """A ``like_regex`` with its flags: case-insensitive and dot-matches-newline.
+
+    Case folding is Unicode-aware only when the pattern holds a non-ASCII character; for
+    ASCII patterns the cheaper ASCII folding gives the same matches.
+    """
+    unicode = F.regexp(body, F.lit("[^\\x00-\\x7F]"))
+    return F.concat(F.when(unicode, F.lit("(?isu)(?:")).otherwise(F.lit("(?is)(?:")), body, F.lit(")"))
 
 
 def like_set_regex(bodies: Column) -> Column:
