@@ -58,38 +58,21 @@ def role_edges(roles: DataFrame, grain: str = ROLE_CAPTURE_GRAIN) -> DataFrame:
 def role_closure(roles: DataFrame, grain: str = ROLE_CAPTURE_GRAIN, max_depth: int | None = None) -> DataFrame:
     """Every simple path from a non-role member to a role it holds through nested roles.
 
-    A frontier loop: each round extends the current paths by one role edge that the
-    path has not visited, so cycles end.  Each round's frontier is checkpointed to the
-    session's checkpoint folder, which keeps the plan short however deep the nesting.
+    Paths start at edges from non-role members and continue along edges whose member is a
+    role; a path never visits a role twice, so cycles end (see ``graph.simple_paths``).
     """
+    from fleetpulse.operators.graph import simple_paths
+
     edges = role_edges(roles, grain)
-    nested = edges.filter(F.col("member_is_role")).select(
-        "instance", "database_name", F.col("member").alias("current"), F.col("role").alias("next_role")
-    )
-    frontier = edges.filter(~F.col("member_is_role")).select(
-        "instance", "database_name", F.col("member").alias("start"), F.col("role").alias("current"),
-        F.array("member", "role").alias("path"),
-    ).distinct().checkpoint()
-    found = [frontier]
-    depth = 1
-    while frontier.limit(1).count() > 0 and (max_depth is None or depth < max_depth):
-        frontier = (
-            frontier.join(nested, ["instance", "database_name", "current"])
-            .filter(~F.array_contains("path", F.col("next_role")))
-            .select("instance", "database_name", "start", F.col("next_role").alias("current"),
-                    F.concat("path", F.array("next_role")).alias("path"))
-            .checkpoint()
-        )
-        found.append(frontier)
-        depth += 1
-    paths = found[0]
-    for f in found[1:]:
-        paths = paths.unionByName(f)
+    scope = ["instance", "database_name"]
+    nested = edges.filter(F.col("member_is_role")).select(*scope, F.col("member").alias("src"), F.col("role").alias("dst"))
+    starts = edges.filter(~F.col("member_is_role")).select(*scope, F.col("member").alias("src"), F.col("role").alias("dst"))
+    paths = simple_paths(nested, starts, scope, max_depth)
     return paths.select(
         F.col("instance").alias("instance_name"),
         "database_name",
         F.col("start").alias("member_name"),
-        F.col("current").alias("role_name"),
+        F.col("node").alias("role_name"),
         (F.size("path") - 1).cast("int").alias("depth"),
         F.array_join("path", " > ").alias("chain"),
     )
