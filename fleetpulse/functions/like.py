@@ -1,4 +1,4 @@
-"""The server's ``LIKE`` rules as Java regular expressions, built with Spark expressions.
+r"""The server's ``LIKE`` rules as Java regular expressions, built with Spark expressions.
 
 Rules: ``%`` is any run of characters, ``_`` one character, ``[a-z]`` a range or set,
 ``[^x]`` a negated set, and everything else (backslash included) is literal.  Matching
