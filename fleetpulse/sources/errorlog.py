@@ -4,20 +4,17 @@ An exported log holds the server's own line format: the entry time, one blank, t
 field left-justified in 12 columns (or followed by one blank when longer), then the text.  Lines
 that do not start with a time continue the entry before them and take its time and process.
 
-Layout below ``root``: ``<instance>/<log file>``, with ``$`` standing for the ``\\`` of a named
-instance in the folder name (``HOST$INST``), or the partitioned form
-``instance=<instance>/log_file=<log file>/<part files>`` that Spark writes.
-
-Files are read line by line in splits like any text source, so a large log is spread over many
-tasks.  Lines are numbered inside each split; a small table with one row per split carries the
-count of lines before it and the last timed entry across split boundaries.
+Files are laid out and scanned as described in ``fleetpulse.sources.textlogs``: in splits, with
+line numbers and the last timed entry carried across split boundaries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.sources.textlogs import LOG_KEY, number_lines, scan_logs
+
 # Entry time at the start of a line: date, time and a fraction of a second of any length.
 ENTRY_TIME = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d+)?) "
 # Width of the process field in an exported line.
@@ -43,59 +40,13 @@ def read_error_log(spark: SparkSession, root: str) -> DataFrame:
     Returns ``instance_name, log_file, line_no, log_date, process_info, text, captured_at``
     (``captured_at`` is the file's modification time, ``line_no`` counts from 1 in each log).
     """
-    raw = spark.read.option("basePath", root).text(root)
-    partitioned = "instance" in raw.columns and "log_file" in raw.columns
-    if not partitioned:
-        raw = spark.read.option("recursiveFileLookup", "true").text(root)
-    path = F.col("_metadata.file_path")
-    elements = F.split(path, "/")
-    if partitioned:
-        instance = F.col("instance").cast("string")
-        log_file = F.col("log_file").cast("string")
-    else:
-        instance = F.element_at(elements, -2)
-        log_file = F.element_at(elements, -1)
-    lines = raw.select(
-        F.replace(instance, F.lit("$"), F.lit("\\")).alias("instance_name"),
-        log_file.alias("log_file"),
-        path.alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("captured_at"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("_line"),
-    )
-    dated, stamp, process, text = _parts(F.col("_line"))
-    lines = lines.select(
-        "*",
-        F.when(dated, F.struct(stamp.cast("timestamp_ntz").alias("log_date"), process.alias("process_info")))
-        .alias("_entry"),
-        F.when(dated, text).otherwise(F.col("_line")).alias("text"),
-    )
-    log = ["instance_name", "log_file"]
-    split_key = log + ["_file", "_block"]
-    splits = lines.groupBy(*split_key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by("_entry", F.when(F.col("_entry").isNotNull(), F.col("_seq"))).alias("_last_entry"),
-    )
-    in_order = Window.partitionBy(*log).orderBy("_file", "_block")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
-        *split_key,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.last("_last_entry", ignorenulls=True).over(before).alias("_carried"),
-    )
-    within = Window.partitionBy(*split_key).orderBy("_seq")
-    numbered = lines.join(splits, split_key).select(
-        *log,
-        (F.row_number().over(within) + F.col("_offset")).alias("line_no"),
-        F.coalesce(
-            F.last("_entry", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, 0)), F.col("_carried")
-        ).alias("_e"),
-        "text",
-        "captured_at",
-    )
+    lines = scan_logs(spark, root)
+    dated, stamp, process, text = _parts(F.col("line"))
+    entry = F.when(dated, F.struct(stamp.cast("timestamp_ntz").alias("log_date"), process.alias("process_info")))
+    lines = lines.withColumn("text", F.when(dated, text).otherwise(F.col("line")))
+    numbered = number_lines(lines, carries={"_e": entry})
     return numbered.select(
-        *log, "line_no", F.col("_e.log_date").alias("log_date"),
+        *LOG_KEY, "line_no", F.col("_e.log_date").alias("log_date"),
         F.nullif(F.col("_e.process_info"), F.lit("")).alias("process_info"), "text", "captured_at",
     )
 
