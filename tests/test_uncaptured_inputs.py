@@ -240,3 +240,28 @@ def test_wait_resource_and_request_progress(spark):
                                 "percent_complete double, estimated_completion_ms long")
     got = [(r.session_id, r.running_seconds, r.time_to_go, r.estimated_finish) for r in waits.request_progress(req).collect()]
     assert got == [(60, 600, "01:02:05", AS_OF + dt.timedelta(seconds=3725))]
+
+
+def test_slow_queries_top_k_per_database(spark):
+    from fleetpulse.operators import queries
+
+    t = dt.datetime(2026, 12, 1)
+    procs = spark.createDataFrame(
+        [("SRV\\A", "db", "p_slow", 1, "SQL_STORED_PROCEDURE", t, t, 200, 200 * 900_000, 2_000_000, 200 * 950_000),
+         ("SRV\\A", "db", "p_rare", 2, "SQL_STORED_PROCEDURE", t, t, 5, 5 * 900_000, 2_000_000, 1),
+         ("SRV\\A", "db", "p_fast", 3, "SQL_STORED_PROCEDURE", t, t, 500, 500 * 1000, 2000, 1)],
+        "instance_name string, database_name string, object_name string, object_id int, type_desc string, "
+        "cached_time timestamp_ntz, last_execution_time timestamp_ntz, execution_count long, total_worker_time long, "
+        "max_worker_time long, total_elapsed_time long")
+    stmts = spark.createDataFrame(
+        [("SRV\\A", "db", None, None, "select * from big_table where x = 1 and y = 2 and z = 3 order by w", t, 100,
+          100 * 700_000, 800_000, 1)] * 2 +
+        [("SRV\\A", "db2", None, None, f"select {i}", t, 1000, 1000 * 600_000 * (i + 1), 1, 1) for i in range(4)],
+        "instance_name string, database_name string, object_name string, object_id int, statement_text string, "
+        "last_execution_time timestamp_ntz, execution_count long, total_worker_time long, max_worker_time long, "
+        "total_elapsed_time long")
+    got = queries.slow_queries(procs, stmts, k=3).collect()
+    db = sorted((r.rank, r.proc_name or r.sql_text, r.avg_exec_ms) for r in got if r.database_name == "db")
+    text = "select * from big_table where x = 1 and y = 2 and z = 3 order by w"
+    assert db == [(1, "p_slow", 900), (2, text[:50] + "...", 700)]
+    assert [r.avg_exec_ms for r in sorted(got, key=lambda r: r.rank) if r.database_name == "db2"] == [2400, 1800, 1200]
