@@ -9,8 +9,9 @@ from fleetpulse.functions.timecodes import (
     seconds_between,
     ts_lit,
 )
-from fleetpulse.functions.like import anchored, like_regex, like_set_regex, like_text, matches
-from fleetpulse.functions.versions import version_name, version_parts
+from fleetpulse.functions.like import anchored, like_match, like_regex, like_set_regex, like_text, matches
+from fleetpulse.functions.units import to_megabytes
+from fleetpulse.functions.versions import major_version, os_version, version_name, version_parts
 
 __all__ = [
     "fold_name",
@@ -21,6 +22,7 @@ __all__ = [
     "packed_datetime",
     "seconds_between",
     "ts_lit",
+    "like_match",
     "like_regex",
     "like_set_regex",
     "like_text",
@@ -28,4 +30,7 @@ __all__ = [
     "anchored",
     "version_name",
     "version_parts",
+    "major_version",
+    "os_version",
+    "to_megabytes",
 ]

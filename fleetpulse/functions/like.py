@@ -75,3 +75,8 @@ def like_text(text: Column | str) -> Column:
 def matches(text: Column | str, regex: Column) -> Column:
     """``text`` matched against a regex held in a column (null regex gives null)."""
     return F.regexp(like_text(text), regex)
+
+
+def like_match(text: Column | str, pattern: Column | str) -> Column:
+    """``text LIKE pattern`` with the server's rules (see the module notes), as one column."""
+    return matches(text, anchored(like_regex(pattern)))

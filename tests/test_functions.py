@@ -55,3 +55,26 @@ def test_versions_and_names(spark):
     ).collect()]
     assert got == [([15, 0, 4138, 2], "2019", "HUBSQL00\\CENTRAL", "HUBSQL00"),
                    ([10, 50, None, 1], "2008 R2", "SRV1", "SRV1"), (None, None, None, None)]
+
+
+def test_like_match_version_and_units(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from fleetpulse.functions import like_match, major_version, os_version, to_megabytes
+
+    df = spark.createDataFrame(
+        [("Login failed for user 'sa'  ", "login FAILED%", "15.0.4138.2",
+          "Microsoft SQL Server 2019 (RTM-CU22) ... on Windows NT 6.3 <X64> (Build 17763: )", 1000, 2048, 2048000),
+         ("abc", "a[^b]c", "9.00.5000.00", "Microsoft SQL Server 2005 - 9.00.5000.00", 1, 1023, 1024000)],
+        "text string, pattern string, version string, banner string, pages long, kb long, bytes long")
+    rows = df.select(
+        like_match("text", F.col("pattern")).alias("m"), major_version("version").alias("major"),
+        os_version("banner").alias("os"), to_megabytes("pages", "pages").alias("p"), to_megabytes("kb", "kb").alias("k"),
+        to_megabytes("bytes", "backup_bytes").alias("b"),
+    ).collect()
+    assert [r.m for r in rows] == [True, False]
+    assert [r.major for r in rows] == [15, 9]
+    assert rows[0].os == "6.3" and rows[1].os == "SQL"
+    assert rows[0].p == Decimal("7.81") and [r.k for r in rows] == [2, 0] and [r.b for r in rows] == [2.0, 1.0]
