@@ -116,3 +116,69 @@ def tempdb_uniformity(tempdb_files: DataFrame, sys_info: DataFrame) -> DataFrame
         yes(F.col("eq_growth")).alias("equal_growth"),
         yes(~F.col("any_percent")).alias("no_percent_growth"),
     )
+
+
+# Settings shown in the instance inventory, each as its own column (configured value).
+INVENTORY_SETTINGS = {
+    "show advanced options": "show_advanced_options",
+    "min server memory (MB)": "min_memory_mb",
+    "max server memory (MB)": "max_memory_mb",
+    "max degree of parallelism": "max_dop",
+    "cost threshold for parallelism": "cost_threshold_for_parallelism",
+    "filestream access level": "filestream_access_level",
+    "contained database authentication": "contained_db_authentication",
+    "Ole Automation Procedures": "ole_automation_procedures",
+    "xp_cmdshell": "xp_cmdshell",
+    "Agent XPs": "agent_xps",
+    "c2 audit mode": "c2_audit_mode",
+    "priority boost": "priority_boost",
+    "Database Mail XPs": "database_mail_xps",
+    "remote admin connections": "dedicated_admin_connection",
+    "backup compression default": "backup_compression_default",
+}
+
+
+def instance_inventory(properties: DataFrame, sys_info: DataFrame, config: DataFrame, tempdb_files: DataFrame) -> DataFrame:
+    """One row per instance: identity, build, host facts, the inventory settings and tempdb layout.
+
+    ``properties``: ``instance_name, machine_name, service_name, is_clustered, is_hadr_enabled,
+    collation, edition, product_level, product_version, engine_edition, banner,
+    is_integrated_security_only, is_single_user, is_full_text_installed, default_data_path,
+    default_log_path``; ``sys_info``: ``instance_name, cpu_count, scheduler_count,
+    physical_memory_kb, sqlserver_start_time``; ``config`` and ``tempdb_files`` as for the other
+    operators here.  Memory is the captured physical memory in whole MB for every version, the
+    start time is null when not captured, and the OS version is null when the banner does not
+    name it.
+    """
+    from fleetpulse.functions import os_version
+
+    inst = fold_name("instance_name").alias("instance_name")
+    p = properties.select(inst, *[c for c in properties.columns if c != "instance_name"])
+    s = sys_info.select(
+        inst, "cpu_count", F.expr("physical_memory_kb div 1024").alias("memory_mb"), "sqlserver_start_time"
+    )
+    settings = config.filter(F.col("name").isin(list(INVENTORY_SETTINGS))).groupBy(inst).agg(
+        *[F.max(F.when(F.col("name") == name, F.col("config_value"))).alias(col) for name, col in INVENTORY_SETTINGS.items()]
+    )
+    tempdb = tempdb_uniformity(tempdb_files, sys_info).select(
+        "instance_name",
+        F.col("multiple_data_files").alias("tempdb_multiple_data_files"),
+        F.col("equal_size").alias("tempdb_equal_size"),
+        F.col("equal_max_size").alias("tempdb_equal_max_size"),
+        F.col("equal_growth").alias("tempdb_equal_growth"),
+        F.col("no_percent_growth").alias("tempdb_no_percent_growth"),
+    )
+    return (
+        p.join(s, "instance_name", "left")
+        .join(settings, "instance_name", "left")
+        .join(tempdb, "instance_name", "left")
+        .select(
+            "instance_name", "machine_name", "service_name", "is_clustered", "is_hadr_enabled", "sqlserver_start_time",
+            "collation", "edition", "product_level", "product_version", "engine_edition",
+            F.when(F.col("banner").contains("Windows NT"), os_version("banner")).alias("os_version"),
+            "cpu_count", "memory_mb", *INVENTORY_SETTINGS.values(),
+            "is_integrated_security_only", "is_single_user", "is_full_text_installed", "default_data_path",
+            "default_log_path", "tempdb_multiple_data_files", "tempdb_equal_size", "tempdb_equal_max_size",
+            "tempdb_equal_growth", "tempdb_no_percent_growth",
+        )
+    )

@@ -265,3 +265,31 @@ def test_slow_queries_top_k_per_database(spark):
     text = "select * from big_table where x = 1 and y = 2 and z = 3 order by w"
     assert db == [(1, "p_slow", 900), (2, text[:50] + "...", 700)]
     assert [r.avg_exec_ms for r in sorted(got, key=lambda r: r.rank) if r.database_name == "db2"] == [2400, 1800, 1200]
+
+
+def test_instance_inventory_one_row_per_instance(spark):
+    props = spark.createDataFrame(
+        [("srv\\a", "SRV", "A", 0, 1, "Latin1_General_CI_AS", "Enterprise Edition", "RTM", "15.0.4138.2", 3,
+          "Microsoft SQL Server 2019 ... on Windows NT 6.3 <X64>", 0, 0, 1, "D:\\Data", "L:\\Log"),
+         ("SRV\\B", "SRV", "B", 0, 0, "Latin1_General_CI_AS", "Standard Edition", "SP4", "10.50.6000.34", 2,
+          "Microsoft SQL Server 2008 R2 (no os text)", 1, 0, 0, None, None)],
+        "instance_name string, machine_name string, service_name string, is_clustered int, is_hadr_enabled int, "
+        "collation string, edition string, product_level string, product_version string, engine_edition int, "
+        "banner string, is_integrated_security_only int, is_single_user int, is_full_text_installed int, "
+        "default_data_path string, default_log_path string")
+    sysinfo = spark.createDataFrame([("SRV\\A", 8, 8, 16 * 1024 * 1024 + 100, AS_OF), ("SRV\\B", 4, 4, 8 * 1024 * 1024, None)],
+                                    "instance_name string, cpu_count int, scheduler_count int, physical_memory_kb long, "
+                                    "sqlserver_start_time timestamp_ntz")
+    config = spark.createDataFrame(
+        [("SRV\\A", "max degree of parallelism", 4, 4), ("SRV\\A", "max server memory (MB)", 12000, 12000),
+         ("SRV\\B", "xp_cmdshell", 1, 1), ("SRV\\B", "some other", 1, 1)],
+        "instance_name string, name string, config_value int, run_value int")
+    tempdb = spark.createDataFrame(
+        [("SRV\\A", 0, "ONLINE", 1024, -1, 8192, False)] * 4,
+        "instance_name string, file_type int, state_desc string, size_pages long, max_size long, growth long, is_percent_growth boolean")
+    got = {r.instance_name: r for r in instances.instance_inventory(props, sysinfo, config, tempdb).collect()}
+    assert set(got) == {"SRV\\A", "SRV\\B"}
+    a, b = got["SRV\\A"], got["SRV\\B"]
+    assert (a.os_version, a.memory_mb, a.max_dop, a.max_memory_mb, a.xp_cmdshell) == ("6.3", 16384, 4, 12000, None)
+    assert (a.tempdb_multiple_data_files, a.tempdb_equal_size) == ("YES", "YES")
+    assert (b.os_version, b.memory_mb, b.sqlserver_start_time, b.xp_cmdshell, b.tempdb_equal_size) == (None, 8192, None, 1, None)
