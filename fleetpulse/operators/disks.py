@@ -120,3 +120,32 @@ def disk_allocation_audit(
         F.coalesce("is_sql_disk", F.lit(False)).alias("is_sql_disk"),
         F.coalesce(best, F.lit(False)).alias("is_best_practice"),
     )
+
+
+# Stripe unit sizes (KB) a partition's starting offset is tested against.
+STRIPE_UNITS_KB = [64, 128, 256, 512, 1024]
+# Partition type of dynamic disks, whose reported offsets are not reliable.
+DYNAMIC_DISK_TYPE = "Logical Disk Manager"
+
+
+def partition_alignment(partitions: DataFrame) -> DataFrame:
+    """Each partition's starting offset tested against every common stripe unit size.
+
+    ``partitions``: ``machine_name, name, size_bytes, partition_type, starting_offset`` (bytes),
+    ``number_of_blocks, boot_partition, block_size``.  One row per partition and stripe size:
+    the offset is aligned when the stripe size divides it; the offset itself is best practice
+    when it equals one of the stripe sizes.  Dynamic disks are marked, as their offsets are
+    not to be trusted.
+    """
+    offset_kb = F.col("starting_offset") / 1024
+    return partitions.select(
+        F.upper(F.trim("machine_name")).alias("machine_name"), "name",
+        (F.col("size_bytes") / (1024 * 1024)).alias("partition_size_mb"), "partition_type",
+        F.explode(F.array(*[F.lit(s) for s in STRIPE_UNITS_KB])).alias("testing_stripe_size_kb"),
+        offset_kb.alias("starting_offset_kb"),
+        offset_kb.isin(STRIPE_UNITS_KB).alias("is_offset_best_practice"),
+        "number_of_blocks", "boot_partition", F.col("block_size").alias("partition_block_size"),
+        (F.col("partition_type") == DYNAMIC_DISK_TYPE).alias("is_dynamic_disk"),
+    ).withColumn(
+        "offset_modulo_kb", F.col("starting_offset_kb") % F.col("testing_stripe_size_kb")
+    ).withColumn("is_best_practice", F.col("offset_modulo_kb") == 0)

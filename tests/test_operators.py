@@ -257,3 +257,22 @@ def test_service_state_pivot_matches_long_form(spark, request, root_fixture):
         for d in days:
             assert row[d] == best.get((row.machine_name, row.service_name, d), "0")
     assert wide.count() == len({k[:2] for k in best})
+
+
+def test_partition_alignment(spark):
+    from fleetpulse.operators.disks import partition_alignment
+
+    parts = spark.createDataFrame(
+        [("srv1 ", "Disk #0, Partition #0", 1 << 30, "GPT: Basic Data", 1024 * 1024, 100, True, 512),
+         ("SRV1", "Disk #1, Partition #0", 1 << 30, "Logical Disk Manager", 32256, 100, False, 512)],
+        "machine_name string, name string, size_bytes long, partition_type string, starting_offset long, "
+        "number_of_blocks long, boot_partition boolean, block_size long")
+    rows = partition_alignment(parts).collect()
+    assert len(rows) == 10
+    aligned = {(r.name, r.testing_stripe_size_kb): r.is_best_practice for r in rows}
+    assert all(v for (n, _), v in aligned.items() if n.startswith("Disk #0"))
+    assert not any(v for (n, _), v in aligned.items() if n.startswith("Disk #1"))
+    first = [r for r in rows if r.name.startswith("Disk #0")][0]
+    assert first.is_offset_best_practice and first.machine_name == "SRV1" and first.partition_size_mb == 1024
+    second = [r for r in rows if r.name.startswith("Disk #1")][0]
+    assert second.is_dynamic_disk and not second.is_offset_best_practice and second.starting_offset_kb == 31.5
