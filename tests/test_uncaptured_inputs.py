@@ -293,3 +293,39 @@ def test_instance_inventory_one_row_per_instance(spark):
     assert (a.os_version, a.memory_mb, a.max_dop, a.max_memory_mb, a.xp_cmdshell) == ("6.3", 16384, 4, 12000, None)
     assert (a.tempdb_multiple_data_files, a.tempdb_equal_size) == ("YES", "YES")
     assert (b.os_version, b.memory_mb, b.sqlserver_start_time, b.xp_cmdshell, b.tempdb_equal_size) == (None, 8192, None, 1, None)
+
+
+def test_index_profile(spark):
+    from fleetpulse.operators import indexes as ix
+
+    t = dt.datetime(2026, 12, 1)
+    idx = spark.createDataFrame(
+        [("SRV\\A", "db", "dbo", "orders", "PK_orders", "CLUSTERED", False, None, 100, "PAGE"),
+         ("SRV\\A", "db", "dbo", "orders", "ix_old", "NONCLUSTERED", True, "[x] > 0", 90, "NONE")],
+        "instance_name string, database_name string, schema_name string, table_name string, index_name string, "
+        "index_type_desc string, is_disabled boolean, filter_definition string, fill_factor int, data_compression_desc string")
+    cols = spark.createDataFrame(
+        [("SRV\\A", "db", "orders", "PK_orders", 2, "b", False, False), ("SRV\\A", "db", "orders", "PK_orders", 1, "a", False, False),
+         ("SRV\\A", "db", "orders", "ix_old", 1, "c", False, True), ("SRV\\A", "db", "orders", "ix_old", 0, "z", True, True),
+         ("SRV\\A", "db", "orders", "ix_old", 0, "y", True, True)],
+        "instance_name string, database_name string, table_name string, index_name string, key_ordinal int, "
+        "column_name string, is_included boolean, has_filter boolean")
+    parts = spark.createDataFrame([("SRV\\A", "db", "orders", "PK_orders", 100, 10), ("SRV\\A", "db", "orders", "PK_orders", 50, 5)],
+                                  "instance_name string, database_name string, table_name string, index_name string, rows long, used_page_count long")
+    usage = spark.createDataFrame(
+        [("SRV\\A", "db", "orders", "PK_orders", 5, 3, 2, 7, t, t - dt.timedelta(days=1), None, None)],
+        "instance_name string, database_name string, table_name string, index_name string, user_seeks long, user_scans long, "
+        "user_lookups long, user_updates long, last_user_seek timestamp_ntz, last_user_scan timestamp_ntz, "
+        "last_user_lookup timestamp_ntz, last_user_update timestamp_ntz")
+    stats = spark.createDataFrame(
+        [("SRV\\A", "db", "orders", "PK_orders", "a", 1, 150, 3, 12, t, 150),
+         ("SRV\\A", "db", "orders", "_WA_Sys_d", "d", 1, 100, 9, 30, t, 150)],
+        "instance_name string, database_name string, table_name string, stats_name string, column_name string, "
+        "stats_column_id int, rows_sampled long, modification_counter long, steps int, last_updated timestamp_ntz, rows long")
+    got = {r.index_name: r for r in ix.index_profile(idx, cols, parts, usage, stats).collect()}
+    pk, old, st = got["PK_orders"], got["ix_old"], got["_WA_Sys_d"]
+    assert (pk.key_columns, pk.include_columns, pk.index_reads, pk.index_updates, pk.size_kb, pk.index_rows) == ("a, b", "", 10, 7, 120, 150)
+    assert pk.most_recently_used == t and pk.stats_row_mods == 3
+    assert (old.key_columns, old.include_columns, old.filter_definition, old.index_reads) == ("c", "y, z", "[x] > 0", 0)
+    assert (st.index_type, st.key_columns, st.histogram_steps) == ("STATISTICS", "d", 30)
+    assert [r.index_name for r in ix.index_profile(idx, cols, parts, usage, stats, disabled_only=True).collect()] == ["ix_old"]
