@@ -86,3 +86,23 @@ def remote_logins(sessions: DataFrame) -> DataFrame:
         & ~F.coalesce(F.col("database_name"), F.lit("")).isin(SYSTEM_DATABASES)
         & ~F.coalesce(F.col("program_name"), F.lit("")).isin(EXCLUDED_PROGRAMS)
     ).withColumn("instance_name", fold_name("instance_name"))
+
+
+# Columns of captured sessions read by the remote-login feed.
+SESSION_SCHEMA = (
+    "instance_name string, login_time timestamp_ntz, login_name string, host_name string, program_name string, "
+    "database_name string, is_system boolean, captured_at timestamp_ntz"
+)
+
+
+def stream_logins(
+    spark: SparkSession, path: str, table: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
+) -> StreamingQuery:
+    """Append remote logins from session captures arriving as files under ``path`` to ``table``.
+
+    A stateless filter, so each batch appends only its own new rows and a restart resumes from
+    the checkpoint without loss or repeats.
+    """
+    sessions = spark.readStream.schema(SESSION_SCHEMA).format(fmt).load(path)
+    writer = remote_logins(sessions).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return writer.outputMode("append").trigger(**(trigger or {"availableNow": True})).start(table)

@@ -50,3 +50,23 @@ def test_remote_logins_filter(spark):
         "instance_name string, login_time timestamp_ntz, login_name string, host_name string, program_name string, "
         "database_name string, is_system boolean, captured_at timestamp_ntz")
     assert [r.host_name for r in events.remote_logins(sessions).collect()] == ["APP01"]
+
+
+def test_stream_logins_appends_and_resumes(spark, tmp_path):
+    import datetime as dt
+
+    from fleetpulse.streaming.events import SESSION_SCHEMA, stream_logins
+
+    t = dt.datetime(2026, 12, 1, 9, 0, 0)
+    src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first = spark.createDataFrame(
+        [("SRV\\A", t, "alice", "LAPTOP1", "app", "sales", False, t),
+         ("SRV\\A", t, "sa", "SRV", "app", "sales", False, t),
+         ("SRV\\A", t, "bob", "LAPTOP2", "app", "master", False, t)], SESSION_SCHEMA)
+    first.write.mode("errorifexists").parquet(src + "/batch=1")
+    stream_logins(spark, src, table, ckpt).awaitTermination()
+    assert [r.login_name for r in spark.read.parquet(table).collect()] == ["alice"]
+    second = spark.createDataFrame([("SRV\\A", t, "carol", "LAPTOP3", "app", "hr", False, t)], SESSION_SCHEMA)
+    second.write.parquet(src + "/batch=2")
+    stream_logins(spark, src, table, ckpt).awaitTermination()
+    assert sorted(r.login_name for r in spark.read.parquet(table).collect()) == ["alice", "carol"]
