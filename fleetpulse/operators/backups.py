@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import fold_name, seconds_between, ts_lit
-from fleetpulse.operators.common import latest_capture
+from fleetpulse.operators.common import latest_capture, materialize
 
 DB_KEY = ["instance", "database_name"]
 BACKUP_SET_COLUMNS = [
@@ -240,6 +240,11 @@ def backup_duration_percentiles(backups: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
+# Set-level columns the restore chain and plan read; the sets are written once with these.
+CHAIN_SET_COLUMNS = [
+    "instance", "database_name", "backup_set_id", "backup_type", "database_guid", "start", "finish", "files",
+    "first_lsn", "last_lsn", "checkpoint_lsn", "database_backup_lsn", "fork_guid",
+]
 CHAIN_COLUMNS = ["instance_name", "database_name", "step", "backup_set_id", "backup_type", "first_lsn", "last_lsn", "finish"]
 
 
@@ -250,7 +255,7 @@ def last_backup_chain(backups: DataFrame) -> DataFrame:
     greatest last LSN (ties to the later finish).  Then the latest differential based on that
     full, then every log on the anchor's fork whose last LSN passes the full or differential.
     """
-    sets = set_rows(backups)
+    sets = materialize(set_rows(backups).select(*CHAIN_SET_COLUMNS))
     current = _latest_by(sets, DB_KEY, ["finish", "backup_set_id"], ["database_guid"]).withColumnRenamed(
         "database_guid", "current_guid"
     )
@@ -325,7 +330,7 @@ def restore_plan(
     logs past the base, up to and including the first that finishes at or after the target.
     Without ``restore_time`` each database targets its own latest finish.
     """
-    sets = set_rows(backups)
+    sets = materialize(set_rows(backups).select(*CHAIN_SET_COLUMNS))
     if restore_time is None:
         target = sets.groupBy(*DB_KEY).agg(F.max("finish").alias("target"))
     else:

@@ -45,3 +45,19 @@ def with_instance(df: DataFrame, col: str = "instance_name", out: str = "instanc
     from fleetpulse.functions import fold_name
 
     return df.withColumn(out, fold_name(col))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet below the session's shared checkpoint folder and read back.
+
+    For an intermediate that a plan uses several times (the backup sets of a restore chain and
+    its per-database anchors): without it every use re-reads and re-aggregates the raw table.
+    The written copy also cuts the lineage, so a lost executor costs a re-read, not a recompute.
+    One job writes it (an RDD checkpoint would compute the rows twice), in a new folder per call.
+    """
+    from fleetpulse.session import work_dir
+
+    spark = df.sparkSession
+    path = work_dir(spark, "materialized") + "/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
