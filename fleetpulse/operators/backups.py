@@ -64,10 +64,18 @@ def _latest_by(sets: DataFrame, keys: list[str], order: list[str], fields: list[
 
 
 def latest_backups(backups: DataFrame, as_of: str | datetime = "2027-01-01 00:00:00", days: int = 7) -> DataFrame:
-    """Per database and type, the backup that finished last among those started in the window."""
+    """Per database and type, the backup that finished last among those started in the window.
+
+    A set's start is the earliest start of its file rows, so a set can only qualify when one of
+    its rows starts in the window: that filter reaches the scan and picks the candidate set ids,
+    and only the rows of those sets (all of them, so the set's start and finish stay exact) are
+    merged into sets.  The rest of the history is never shuffled.
+    """
     end = ts_lit(as_of)
     start = end - F.make_dt_interval(F.lit(days))
-    sets = set_rows(backups, include_copy_only=True).filter((F.col("start") >= start) & (F.col("start") <= end))
+    candidates = backups.filter((F.col("backup_start") >= start) & (F.col("backup_start") <= end)).select("backup_set_id")
+    rows = backups.join(candidates.distinct(), "backup_set_id", "left_semi")
+    sets = set_rows(rows, include_copy_only=True).filter((F.col("start") >= start) & (F.col("start") <= end))
     best = _latest_by(
         sets,
         ["instance", "database_name", "backup_type"],

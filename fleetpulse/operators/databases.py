@@ -95,19 +95,15 @@ def database_inventory(
     )
     last = latest_backups(backups, as_of, days)
 
-    def kind(code: str, *cols: str) -> DataFrame:
-        picked = last.filter(F.col("backup_type") == code)
-        return picked.select(
-            F.col("instance_name").alias("instance"), "database_name",
-            *[F.col(c).alias(f"{code}_{c}") for c in cols],
-        )
-
-    out = (
-        dbs.join(sizes, ["instance", "database_id"], "left")
-        .join(kind("D", "backup_finish", "size_mb", "compressed_mb"), ["instance", "database_name"], "left")
-        .join(kind("I", "backup_finish", "size_mb", "compressed_mb"), ["instance", "database_name"], "left")
-        .join(kind("L", "backup_finish"), ["instance", "database_name"], "left")
+    # one row per database with the full, differential and log columns side by side: a single
+    # conditional aggregate over the (one row per database and type) latest backups
+    wanted = {"D": ["backup_finish", "size_mb", "compressed_mb"], "I": ["backup_finish", "size_mb", "compressed_mb"],
+              "L": ["backup_finish"]}
+    kinds = last.groupBy(F.col("instance_name").alias("instance"), "database_name").agg(
+        *[F.max(F.when(F.col("backup_type") == code, F.col(c))).alias(f"{code}_{c}")
+          for code, cols in wanted.items() for c in cols]
     )
+    out = dbs.join(sizes, ["instance", "database_id"], "left").join(kinds, ["instance", "database_name"], "left")
     return out.select(
         F.col("instance").alias("instance_name"),
         "database_id",
