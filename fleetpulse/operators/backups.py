@@ -263,11 +263,10 @@ def last_backup_chain(backups: DataFrame) -> DataFrame:
     greatest last LSN (ties to the later finish).  Then the latest differential based on that
     full, then every log on the anchor's fork whose last LSN passes the full or differential.
     """
-    sets = materialize(set_rows(backups).select(*CHAIN_SET_COLUMNS))
-    current = _latest_by(sets, DB_KEY, ["finish", "backup_set_id"], ["database_guid"]).withColumnRenamed(
-        "database_guid", "current_guid"
-    )
-    own = sets.join(current, DB_KEY).filter(F.col("database_guid") == F.col("current_guid"))
+    # the current incarnation of each database, over its sets (one database's history per task)
+    latest = F.max(F.struct("finish", "backup_set_id", "database_guid")).over(Window.partitionBy(*DB_KEY))
+    sets = materialize(set_rows(backups).select(*CHAIN_SET_COLUMNS).withColumn("current_guid", latest["database_guid"]))
+    own = sets.filter(F.col("database_guid") == F.col("current_guid"))
     fields = ["backup_set_id", "backup_type", "first_lsn", "last_lsn", "finish", "checkpoint_lsn", "fork_guid"]
     anchor = _latest_by(own.filter(F.col("backup_type") == "D"), DB_KEY, ["last_lsn", "finish", "backup_set_id"], fields)
     a = anchor.select(*DB_KEY, F.col("checkpoint_lsn").alias("a_ckpt"), F.col("fork_guid").alias("a_fork"), F.col("last_lsn").alias("a_last"))
@@ -338,12 +337,13 @@ def restore_plan(
     logs past the base, up to and including the first that finishes at or after the target.
     Without ``restore_time`` each database targets its own latest finish.
     """
-    sets = materialize(set_rows(backups).select(*CHAIN_SET_COLUMNS))
+    sets = set_rows(backups).select(*CHAIN_SET_COLUMNS)
     if restore_time is None:
-        target = sets.groupBy(*DB_KEY).agg(F.max("finish").alias("target"))
+        # each database's own latest finish, over its sets (one database's history per task)
+        target = F.max("finish").over(Window.partitionBy(*DB_KEY))
     else:
-        target = sets.select(*DB_KEY).distinct().withColumn("target", ts_lit(restore_time))
-    sets = sets.join(target, DB_KEY)
+        target = ts_lit(restore_time)
+    sets = materialize(sets.withColumn("target", target))
     fields = ["backup_set_id", "backup_type", "first_lsn", "last_lsn", "checkpoint_lsn", "files", "target"]
     full = _latest_by(
         sets.filter((F.col("backup_type") == "D") & (F.col("start") <= F.col("target"))),
