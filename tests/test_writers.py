@@ -152,3 +152,20 @@ def test_run_query_with_parameters(spark, sf_dir):
     df = run_query(spark, sf_dir, "SELECT count(*) AS n FROM job_history WHERE run_status = :s", {"s": 0})
     src = spark.read.parquet(os.path.join(sf_dir, "job_history.parquet"))
     assert df.collect()[0].n == src.filter("run_status = 0").count()
+
+
+def test_conform_plain_columns(spark):
+    import datetime as dt
+
+    from fleetpulse.sources.conform import conform
+
+    df = spark.createDataFrame(
+        [(1, dt.timedelta(seconds=90, milliseconds=5), ["a", "b"], {"k": "v"}, b"\x01\xff", [(1, "x")]),
+         (None, None, None, None, None, None)],
+        "id int, span interval day to second, tags array<string>, props map<string,string>, raw binary, "
+        "items array<struct<n:int,s:string>>")
+    rows = conform(df).collect()
+    assert rows[0].span == 90005.0 and rows[0].tags == "a, b" and rows[0].props == '{"k":"v"}'
+    assert rows[0].raw == "0x01FF" and rows[0].items == '{"n":1,"s":"x"}'
+    assert len(rows) == 2 and len(conform(df, ignore_null=True).collect()) == 1
+    assert conform(df, span_unit="s").collect()[0].span == 90.005
