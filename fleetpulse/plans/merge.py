@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from fleetpulse.operators.merge import RENAMED_TABLES, merge_environments, rename_servers
 
 
+# Tables written at the same time.
+WRITE_THREADS = 4
+
+
 def merge_snapshots(
     spark: SparkSession, copies: dict[str, list[DataFrame]], mapping: DataFrame, out_root: str
 ) -> DataFrame:
@@ -20,11 +25,16 @@ def merge_snapshots(
     Returns one row per table with the rows written (the sum of its copies).
     """
     merged = merge_environments(copies)
-    results = []
-    for name, df in merged.items():
+
+    def write(name: str) -> tuple[str, int]:
+        df = merged[name]
         if name in RENAMED_TABLES:
             df = rename_servers(df, mapping)
         obs = Observation(f"merge_{name}")
         df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(os.path.join(out_root, name))
-        results.append((name, int(obs.get["n"])))
+        return name, int(obs.get["n"])
+
+    # independent tables: their write jobs run side by side
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, max(1, len(merged)))) as pool:
+        results = list(pool.map(write, list(merged)))
     return spark.createDataFrame(results, "table_name string, rows bigint")

@@ -10,6 +10,7 @@ other snapshot ids readable.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fleetpulse.sources.tables import CAPTURE_TABLES, SCHEMAS, read_table
 
 
+# Tables loaded at the same time.
+LOAD_THREADS = 4
+
+
 def snapshot_partition(root: str, table: str, snapshot_id: str, quarantine: bool = False) -> str:
     base = os.path.join(root, "_quarantine") if quarantine else root
     return os.path.join(base, table, f"snapshot_id={snapshot_id}")
@@ -33,15 +38,21 @@ def refresh_snapshot(
     """Load every captured table into the snapshot ``snapshot_id`` and report row counts."""
     names = tables or CAPTURE_TABLES
     frames = {name: read_table(spark, source_root, name) for name in names}
-    results = []
-    for name, df in frames.items():
+
+    def load(name: str) -> tuple[str, int, int]:
+        df = frames[name]
         first = SCHEMAS[name].fieldNames()[0]
         good_obs, bad_obs = Observation(f"{name}_ok"), Observation(f"{name}_bad")
         good = df.filter(F.col(first).isNotNull()).observe(good_obs, F.count(F.lit(1)).alias("n"))
         bad = df.filter(F.col(first).isNull()).observe(bad_obs, F.count(F.lit(1)).alias("n"))
         good.write.mode("overwrite").parquet(snapshot_partition(snapshot_root, name, snapshot_id))
         bad.write.mode("overwrite").parquet(snapshot_partition(snapshot_root, name, snapshot_id, quarantine=True))
-        results.append((name, int(good_obs.get["n"]), int(bad_obs.get["n"])))
+        return name, int(good_obs.get["n"]), int(bad_obs.get["n"])
+
+    # the tables are independent: their write jobs run side by side, so small tables do not
+    # leave the cluster idle while they load one after another
+    with ThreadPoolExecutor(max_workers=min(LOAD_THREADS, len(names))) as pool:
+        results = list(pool.map(load, names))
     return spark.createDataFrame(results, "table_name string, rows_written bigint, rows_quarantined bigint")
 
 
