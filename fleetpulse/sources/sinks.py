@@ -31,20 +31,39 @@ def create_table(spark: SparkSession, path: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
-def append_report(spark: SparkSession, report: DataFrame, target: str, auto_create: bool = False) -> DataFrame:
-    """Append a report's rows to the table at ``target``.
+def write_table(spark: SparkSession, df: DataFrame, target: str, auto_create: bool = False, truncate: bool = False) -> int:
+    """Bulk write ``df`` into the table at ``target`` and return the rows written.
 
-    A missing target is an error unless ``auto_create``; then the table is created with the
-    report's columns.  Rows go in unchanged, so running twice holds every row twice.
+    A missing target is an error unless ``auto_create``; then it is created with ``df``'s
+    columns.  An existing target binds ``df``'s columns by name (all of its columns must be
+    present).  Rows are appended, or with ``truncate`` they replace the table's rows; the new
+    rows are first written to the checkpoint folder, as they may be read from the target.
     """
     if not table_exists(spark, target):
         if not auto_create:
             raise TableMissing(f"table {target} does not exist and auto_create is off")
-        create_table(spark, target, report.schema)
+        create_table(spark, target, df.schema)
+        columns = df.columns
     else:
-        existing = spark.read.parquet(target).columns
-        report = report.select(*existing)
-    rows = _counted_write(report, target, "append")
+        columns = spark.read.parquet(target).columns
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"rows lack the table's columns {missing}")
+    data = df.select(*columns)
+    if truncate:
+        from fleetpulse.operators.common import materialize
+
+        data = materialize(data)
+    return _counted_write(data, target, "overwrite" if truncate else "append")
+
+
+def append_report(spark: SparkSession, report: DataFrame, target: str, auto_create: bool = False) -> DataFrame:
+    """Append a report's rows to the table at ``target``.
+
+    A missing target is an error unless ``auto_create``; then the table is created with the
+    report's columns.  Rows go in unchanged, so running twice holds every row twice.
+    """
+    rows = write_table(spark, report, target, auto_create=auto_create)
     return spark.createDataFrame([(target, rows)], "target string, rows_appended bigint")
 
 

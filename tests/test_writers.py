@@ -169,3 +169,23 @@ def test_conform_plain_columns(spark):
     assert rows[0].raw == "0x01FF" and rows[0].items == '{"n":1,"s":"x"}'
     assert len(rows) == 2 and len(conform(df, ignore_null=True).collect()) == 1
     assert conform(df, span_unit="s").collect()[0].span == 90.005
+
+
+def test_write_table_append_truncate_and_create(spark, tmp_path):
+    import pytest
+
+    from fleetpulse.sources.sinks import TableMissing, write_table
+
+    target = str(tmp_path / "t")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    with pytest.raises(TableMissing):
+        write_table(spark, df, target)
+    assert write_table(spark, df, target, auto_create=True) == 2
+    assert write_table(spark, df.select("name", "id"), target) == 2
+    assert spark.read.parquet(target).count() == 4
+    # replace the table's rows with rows read from the table itself
+    again = spark.read.parquet(target).filter("id = 1")
+    assert write_table(spark, again, target, truncate=True) == 2
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "a"), (1, "a")]
+    with pytest.raises(ValueError):
+        write_table(spark, spark.createDataFrame([(3,)], "id int"), target)
