@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.functions import fold_name, ts_lit
+from fleetpulse.functions import boundary_diff, fold_name, ts_lit
 
 # Highest session id the server reserves for its own tasks.
 LAST_SYSTEM_SESSION = 50
@@ -116,10 +116,8 @@ def session_activity(
         out = out.filter(~F.col("session_id").isin(exclude_spids))
     if no_system:
         out = out.filter(F.col("session_id") > LAST_SYSTEM_SESSION)
-    idle = F.floor(
-        (F.unix_timestamp("captured_at") - F.unix_timestamp("last_request_end_time")) / 60
-    ).cast("long")
-    return out.withColumn("minutes_asleep", idle)
+    # minute boundaries crossed since the last request ended, as the server counts them
+    return out.withColumn("minutes_asleep", boundary_diff("minute", "last_request_end_time", "captured_at"))
 
 
 def thread_cpu(threads: DataFrame, thread_sessions: DataFrame, sessions: DataFrame, threshold: float = 0) -> DataFrame:

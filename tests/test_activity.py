@@ -31,7 +31,8 @@ def test_session_activity_filters_are_ored(spark):
     all_rows = {x.session_id: x for x in activity.session_activity(s, r, w, t).collect()}
     assert set(all_rows) == {10, 51, 52, 53}
     assert all_rows[53].task_wait_type == "LCK_M_X" and all_rows[53].blocking_spid == 51
-    assert all_rows[51].log_bytes_used == 1010 and all_rows[51].minutes_asleep == 5
+    # ended 11:54:30, captured 12:00:00: six minute boundaries crossed
+    assert all_rows[51].log_bytes_used == 1010 and all_rows[51].minutes_asleep == 6
     got = {x.session_id for x in activity.session_activity(s, r, w, t, logins=["bob"], spids=[51]).collect()}
     assert got == {51, 52, 53}
     got = {x.session_id for x in activity.session_activity(s, r, w, t, databases=["sales"], no_system=True, exclude_spids=[52]).collect()}
