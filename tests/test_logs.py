@@ -164,6 +164,15 @@ def test_next_lines_cross_block_boundaries_and_gaps(spark):
         .select("instance", "log_file", "line_no", F.coalesce("next_in_block", "next_block_first").alias("next_line"))
         .collect()
     }
+    texts = {
+        (r.instance, r.log_file, r.line_no): r.next_text
+        for r in d.join(firsts, ["instance", "log_file", "block"], "left")
+        .select("instance", "log_file", "line_no",
+                F.when(F.col("next_in_block").isNotNull(), F.col("next_text_in_block"))
+                .otherwise(F.col("next_block_first_text")).alias("next_text"))
+        .collect()
+    }
+    assert texts == {k: (f"t{v}" if v is not None else None) for k, v in got.items()}
     expected = {}
     for (inst, f), ns in numbers.items():
         for i, n in enumerate(ns):
