@@ -276,3 +276,24 @@ def test_partition_alignment(spark):
     assert first.is_offset_best_practice and first.machine_name == "SRV1" and first.partition_size_mb == 1024
     second = [r for r in rows if r.name.startswith("Disk #1")][0]
     assert second.is_dynamic_disk and not second.is_offset_best_practice and second.starting_offset_kb == 31.5
+
+
+def test_restore_chains_read_the_history_once(spark, sf_dir):
+    # the raw history is read while the per-set table is written; the plans read only that copy
+    for job in (backup_plans.restore_plan, backup_plans.last_backup_chain, backup_plans.lsn_chain_validation,
+                backup_plans.backup_path_remap):
+        plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "backup_history.parquet" not in plan
+        assert "FileScan parquet" in plan
+
+
+def test_latest_backups_push_the_window_to_the_scan(spark, sf_dir):
+    plan = backup_plans.latest_backups(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    # the printed plan shortens the filter list; the lower bound is printed first
+    assert "PushedFilters: [IsNotNull(backup_start), GreaterThanOrEqual(backup_start" in plan
+    assert "LeftSemi" in plan
+
+
+def test_error_records_do_not_join_lines_with_themselves(spark, sf_dir):
+    plan = logs.error_records(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("errorlog_lines.parquet") <= 2
