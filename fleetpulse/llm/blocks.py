@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text per block. A task holds one block at a time, with work arrays of some ten times its size.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 MESSAGE = "bucket long, block long, data binary"
 

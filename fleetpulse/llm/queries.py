@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.near_duplicates import near_duplicate_groups
 from fleetpulse.llm.repeated_bytes import remove_repeated_bytes
 from fleetpulse.llm.repeated_words import remove_repeated_passages
 
@@ -24,3 +25,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     cut = remove_repeated_passages(_documents(spark, sf_dir, "doc_id", "text"), size=35)
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", kept)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates: 3-word shingles, similarity 0.85 or more."""
+    return near_duplicate_groups(_documents(spark, sf_dir, "doc_id", "text"), words=3, percent=85)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -259,11 +260,10 @@ def _cut(table: pa.Table, answers: pa.Table, width: int) -> pa.Table:
         pa.large_binary(), len(table), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(body[~removed])]
     )
     n_removed = np.diff(before)
-    text = [
-        old if not cut else new.decode("utf-8", "ignore")
-        for old, new, cut in zip(table["text"].to_pylist(), kept.to_pylist(), n_removed.tolist())
-    ]
+    cut = pa.array(n_removed > 0)
+    new = pa.array([k.decode("utf-8", "ignore") for k in kept.filter(cut).to_pylist()], pa.string())
+    text = pc.replace_with_mask(table["text"].combine_chunks(), cut, new)
     return pa.table({
-        "row": table["row"], "text": pa.array(text, pa.string()), "kept": kept.cast(pa.binary()),
+        "row": table["row"], "text": text, "kept": kept.cast(pa.binary()),
         "n_bytes": np.diff(offsets), "n_removed": n_removed, "n_spans": np.diff(spans),
     })

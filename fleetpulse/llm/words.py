@@ -7,6 +7,8 @@ is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -100,3 +102,14 @@ def inside(first: np.ndarray, size: int) -> np.ndarray:
     total = int(first[-1])
     room = np.repeat(first[1:], np.diff(first)) - np.arange(total)
     return room[: max(0, total - size + 1)] >= size
+
+
+def slices(batch: pa.RecordBatch, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``size`` bytes of text, one row at least; bounds the work arrays."""
+    sizes = sum(
+        np.asarray(pc.fill_null(pc.binary_length(c), 0), np.int64) for c in batch.columns if pa.types.is_string(c.type)
+    )
+    part = np.cumsum(sizes) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield batch.slice(a, b - a)
