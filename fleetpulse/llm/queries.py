@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.languages import learn_dictionaries, predict_language
+from fleetpulse.llm.line_quality import clean_lines
 from fleetpulse.llm.near_duplicates import near_duplicate_groups
+from fleetpulse.llm.packing import pack_documents
 from fleetpulse.llm.repeated_bytes import remove_repeated_bytes
 from fleetpulse.llm.repeated_words import remove_repeated_passages
+from fleetpulse.llm.source_mix import mix_sources
+from fleetpulse.llm.token_counts import count_tokens
+from fleetpulse.llm.toxicity import fit_chain, predict_chain
+from fleetpulse.llm.vector_search import nearest_vectors
 
 
 def _documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -30,3 +37,63 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its group of near duplicates: 3-word shingles, similarity 0.85 or more."""
     return near_duplicate_groups(_documents(spark, sf_dir, "doc_id", "text"), words=3, percent=85)
+
+
+def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, measures of its text and whether it passes line-first cleaning."""
+    cleaned = clean_lines(_documents(spark, sf_dir, "doc_id", "text"))
+    return cleaned.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the words that a mix of all sources with weights 5, 2, 1 takes of it."""
+    mixed = mix_sources(_documents(spark, sf_dir, "doc_id", "text", "source"), weights=(5, 2, 1), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its length in greedy word pieces."""
+    return count_tokens(_documents(spark, sf_dir, "doc_id", "text")).select("doc_id", "n_tokens")
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences of at most 2048 tokens."""
+    return pack_documents(_documents(spark, sf_dir, "doc_id", "text"), size=2048, end_id=1)
+
+
+def document_language(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its predicted language; a quarter of the documents is held out from learning."""
+    docs = _documents(spark, sf_dir, "doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    dictionaries = learn_dictionaries(docs.filter(~held_out))
+    predicted = predict_language(docs.select("doc_id", "text"), dictionaries)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by integer inner product."""
+    table = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    finite = ~F.exists("embedding", lambda x: F.coalesce(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(True)))
+    scaled = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = table.filter(finite).select("vec_id", scaled.alias("vector"))
+    return nearest_vectors(vectors.filter("vec_id % 100 = 0"), vectors, k=10)
+
+
+# Kinds of toxicity, told apart by words that labelled toxic documents use; the label itself comes last.
+INSULTS = r"(?i)\b(idiot|moron|stupid|clown|loser)"
+CONTEMPT = r"(?i)\b(scum|trash|worthless|pathetic|disgusting)"
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, the probabilities of insults, contempt and toxicity at all, and the verdict."""
+    docs = _documents(spark, sf_dir, "doc_id", "text")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter("toxic IS NOT NULL").select("doc_id", "toxic")
+    kinds = {"insult": INSULTS, "contempt": CONTEMPT}
+    labelled = docs.join(labels, "doc_id").select(
+        "text", *[((F.col("toxic") == 1) & F.col("text").rlike(p)).cast("int").alias(c) for c, p in kinds.items()], "toxic"
+    )
+    chain = [*kinds, "toxic"]
+    scored = predict_chain(docs, chain, fit_chain(labelled, chain))
+    return scored.select("doc_id", *[f"p_{c}" for c in chain], (F.col("p_toxic") >= 0.5).alias("toxic"))
