@@ -60,7 +60,9 @@ def clean_lines(docs: DataFrame, max_lost: float = 0.5, min_words: int = 20, max
         "kept": ~failed & little,
     }
     own = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in added]
-    return rows.select(*own, *[c.alias(k) for k, c in added.items()])
+    # As one generated row each: a filter on the result then never moves into the steps above, where
+    # the planner would repeat them for every element of an array.
+    return rows.select(F.inline(F.array(F.struct(*own, *[c.alias(k) for k, c in added.items()]))))
 
 
 def _characters(lines: str) -> Column:

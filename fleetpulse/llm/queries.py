@@ -96,4 +96,4 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     chain = [*kinds, "toxic"]
     scored = predict_chain(docs, chain, fit_chain(labelled, chain))
-    return scored.select("doc_id", *[f"p_{c}" for c in chain], (F.col("p_toxic") >= 0.5).alias("toxic"))
+    return scored.select("doc_id", *[f"p_{c}" for c in chain], (F.col("p_toxic") >= 0.4).alias("toxic"))

@@ -22,25 +22,28 @@ FEATURES = 1 << 18
 FOLDS = 2
 # Labelled documents that a chain is fitted on at most.
 SAMPLE = 4000
-STEPS = 40
+STEPS = 300
+# Squared correlation times documents above which a feature counts: chance gets there once in 50,000 times.
+CHANCE = 18.0
 # Words whose features a worker keeps; bounds its memory.
 CACHE = 400_000
+BEGINNINGS = (4, 5, 6, 8)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 class WordFeatures(dict):
-    """Hashed beginnings of a word, of four and of six letters: they find stems of words with endings."""
+    """Hashed beginnings of a word, of several lengths: they find the stems of words with endings."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
+    def __missing__(self, word: str) -> set[int]:
         if len(self) >= CACHE:
             self.clear()
-        self[word] = found = tuple(zlib.crc32(word[:n].encode()) % FEATURES for n in (4, 6))
+        self[word] = found = {zlib.crc32(word[:n].encode()) % FEATURES for n in BEGINNINGS}
         return found
 
     def of(self, text: str | None) -> np.ndarray:
         """The distinct features of a whole text."""
         words = set(_WORD.findall((text or "").lower()))
-        return np.fromiter({f for w in words for f in self[w]}, np.int64)
+        return np.fromiter(set().union(*map(self.__getitem__, words)), np.int64)
 
 
 @dataclass
@@ -60,21 +63,33 @@ def _sigmoid(x):
 
 
 def _fit(docs: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray) -> LinearModel:
-    """Gradient descent with a step of its own for each weight."""
-    sizes = np.array([len(d) for d in docs])
-    features, owner = np.concatenate([*docs, np.empty(0, np.int64)]), np.repeat(np.arange(len(docs)), sizes)
+    """Logistic regression by gradient descent, on features in proportion to their correlation with the labels.
+
+    Features that could be correlated by chance are left out, or rare words would explain every label.
+    """
+    n, positive = max(len(docs), 1), labels.sum()
+    features = np.concatenate([*docs, np.empty(0, np.int64)])
+    owner = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+    count, hits = np.bincount(features, None, FEATURES), np.bincount(features, labels[owner], FEATURES)
+    spread = np.sqrt(np.maximum(count * (n - count) * positive * (n - positive), 1.0))
+    scale = (n * hits - count * positive) / spread
+    scale[(scale**2 * n < CHANCE) | (count < 3)] = 0.0
+    used = scale[features] != 0
+    features, owner = features[used], owner[used]
     dense = np.column_stack([earlier, np.ones(len(docs))])
     words, rest = np.zeros(FEATURES), np.zeros(dense.shape[1])
-    seen, seen_rest = np.full(FEATURES, 1e-8), np.full(dense.shape[1], 1e-8)
-    for _ in range(STEPS):
-        margin = np.bincount(owner, words[features], len(docs)) + dense @ rest
-        error = (_sigmoid(margin) - labels) / max(len(docs), 1)
-        slope, slope_rest = np.bincount(features, error[owner], FEATURES) + 1e-5 * words, error @ dense
-        seen += slope**2
-        seen_rest += slope_rest**2
-        words -= 0.1 * slope / np.sqrt(seen)
-        rest -= 0.1 * slope_rest / np.sqrt(seen_rest)
-    return LinearModel(words, rest[:-1], float(rest[-1]))
+    norms = np.bincount(owner, scale[features] ** 2, len(docs)) + (dense**2).sum(axis=1)
+    pace = 4.0 / max(norms.max(initial=1.0), 1.0)
+    ahead, ahead_rest = words, rest
+    for step in range(STEPS):
+        margin = np.bincount(owner, (ahead * scale)[features], len(docs)) + dense @ ahead_rest
+        error = _sigmoid(margin) - labels
+        new = ahead - pace * (np.bincount(features, error[owner], FEATURES) * scale / n + 1e-5 * ahead)
+        new_rest = ahead_rest - pace * (error @ dense) / n
+        push = step / (step + 3)
+        ahead, ahead_rest = new + push * (new - words), new_rest + push * (new_rest - rest)
+        words, rest = new, new_rest
+    return LinearModel(words * scale, rest[:-1], float(rest[-1]))
 
 
 def fit_chain(labelled: DataFrame, categories: list[str]) -> list[LinearModel]:
