@@ -25,6 +25,8 @@ from fleetpulse.operators.common import materialize
 # 32 bands of 4 coordinates miss a pair of similarity 0.85 once in 10**10 times, one of 0.8 once in 10**7.
 BANDS, BAND = 32, 4
 BINS = BANDS * BAND
+# Texts of a bucket that are compared with all others in the first step after the smallest id.
+FIRST_PIVOTS = 8
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -63,52 +65,43 @@ def _shared(buckets: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, buckets: DataFrame, words: int, percent: int) -> DataFrame:
     """(text_id, component) of every text that is linked with a smaller id."""
-    spark = docs.sparkSession
     wanted = buckets.select(F.col("text_id").alias("doc_id")).distinct()
     bodies = materialize(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    links, labels = None, spark.createDataFrame([], "text_id long, component long")
-    done, upto = 0, 0
+    # Each bucket's smallest id is the original of most groups of copies: it is everyone's first pivot.
+    least = buckets.groupBy("bucket").agg(F.min_by(F.struct(F.col("text_id").alias("a"), F.col("n_shingles").alias("n_a")), "text_id").alias("p"))
+    pairs = _texts_b(buckets).join(least.select("bucket", "p.*"), "bucket").filter("a <> b")
+    links = materialize(_confirm(pairs, bodies, words, percent))
+    pivots = FIRST_PIVOTS
     while True:
+        labels = connect(links).select(F.col("node").alias("text_id"), "component")
         now = buckets.join(labels, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
-        mixed = now.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min("text_id").alias("pivot")
-        ).filter("low < high").select("bucket", "pivot")
-        # The first pivot of a bucket settles buckets of two.
-        still = materialize(now.join(mixed, "bucket").filter(F.col("size") > (1 if links is None else 2)))
-        largest = still.agg(F.max("size")).first()[0] or 0
-        if done >= largest:
+        main = now.groupBy("bucket").agg(F.min("component").alias("main"))
+        # Buckets of two are settled; of two components in a larger one, one at least is outside the main one.
+        outside = now.filter("size > 2").join(main, "bucket").filter("component <> main")
+        number = outside.groupBy("bucket").agg(F.count("*").alias("outsiders"))
+        outside = materialize(outside.join(number, "bucket"))
+        largest = outside.agg(F.max("outsiders")).first()[0] or 0
+        if not largest:
             return labels
-        pairs = _first_pairs(still) if links is None else _more_pairs(still, done, upto)
-        alike = f"100 * least(n_a, n_b) >= {int(percent)} * greatest(n_a, n_b)"
-        found = _confirm(pairs.filter(alike).select("a", "b").distinct(), bodies, words, percent)
-        links = materialize(found if links is None else links.union(found))
-        labels = connect(links).select(F.col("node").alias("text_id"), "component")
-        done, upto = upto, max(4, upto * 8)
-
-
-def _first_pairs(still: DataFrame) -> DataFrame:
-    """Each bucket's smallest id, the original of most groups of copies, with its other texts."""
-    sizes = still.filter("text_id = pivot").select("bucket", F.col("n_shingles").alias("n_a"))
-    others = still.filter("text_id <> pivot").select("bucket", F.col("pivot").alias("a"), F.col("text_id").alias("b"), F.col("n_shingles").alias("n_b"))
-    return others.join(sizes, "bucket")
+        turn = F.pmod(F.xxhash64("text_id"), F.lit(1 << 30)) / F.lit(1 << 30)
+        chosen = outside.filter(turn * F.col("outsiders") < pivots).select(
+            "bucket", F.col("text_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("own")
+        )
+        pairs = _texts_b(now).join(chosen, "bucket").filter("component <> own")
+        links = materialize(links.union(_confirm(pairs, bodies, words, percent)))
+        if largest <= pivots:  # every outsider has met all texts of its buckets in other components
+            return connect(links).select(F.col("node").alias("text_id"), "component")
+        pivots *= 64
 
 
-def _more_pairs(still: DataFrame, done: int, upto: int) -> DataFrame:
-    """The next pivots of each bucket, each with the texts of other components.
-
-    A text is a pivot once its share of the hash range comes up; after this step about ``upto``
-    texts of every bucket have been pivots, and all of them in buckets of that size or less.
-    """
-    turn = (F.pmod(F.xxhash64("text_id"), F.lit(1 << 30)) / F.lit(1 << 30)) * F.col("size")
-    pivots = still.filter((turn >= done) & (turn < upto)).select(
-        "bucket", F.col("text_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("own")
-    )
-    others = still.select("bucket", F.col("text_id").alias("b"), F.col("n_shingles").alias("n_b"), "component")
-    return others.join(pivots, "bucket").filter("component <> own")
+def _texts_b(buckets: DataFrame) -> DataFrame:
+    return buckets.withColumnsRenamed({"text_id": "b", "n_shingles": "n_b"})
 
 
 def _confirm(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full sets of shingles are similar enough."""
+    """The distinct pairs (a, b) whose full sets of shingles are similar enough."""
+    alike = f"100 * least(n_a, n_b) >= {int(percent)} * greatest(n_a, n_b)"
+    pairs = pairs.filter(alike).select("a", "b").distinct()
     texts = pairs.join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
