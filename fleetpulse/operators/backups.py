@@ -299,6 +299,7 @@ def validate_lsn_chain(chain: DataFrame) -> DataFrame:
 
     Valid: exactly one full, at most one differential, the first log starts at or before the
     last LSN of the backup it follows, and each later log starts where the previous ended.
+    ``gap_after_set_id`` is the log before the first break; null if a full or differential is.
     """
     key = ["instance_name", "database_name"]
     w = Window.partitionBy(*key).orderBy("step")
@@ -314,7 +315,7 @@ def validate_lsn_chain(chain: DataFrame) -> DataFrame:
         F.count_if(F.col("backup_type") == "D").alias("fulls"),
         F.count_if(F.col("backup_type") == "I").alias("diffs"),
         F.count_if(is_log).cast("int").alias("logs"),
-        F.min(F.when(F.col("broken"), F.struct("step", "prev_id"))).alias("first_break"),
+        F.min(F.when(F.col("broken"), F.struct("step", F.when(F.col("prev_type") == "L", F.col("prev_id")).alias("prev_id")))).alias("first_break"),
     )
     return agg.select(
         *key,

@@ -71,8 +71,15 @@ def disk_inventory(disks: DataFrame, files: DataFrame, exclude: list[str] | None
     )
 
 
+# Days from 1970 to the end of the year 9999, the last that a timestamp should name.
+LAST_DAY = 2_932_897.0
+
+
 def disk_full_forecast(disks: DataFrame, min_samples: int = 3) -> DataFrame:
-    """Least-squares trend of free space per volume and the time (to the second) it reaches zero."""
+    """Least-squares trend of free space per volume and the time (to the second) it reaches zero.
+
+    ``full_at`` is null where free space does not fall, or so slowly that it lasts beyond the year 9999.
+    """
     v = (
         disks.filter(F.col("free_bytes").isNotNull())
         .withColumn("machine", fold_name("machine_name"))
@@ -82,11 +89,14 @@ def disk_full_forecast(disks: DataFrame, min_samples: int = 3) -> DataFrame:
     fit = v.groupBy("machine", "volume_name").agg(
         F.count("*").cast("int").alias("samples"),
         F.regr_slope("free_bytes", "day").alias("slope"),
-        F.regr_intercept("free_bytes", "day").alias("intercept"),
+        F.avg("day").alias("middle"),
+        F.avg("free_bytes").alias("level"),
     ).filter(F.col("samples") >= min_samples)
-    zero_day = -F.col("intercept") / F.col("slope")
+    # The fitted line passes through the means; a nearly flat one reaches zero beyond the calendar.
+    zero_day = F.col("middle") - F.col("level") / F.col("slope")
     full_at = F.when(
-        F.col("slope") < 0, F.timestamp_seconds(F.round(zero_day * 86_400).cast("long")).cast("timestamp_ntz")
+        (F.col("slope") < 0) & (zero_day < LAST_DAY),
+        F.timestamp_seconds(F.round(F.least(zero_day, F.lit(LAST_DAY)) * 86_400).cast("long")).cast("timestamp_ntz"),
     )
     return fit.select(
         F.col("machine").alias("machine_name"), "volume_name", "samples",

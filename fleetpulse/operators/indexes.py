@@ -67,16 +67,18 @@ def overlapping_indexes(index_columns: DataFrame) -> DataFrame:
     )
 
 
-def unused_indexes(indexes: DataFrame, usage: DataFrame, uptime_days: float, min_uptime_days: float = 7.0) -> DataFrame:
-    """Indexes with no seeks, scans or lookups since the last start, less heaps and clustered
-    columnstores.  An index without a usage row is not reported; nothing is reported when the
-    instance has run for less than ``min_uptime_days`` (pass 0 to override)."""
-    if uptime_days < min_uptime_days:
-        return indexes.limit(0).select(*TABLE_KEY, "index_name", "index_type", F.lit(0).cast("long").alias("user_updates"))
+def unused_indexes(indexes: DataFrame, usage: DataFrame, uptime: DataFrame, min_uptime_days: float = 7.0) -> DataFrame:
+    """Indexes with no seeks, scans or lookups since the last start, less heaps and clustered columnstores.
+
+    ``uptime``: ``instance_name, uptime_days``. Instances that have run for less than
+    ``min_uptime_days``, or whose uptime is unknown, are left out: their counters say little yet.
+    An index without a usage row is not reported.
+    """
+    long_up = uptime.filter(F.col("uptime_days") >= min_uptime_days).select(fold_name("instance_name").alias("instance_name"))
     key = TABLE_KEY + ["index_name"]
     idx = indexes.withColumn("instance_name", fold_name("instance_name")).filter(~F.col("index_type").isin(0, 5))
     use = usage.withColumn("instance_name", fold_name("instance_name"))
-    return idx.join(use, key).filter(
+    return idx.join(long_up, "instance_name", "left_semi").join(use, key).filter(
         (F.col("user_seeks") + F.col("user_scans") + F.col("user_lookups")) == 0
     ).select(*key, "index_type", "user_updates")
 

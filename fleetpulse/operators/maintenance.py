@@ -20,12 +20,8 @@ from fleetpulse.sources.textlogs import LOG_KEY, number_lines
 
 # Longest key of a ``key: value`` line.
 MAX_KEY_LENGTH = 20
-# Index rebuild or reorganise, and statistics update, as the log writes the commands.
-ALTER_INDEX = (
-    r"(SET LOCK_TIMEOUT (\d+); )?ALTER INDEX \[([^\]]+)\] ON \[([^\]]+)\]\.\[([^]]+)\]\.\[([^\]]+)\] "
-    r"([^ ]+)( PARTITION = (\d+))? WITH \(([^\)]+)"
-)
-UPDATE_STATISTICS = r"(SET LOCK_TIMEOUT (\d+); )?UPDATE STATISTICS \[([^\]]+)\]\.\[([^]]+)\]\.\[([^\]]+)\] \[([^\]]+)\]"
+# A bracketed name; a closing bracket within it is doubled.
+NAME = r"\[((?:[^\]]|\]\])*)\]"
 # Facts of the comment line (``key: value`` pairs separated by commas) kept as columns.
 COMMENT_FACTS = {
     "ObjectType": "object_type", "IndexType": "index_type", "ImageText": "image_text", "NewLOB": "new_lob",
@@ -68,12 +64,18 @@ def parse_maintenance_log(lines: DataFrame) -> DataFrame:
         F.last(F.when(is_db, F.regexp_replace(F.col("kv")["Database"], r"^\[+|\]+$", "")), ignorenulls=True).over(ordered),
     ).filter(~is_db)
     cmd = F.col("kv")["Command"]
-    idx, stat = F.regexp_extract(cmd, ALTER_INDEX, 0) != "", F.regexp_extract(cmd, UPDATE_STATISTICS, 0) != ""
+    # The names come first, in brackets; what is left of the command are its keywords and options.
+    names = F.transform(F.regexp_extract_all(cmd, F.lit(NAME), 1), lambda n: F.replace(n, F.lit("]]"), F.lit("]")))
+    words = F.regexp_replace(cmd, NAME, "")
+    idx, stat = F.contains(words, F.lit("ALTER INDEX ")), F.contains(words, F.lit("UPDATE STATISTICS "))
 
-    def pick(index_group: int | None, stat_group: int | None):
-        a = F.regexp_extract(cmd, ALTER_INDEX, index_group) if index_group else F.lit(None).cast("string")
-        b = F.regexp_extract(cmd, UPDATE_STATISTICS, stat_group) if stat_group else F.lit(None).cast("string")
-        return F.when(idx, F.nullif(a, F.lit(""))).when(stat, F.nullif(b, F.lit("")))
+    def name(index_place: int | None, statistics_place: int | None):
+        at = [F.lit(None).cast("string") if p is None else F.get(names, F.lit(p)) for p in (index_place, statistics_place)]
+        return F.when(idx, at[0]).when(stat, at[1])
+
+    def option(pattern: str, only=None):
+        found = F.nullif(F.regexp_extract(words, pattern, 1), F.lit(""))
+        return F.when(idx | stat if only is None else only, found)
 
     parts = F.split(F.coalesce(F.col("kv")["Comment"], F.lit("")), ", ")
     entries = F.transform(parts, lambda p: F.struct(
@@ -94,14 +96,14 @@ def parse_maintenance_log(lines: DataFrame) -> DataFrame:
         seconds.alias("duration_seconds"),
         F.col("kv")["Outcome"].alias("outcome"),
         F.when(idx, F.lit("index")).when(stat, F.lit("statistics")).alias("command_kind"),
-        pick(3, None).alias("index_name"),
-        pick(None, 6).alias("statistics"),
-        pick(5, 4).alias("schema_name"),
-        pick(6, 5).alias("table_name"),
-        pick(7, None).alias("action"),
-        pick(10, None).alias("options"),
-        pick(2, 2).cast("int").alias("lock_timeout"),
-        pick(9, None).cast("int").alias("partition"),
+        name(0, None).alias("index_name"),
+        name(None, 3).alias("statistics"),
+        name(2, 1).alias("schema_name"),
+        name(3, 2).alias("table_name"),
+        option(r"\b(REBUILD|REORGANIZE|DISABLE|SET)\b(?! LOCK_TIMEOUT)", idx).alias("action"),
+        option(r"WITH \(([^)]*)", idx).alias("options"),
+        option(r"LOCK_TIMEOUT (\d+)").cast("int").alias("lock_timeout"),
+        option(r"PARTITION = (\d+)", idx).cast("int").alias("partition"),
         *[fact(key).alias(name) for key, name in COMMENT_FACTS.items()],
         "error",
     )

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import fold_name
+from fleetpulse.functions.versions import version_parts
 
 # Weight of each edition (first word of the edition name); a lower weight lacks features.
 EDITION_WEIGHTS = {"Enterprise": 10, "Developer": 10, "Evaluation": 10, "Standard": 5, "Express": 1}
-# Build from which every edition has the programmability features (13.0.4001.0, digits joined).
-ALL_EDITION_FEATURES_BUILD = 13040010
-CAN_MIGRATE = "Database can be migrated."
-CANNOT_MIGRATE = "Database cannot be migrated."
+# Build from which every edition has the programmability features.
+ALL_EDITION_FEATURES_BUILD = [13, 0, 4001, 0]
 
 
 def _weight(edition: F.Column) -> F.Column:
@@ -64,25 +63,17 @@ def migration_readiness(pairs: DataFrame, instances: DataFrame, databases: DataF
         .withColumn("features_in_use", F.coalesce("features_in_use", F.lit("")))
     )
     sv, dv = F.col("src_version_major"), F.col("dst_version_major")
-    dest_build = F.regexp_replace("dst_version_string", r"\.", "").cast("long")
+    every_feature = version_parts("dst_version_string") >= F.array(*[F.lit(n) for n in ALL_EDITION_FEATURES_BUILD])
     express = _weight(F.col("dst_edition")) == 1
     lower_edition = _weight(F.col("dst_edition")) < _weight(F.col("src_edition"))
     fs_mismatch = F.coalesce("has_filestream", F.lit(False)) & ~F.col("src_filestream_level").eqNullSafe(F.col("dst_filestream_level"))
-    notes = (
-        F.when((sv < 9) & (dv > 10), F.lit("Databases before version 9 cannot be migrated to version 11 and above."))
-        .when(sv > dv, F.lit("Databases cannot be migrated from a higher version to a lower one."))
-        .when(sv < 10, F.lit("Sources before version 10 are not supported."))
-        .when(fs_mismatch, F.concat(
-            F.lit(CANNOT_MIGRATE + ". Destination server does not have the filestream access level (running value: "),
-            F.coalesce(F.col("dst_filestream_level").cast("string"), F.lit("")),
-            F.lit(") equal to the source server's (running value: "),
-            F.coalesce(F.col("src_filestream_level").cast("string"), F.lit("")), F.lit(")."),
-        ))
-        .when((dest_build >= ALL_EDITION_FEATURES_BUILD) & express & F.col("features_in_use").contains("ChangeCapture"),
-              F.lit(CANNOT_MIGRATE + ". Destination server edition is EXPRESS which does not support 'ChangeCapture' feature that is in use."))
-        .when((dest_build < ALL_EDITION_FEATURES_BUILD) & F.coalesce(lower_edition, F.lit(False)) & (F.col("features_in_use") != ""),
-              F.lit(CANNOT_MIGRATE + " There are features in use not available on destination instance."))
-        .otherwise(F.lit(CAN_MIGRATE))
+    # The first obstacle that applies; null if there is none.
+    reason = (
+        F.when(sv > dv, "older_destination")
+        .when(sv < 10, "unsupported_source")
+        .when(fs_mismatch, "filestream_level_differs")
+        .when(every_feature & express & F.array_contains(F.split("features_in_use", ","), "ChangeCapture"), "edition_lacks_change_capture")
+        .when(~every_feature & F.coalesce(lower_edition, F.lit(False)) & (F.col("features_in_use") != ""), "edition_lacks_features")
     )
 
     def version(side: str) -> F.Column:
@@ -92,5 +83,5 @@ def migration_readiness(pairs: DataFrame, instances: DataFrame, databases: DataF
     return rows.select(
         "source_instance", "destination_instance", version("src").alias("source_version"),
         version("dst").alias("destination_version"), "database_name", "features_in_use",
-        (notes == CAN_MIGRATE).alias("is_migratable"), notes.alias("notes"),
+        reason.isNull().alias("is_migratable"), reason.alias("reason"),
     )

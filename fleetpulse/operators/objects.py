@@ -45,45 +45,37 @@ def identity_usage(identity_columns: DataFrame, threshold: float = 0) -> DataFra
     """Values used and values left for every identity column, as a percentage.
 
     Input: ``instance_name, database_name, schema_name, table_name, column_name, type_name,
-    seed_value, increment_value, last_value``.  Uses count from the seed (plus one step when the
-    seed is not zero) to the last value, or the seed when nothing was inserted yet; the
-    available count runs from the seed to the type's bound in the increment's direction.
-    Negative increments count downwards.  With ``threshold`` above 0 only columns at or
+    seed_value, increment_value, last_value``.A column has used the values from its
+    seed to its last value, none if nothing was inserted yet; it can take those from the seed to the
+    bound of its type in the direction of the increment. With ``threshold`` above 0 only columns at or
     above that percentage are kept.
     """
     limits = identity_columns.sparkSession.createDataFrame(
         [(name, str(low), str(high)) for name, low, high in IDENTITY_TYPE_LIMITS],
         "type_name string, min_value string, max_value string",
     )
-    seed = F.col("seed_value").cast(_DEC)
-    inc = F.col("increment_value").cast(_DEC)
-    last = F.coalesce(F.col("last_value"), F.col("seed_value")).cast(_DEC)
-    step = F.abs(inc)
-    seed_step = F.when(seed != 0, step).otherwise(F.lit(0).cast(_DEC))
-    uses = F.when(inc < 0, seed - last + seed_step).otherwise(last - seed + seed_step)
-    room = F.when(inc < 0, F.abs(F.col("min_value").cast(_DEC) - seed - seed_step)).otherwise(
-        F.col("max_value").cast(_DEC) - seed + seed_step
-    )
+    seed, last = F.col("seed_value").cast(_DEC), F.col("last_value").cast(_DEC)
+    step = F.col("increment_value").cast(_DEC)
+    bound = F.when(step < 0, F.col("min_value")).otherwise(F.col("max_value")).cast(_DEC)
+
+    def values_to(end: F.Column) -> F.Column:
+        """How many values the column takes from its seed to ``end``, both included."""
+        return F.floor((end - seed) / step) + 1
+
     rows = (
         identity_columns.filter(F.col("seed_value").isNotNull())
         .withColumn("type_name", F.lower("type_name"))
         .join(F.broadcast(limits), "type_name")
         .select(
             fold_name("instance_name").alias("instance_name"),
-            "database_name", "schema_name", "table_name", "column_name",
-            F.col("seed_value").cast("long").alias("seed_value"),
-            F.col("increment_value").cast("long").alias("increment_value"),
-            last.cast("long").alias("last_value"),
-            F.abs((room / step).cast("decimal(20,0)")).alias("max_number_rows"),
-            uses.alias("_uses"),
-            step.alias("_step"),
+            "database_name", "schema_name", "table_name", "column_name", "seed_value", "increment_value", "last_value",
+            F.coalesce(values_to(last), F.lit(0)).cast("long").alias("number_of_uses"),
+            values_to(bound).cast("decimal(20,0)").alias("max_number_rows"),
         )
-        .withColumn("number_of_uses", F.expr("_uses div _step"))
         .withColumn(
             "percent_used",
-            (F.col("number_of_uses").cast("double") / F.col("max_number_rows").cast("double") * 100).cast("decimal(18,2)"),
+            (100 * F.col("number_of_uses").cast("double") / F.col("max_number_rows").cast("double")).cast("decimal(18,2)"),
         )
-        .drop("_uses", "_step")
     )
     if threshold > 0:
         rows = rows.filter(F.col("percent_used") >= threshold)
@@ -150,7 +142,7 @@ def owned_objects(objects: DataFrame, sa_logins: DataFrame, pattern: str | None
 
 
 def _normal_path(path):
-    return F.upper(F.regexp_replace(F.trim(path), r"[^A-Za-z0-9 _.\-\\:]", "__"))
+    return F.upper(F.trim(path))
 
 
 def orphaned_files(listing: DataFrame, files: DataFrame, extensions: list[str] | None = None) -> DataFrame:
@@ -158,7 +150,7 @@ def orphaned_files(listing: DataFrame, files: DataFrame, extensions: list[str] |
 
     ``listing``: ``instance_name, parent, file_name`` from the data and log folders;
     ``files``: ``instance_name, physical_name`` of every database file.  Paths compare after
-    trimming, replacing unusual characters and ignoring case; the extensions searched are
+    trimming and ignoring case; the extensions searched are
     mdf, ldf, ndf plus ``extensions``; system database files are never reported.
     """
     exts = sorted({e.lower().lstrip(".") for e in DATABASE_FILE_EXTENSIONS + (extensions or []) if e})

@@ -212,14 +212,14 @@ def compression_advice(op_stats: DataFrame, estimates: DataFrame) -> DataFrame:
     )
 
     def share(requested: str, current: str):
-        return F.expr(f"({requested} * 100) div (CASE WHEN {current} = 0 THEN 1 ELSE {current} END)")
+        return F.expr(f"{requested} * 100 div greatest({current}, 1)")
 
     est = estimates.withColumn("instance_name", fold_name("instance_name")).select(
         *key, "partition_number", "size_current", "size_requested",
         share("row_sample_requested", "row_sample_current").alias("row_percent_original"),
         share("page_sample_requested", "page_sample_current").alias("page_percent_original"),
         (F.lit(100) - F.col("size_requested").cast("decimal(21,2)") * 100
-         / (F.col("size_current") - F.abs(F.signum("size_current")).cast("long") + 1)).alias("percent_compression"),
+         / F.greatest(F.col("size_current"), F.lit(1))).alias("percent_compression"),
     )
     scan, upd = F.col("percent_scan"), F.col("percent_update")
     row, page = F.col("row_percent_original"), F.col("page_percent_original")

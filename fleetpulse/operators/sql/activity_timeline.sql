@@ -1,6 +1,6 @@
 -- Job-level runs and backup sets in one timeline shape.
 WITH runs AS (
-  SELECT DISTINCT history_id, instance_name, job_id, step_id, step_name, run_status, run_date, run_time, run_duration, message FROM job_history WHERE step_id = 0 AND run_date <> 0
+  SELECT DISTINCT history_id, upper(trim(instance_name)) AS instance_name, job_id, step_id, step_name, run_status, run_date, run_time, run_duration, message FROM job_history WHERE step_id = 0 AND run_date <> 0
 ), j AS (
   SELECT upper(trim(instance_name)) AS instance_name, 'job' AS lane, job_id AS label,
          make_timestamp(run_date // 10000, run_date // 100 % 100, run_date % 100,

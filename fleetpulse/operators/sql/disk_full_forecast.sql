@@ -5,9 +5,10 @@ WITH v AS (
   FROM disk_volumes WHERE free_bytes IS NOT NULL
 ), fit AS (
   SELECT machine, volume_name, CAST(count(*) AS INTEGER) AS samples,
-         regr_slope(free_bytes, day) AS slope, regr_intercept(free_bytes, day) AS intercept
+         regr_slope(free_bytes, day) AS slope, avg(day) AS middle, avg(free_bytes) AS level
   FROM v GROUP BY ALL HAVING count(*) >= 3
 )
 SELECT machine AS machine_name, volume_name, samples, slope AS slope_bytes_per_day,
-       CASE WHEN slope < 0 THEN make_timestamp(CAST(round(-intercept / slope * 86400) AS BIGINT) * 1000000) END AS full_at
+       CASE WHEN slope < 0 AND middle - level / slope < 2932897
+            THEN make_timestamp(CAST(round((middle - level / slope) * 86400) AS BIGINT) * 1000000) END AS full_at
 FROM fit

@@ -1,6 +1,6 @@
 -- Job-level runs, one per history id, decoded.
 WITH h AS (
-  SELECT DISTINCT history_id, instance_name, job_id, step_id, step_name, run_status, run_date, run_time, run_duration, message FROM job_history
+  SELECT DISTINCT history_id, upper(trim(instance_name)) AS instance_name, job_id, step_id, step_name, run_status, run_date, run_time, run_duration, message FROM job_history
 ), r AS (
   SELECT *, make_timestamp(run_date // 10000, run_date // 100 % 100, run_date % 100,
                            run_time // 10000, run_time // 100 % 100, run_time % 100) AS run_start,

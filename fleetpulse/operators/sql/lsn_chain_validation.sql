@@ -45,5 +45,5 @@ SELECT instance_name, database_name,
        count(*) FILTER (WHERE backup_type = 'D') = 1 AND count(*) FILTER (WHERE backup_type = 'I') <= 1
          AND count(*) FILTER (WHERE broken) = 0 AS valid,
        CAST(count(*) FILTER (WHERE backup_type = 'L') AS INTEGER) AS logs,
-       arg_min(prev_id, step) FILTER (WHERE broken) AS gap_after_set_id
+       min_by(struct_pack(id := CASE WHEN prev_type = 'L' THEN prev_id END), step) FILTER (WHERE broken).id AS gap_after_set_id
 FROM flagged GROUP BY instance_name, database_name

@@ -39,7 +39,13 @@ def table_copy(spark: SparkSession, root: str, dest: str | None = None, truncate
     return copy_table(spark, dest, source=table_path(root, "job_history"), truncate=truncate)
 
 
-def report_append(spark: SparkSession, root: str, target: str | None = None, auto_create: bool = True) -> DataFrame:
-    """Append the disk free-space report to a history table of reports."""
-    target = target or os.path.join(work_dir(spark, "report-append"), "disk_free_history")
-    return append_report(spark, disk_free_report(load(spark, root, "disk_volumes")), target, auto_create)
+def report_append(spark: SparkSession, root: str, target: str | None = None, auto_create: bool = False) -> DataFrame:
+    """Append the disk free-space report to a history table of reports.
+
+    Without ``target`` a new, empty history table is created first.
+    """
+    report = disk_free_report(load(spark, root, "disk_volumes"))
+    if target is None:
+        target = os.path.join(work_dir(spark, "report-append"), "disk_free_history")
+        create_table(spark, target, report.schema)
+    return append_report(spark, report, target, auto_create)

@@ -57,10 +57,18 @@ def sort_key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
+def within(a, b, seconds: float) -> bool:
+    """Rows equal but for timestamps that differ by ``seconds`` at most."""
+    return len(a) == len(b) and all(
+        abs((x - y).total_seconds()) <= seconds if isinstance(x, dt.datetime) and isinstance(y, dt.datetime) else x == y
+        for x, y in zip(a, b)
+    )
+
+
+def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, seconds: float = 0):
     a = spark_rows if ordered else sorted(spark_rows, key=sort_key)
     b = duck_rows if ordered else sorted(duck_rows, key=sort_key)
-    if a != b:
+    if len(a) != len(b) or not all(within(x, y, seconds) for x, y in zip(a, b)):
         only_a = [r for r in a if r not in b][:5]
         only_b = [r for r in b if r not in a][:5]
         raise AssertionError(f"{len(a)} vs {len(b)} rows; spark only {only_a}; sql only {only_b}")

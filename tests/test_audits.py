@@ -113,8 +113,8 @@ def test_identity_usage_counts_both_directions(spark):
     assert set(got) == {"t1", "t2", "t3", "t4"}
     assert got["t1"].number_of_uses == 1073741824 and got["t1"].max_number_rows == Decimal(2147483647)
     assert got["t1"].percent_used == Decimal("50.00")
-    assert got["t2"].number_of_uses == 200 and got["t2"].max_number_rows == Decimal(255)
-    assert got["t3"].number_of_uses == 1 and got["t3"].last_value == -1
+    assert got["t2"].number_of_uses == 201 and got["t2"].max_number_rows == Decimal(256)
+    assert got["t3"].number_of_uses == 0 and got["t3"].last_value is None
     assert got["t3"].max_number_rows == Decimal(32768)
     assert got["t4"].max_number_rows == Decimal(9223372036854775807)
     assert {r.table_name for r in objects.identity_usage(cols, threshold=50).collect()} == {"t1", "t2"}
@@ -157,12 +157,13 @@ def test_owned_objects_default_owners_and_pattern(spark):
 def test_orphaned_files_compare_normalised_paths(spark):
     listing = spark.createDataFrame(
         [("SRV\\A", "D:\\Data", "used.mdf"), ("SRV\\A", "D:\\Data\\", "Old.MDF"), ("SRV\\A", "D:\\Data", "notes.txt"),
-         ("SRV\\A", "D:\\Data", "distmdl.mdf"), ("SRV\\A", "D:\\Data", "keep.bak"), ("SRV\\B", "D:\\Data", "used.mdf")],
+         ("SRV\\A", "D:\\Data", "distmdl.mdf"), ("SRV\\A", "D:\\Data", "keep.bak"), ("SRV\\B", "D:\\Data", "used.mdf"),
+         ("SRV\\B", "D:\\Data", "é.mdf"), ("SRV\\B", "D:\\Data", "è.mdf")],
         "instance_name string, parent string, file_name string")
-    files = spark.createDataFrame([("srv\\a", " d:\\data\\USED.mdf")], "instance_name string, physical_name string")
+    files = spark.createDataFrame([("srv\\a", " d:\\data\\USED.mdf"), ("srv\\b", "D:\\Data\\é.mdf")], "instance_name string, physical_name string")
     got = sorted((r.instance_name, r.file_name) for r in objects.orphaned_files(listing, files).collect())
-    assert got == [("SRV\\A", "D:\\Data\\Old.MDF"), ("SRV\\B", "D:\\Data\\used.mdf")]
-    assert objects.orphaned_files(listing, files, extensions=[".bak"]).count() == 3
+    assert got == [("SRV\\A", "D:\\Data\\Old.MDF"), ("SRV\\B", "D:\\Data\\used.mdf"), ("SRV\\B", "D:\\Data\\è.mdf")]
+    assert objects.orphaned_files(listing, files, extensions=[".bak"]).count() == 4
 
 
 def test_space_requirement_labels_and_mount_points(spark):

@@ -76,5 +76,5 @@ def test_like_match_version_and_units(spark):
     ).collect()
     assert [r.m for r in rows] == [True, False]
     assert [r.major for r in rows] == [15, 9]
-    assert rows[0].os == "6.3" and rows[1].os == "SQL"
+    assert rows[0].os == "6.3" and rows[1].os is None
     assert rows[0].p == Decimal("7.81") and [r.k for r in rows] == [2, 0] and [r.b for r in rows] == [2.0, 1.0]

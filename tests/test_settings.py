@@ -55,10 +55,10 @@ def test_migration_readiness_rules(spark):
                                   "instance_name string, database_name string, feature_name string")
     got = {(r.destination_instance, r.database_name): r for r in migration.migration_readiness(pairs, inst, dbs, feats).collect()}
     assert ("DST\\STD12", "offline") not in got
-    assert not got[("DST\\EXP", "cdc_db")].is_migratable and "EXPRESS" in got[("DST\\EXP", "cdc_db")].notes
+    assert not got[("DST\\EXP", "cdc_db")].is_migratable and got[("DST\\EXP", "cdc_db")].reason == "edition_lacks_change_capture"
     assert got[("DST\\EXP", "plain")].is_migratable and got[("DST\\EXP", "plain")].features_in_use == ""
     assert not got[("DST\\STD12", "partitioned")].is_migratable
-    assert not got[("DST\\STD12", "fs_db")].is_migratable and "filestream" in got[("DST\\STD12", "fs_db")].notes
-    assert not got[("DST\\LOW", "plain")].is_migratable and "higher version" in got[("DST\\LOW", "plain")].notes
+    assert not got[("DST\\STD12", "fs_db")].is_migratable and got[("DST\\STD12", "fs_db")].reason == "filestream_level_differs"
+    assert not got[("DST\\LOW", "plain")].is_migratable and got[("DST\\LOW", "plain")].reason == "older_destination"
     assert not got[("DST\\EXP", "legacy")].is_migratable
     assert got[("DST\\EXP", "plain")].source_version == "Enterprise Edition SP3 (12.0.6024.0)"

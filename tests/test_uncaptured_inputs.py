@@ -200,9 +200,11 @@ def test_unused_indexes_and_last_use(spark):
         "instance_name string, database_name string, table_name string, index_name string, user_seeks long, user_scans long, "
         "user_lookups long, user_updates long, last_user_seek timestamp_ntz, last_user_scan timestamp_ntz, "
         "last_user_lookup timestamp_ntz, last_user_update timestamp_ntz")
-    assert [r.index_name for r in indexes.unused_indexes(idx, use, uptime_days=30).collect()] == ["ix1"]
-    assert indexes.unused_indexes(idx, use, uptime_days=3).count() == 0
-    assert indexes.unused_indexes(idx, use, uptime_days=3, min_uptime_days=0).count() == 1
+    up = spark.createDataFrame([("s ", 30.0), ("T", 1.0)], "instance_name string, uptime_days double")
+    short = spark.createDataFrame([("S", 3.0), ("T", 30.0)], "instance_name string, uptime_days double")
+    assert [r.index_name for r in indexes.unused_indexes(idx, use, up).collect()] == ["ix1"]
+    assert indexes.unused_indexes(idx, use, short).count() == 0
+    assert indexes.unused_indexes(idx, use, short, min_uptime_days=0).count() == 1
     dbs = spark.createDataFrame([("S", 5, "db"), ("S", 6, "idle"), ("S", 1, "master")], "instance_name string, database_id int, database_name string")
     got = {r.database_name: (r.last_read, r.last_write) for r in indexes.database_last_used(use, dbs).collect()}
     assert got == {"db": (ts, ts), "idle": (None, None)}
