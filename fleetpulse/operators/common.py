@@ -53,11 +53,12 @@ def materialize(df: DataFrame) -> DataFrame:
     For an intermediate that a plan uses several times (the backup sets of a restore chain and
     its per-database anchors): without it every use re-reads and re-aggregates the raw table.
     The written copy also cuts the lineage, so a lost executor costs a re-read, not a recompute.
-    One job writes it (an RDD checkpoint would compute the rows twice), in a new folder per call.
+    One job writes it, in a new folder per call that is deleted when the application ends.
     """
-    from fleetpulse.session import work_dir
+    from fleetpulse.session import delete_at_exit, work_dir
 
     spark = df.sparkSession
     path = work_dir(spark, "materialized") + "/data"
+    delete_at_exit(spark, path)
     df.write.parquet(path)
     return spark.read.parquet(path)

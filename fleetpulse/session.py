@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import tempfile
 import uuid
@@ -52,11 +54,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of a writing job, below the checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, "fleetpulse-work", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a new folder for one run of a writing job, below the checkpoint folder.
+
+    Spark creates the folder with the first file, in whatever file system the path is in.
+    """
+    return os.path.join(ensure_checkpoint_dir(spark), "fleetpulse-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made itself, once the application ends."""
+
+    def delete() -> None:
+        with contextlib.suppress(Exception):  # the session may have ended before
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+    atexit.register(delete)

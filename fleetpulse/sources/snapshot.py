@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fleetpulse.sources.tables import CAPTURE_TABLES, SCHEMAS, read_table
+from fleetpulse.sources.tables import CAPTURE_TABLES, SCHEMAS, check_schema, read_table
 
 
 # Tables loaded at the same time.
@@ -39,6 +39,13 @@ def refresh_snapshot(
     names = tables or CAPTURE_TABLES
     frames = {name: read_table(spark, source_root, name) for name in names}
 
+    def check(file: tuple[str, str]) -> None:
+        check_schema(file[0], spark.read.parquet(file[1]).schema, SCHEMAS[file[0]])
+
+    # A table's schema is that of one of its files, so each file is checked before the first write.
+    with ThreadPoolExecutor(max_workers=LOAD_THREADS) as pool:
+        list(pool.map(check, [(n, f) for n, df in frames.items() if len(df.inputFiles()) > 1 for f in df.inputFiles()]))
+
     def load(name: str) -> tuple[str, int, int]:
         df = frames[name]
         first = SCHEMAS[name].fieldNames()[0]

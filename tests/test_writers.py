@@ -189,3 +189,16 @@ def test_write_table_append_truncate_and_create(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == [(1, "a"), (1, "a")]
     with pytest.raises(ValueError):
         write_table(spark, spark.createDataFrame([(3,)], "id int"), target)
+
+
+def test_snapshot_rejects_a_folder_with_one_bad_file(spark, tmp_path):
+    from fleetpulse.sources.tables import SCHEMAS, SchemaMismatch
+
+    schema = SCHEMAS["log_ignore_patterns"]
+    good = spark.createDataFrame([("SRV", 1, "%x%")] * 50, "instance_name string, text_status int, pattern string").select(*schema.fieldNames())
+    folder = str(tmp_path / "in" / "log_ignore_patterns.parquet")
+    good.repartition(3).write.parquet(folder)
+    good.drop("pattern").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        refresh_snapshot(spark, str(tmp_path / "in"), str(tmp_path / "store"), "s1", tables=["log_ignore_patterns"])
+    assert not (tmp_path / "store").exists()
