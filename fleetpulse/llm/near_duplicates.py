@@ -5,10 +5,10 @@
    bin is full, so a short text fills all coordinates as a long one does.
 2. Documents with equal sets are one text from here on. Texts that agree on a whole band of the
    sketch share a bucket.
-3. In each bucket a few pivots are compared with the texts outside their component, on full sets.
-   Links join components. Buckets that still hold several components get more pivots, in the end
-   every text in them, so no link inside a bucket is lost and no group of copies is expanded into
-   all of its pairs.
+3. The smallest id of each bucket is compared with the others, on full sets, and links join
+   components. Where a bucket still holds several, its texts outside the main component are compared
+   with those of other components: sketches first, block by block, then full sets. No group of copies
+   is expanded into its pairs, and no link inside a bucket is left out.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from fleetpulse.operators.common import materialize
 # 32 bands of 4 coordinates miss a pair of similarity 0.85 once in 10**10 times, one of 0.8 once in 10**7.
 BANDS, BAND = 32, 4
 BINS = BANDS * BAND
-# Texts of a bucket that are compared with all others in the first step after the smallest id.
-FIRST_PIVOTS = 8
+# Texts outside a bucket's main component that are compared first, and texts in one block of a comparison.
+FEW, PART = 8, 512
+# Sketches of similar sets agree less often than the sets by this share once in 10**5 times or less.
+SLACK = 0.16
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -43,13 +45,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketched = materialize(docs.mapInArrow(
         lambda batches: (_sketch(part, words) for b in batches for part in slices(b)),
-        "doc_id long, n_shingles long, text_key binary, bands array<long>",
+        "doc_id long, n_shingles long, text_key binary, signature binary, bands array<long>",
     ))
     known = sketched.filter("doc_id IS NOT NULL AND n_shingles > 0")
     texts = materialize(known.groupBy("text_key").agg(F.min("doc_id").alias("text_id")))
     first = known.join(texts.select(F.col("text_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"], "left_semi")
     buckets = first.select(F.col("doc_id").alias("text_id"), "n_shingles", F.explode("bands").alias("bucket")).distinct()
-    links = _components(docs, materialize(_shared(buckets)), words, percent)
+    signatures = first.select(F.col("doc_id").alias("text_id"), "signature").dropDuplicates(["text_id"])
+    links = _components(docs, materialize(_shared(buckets)), signatures, words, percent)
     return (
         sketched.select("doc_id", "n_shingles", "text_key")
         .join(texts, "text_key", "left").join(links, "text_id", "left")
@@ -63,45 +66,65 @@ def _shared(buckets: DataFrame) -> DataFrame:
     return buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1"), "bucket")
 
 
-def _components(docs: DataFrame, buckets: DataFrame, words: int, percent: int) -> DataFrame:
+def _components(docs: DataFrame, buckets: DataFrame, signatures: DataFrame, words: int, percent: int) -> DataFrame:
     """(text_id, component) of every text that is linked with a smaller id."""
     wanted = buckets.select(F.col("text_id").alias("doc_id")).distinct()
     bodies = materialize(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     # Each bucket's smallest id is the original of most groups of copies: it is everyone's first pivot.
     least = buckets.groupBy("bucket").agg(F.min_by(F.struct(F.col("text_id").alias("a"), F.col("n_shingles").alias("n_a")), "text_id").alias("p"))
-    pairs = _texts_b(buckets).join(least.select("bucket", "p.*"), "bucket").filter("a <> b")
+    alike = f"a <> b AND 100 * least(n_a, n_b) >= {int(percent)} * greatest(n_a, n_b)"
+    others = buckets.withColumnsRenamed({"text_id": "b", "n_shingles": "n_b"})
+    pairs = others.join(least.select("bucket", "p.*"), "bucket").filter(alike)
     links = materialize(_confirm(pairs, bodies, words, percent))
-    pivots = FIRST_PIVOTS
-    while True:
+    # A few texts outside the main component settle most of what is left, then come all of them.
+    for outsiders in (FEW, None):
         labels = connect(links).select(F.col("node").alias("text_id"), "component")
-        now = buckets.join(labels, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
-        main = now.groupBy("bucket").agg(F.min("component").alias("main"))
-        # Buckets of two are settled; of two components in a larger one, one at least is outside the main one.
-        outside = now.filter("size > 2").join(main, "bucket").filter("component <> main")
-        number = outside.groupBy("bucket").agg(F.count("*").alias("outsiders"))
-        outside = materialize(outside.join(number, "bucket"))
-        largest = outside.agg(F.max("outsiders")).first()[0] or 0
-        if not largest:
+        now = buckets.filter("size > 2").join(labels, "text_id", "left")
+        now = now.withColumn("component", F.coalesce("component", "text_id"))
+        mixed = now.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).filter("main < other")
+        now = materialize(now.join(mixed.select("bucket", "main"), "bucket").join(signatures, "text_id"))
+        if not now.take(1):
             return labels
-        turn = F.pmod(F.xxhash64("text_id"), F.lit(1 << 30)) / F.lit(1 << 30)
-        chosen = outside.filter(turn * F.col("outsiders") < pivots).select(
-            "bucket", F.col("text_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("own")
-        )
-        pairs = _texts_b(now).join(chosen, "bucket").filter("component <> own")
+        pairs = _look_alikes(now, outsiders, percent)
         links = materialize(links.union(_confirm(pairs, bodies, words, percent)))
-        if largest <= pivots:  # every outsider has met all texts of its buckets in other components
-            return connect(links).select(F.col("node").alias("text_id"), "component")
-        pivots *= 64
+    return connect(links).select(F.col("node").alias("text_id"), "component")
+
+
+def _look_alikes(now: DataFrame, outsiders: int | None, percent: int) -> DataFrame:
+    """(a, b) of texts in one bucket but not in one component, one outside the main one, with similar sketches.
+
+    With ``outsiders`` only about so many texts outside the main component are compared in each bucket.
+    """
+    part = F.pmod(F.xxhash64("text_id"), F.ceil(F.col("size") / PART)).alias("part")
+    rows = F.collect_list(F.struct("text_id", "component", "signature"))
+    outside = now.filter("component <> main")
+    if outsiders:
+        outside = outside.filter(F.pmod(F.xxhash64("text_id", F.lit(1)), F.col("size")) < outsiders)
+    left = outside.groupBy("bucket", part).agg(rows.alias("a")).select("bucket", "a")
+    right = now.groupBy("bucket", part).agg(rows.alias("b")).select("bucket", "b")
+    return left.join(right, "bucket").select("a", "b").mapInArrow(
+        lambda batches: (_compare(b["a"][i], b["b"][i], percent) for b in batches for i in range(len(b))), "a long, b long"
+    )
 
 
-def _texts_b(buckets: DataFrame) -> DataFrame:
-    return buckets.withColumnsRenamed({"text_id": "b", "n_shingles": "n_b"})
+def _compare(left: pa.Scalar, right: pa.Scalar, percent: int) -> pa.RecordBatch:
+    """Pairs of other components whose signatures agree nearly as often as similar sets do."""
+    (a, own_a, sign_a), (b, own_b, sign_b) = (
+        (
+            v.field("text_id").to_numpy(), v.field("component").to_numpy(),
+            np.frombuffer(b"".join(v.field("signature").to_pylist()), np.uint8).reshape(-1, BINS),
+        )
+        for v in (left.values, right.values)
+    )
+    least = BINS * (percent / 100 - SLACK)
+    found = [np.flatnonzero(((sign_b == s).sum(axis=1) >= least) & (own_b != own)) for s, own in zip(sign_a, own_a)]
+    place = np.repeat(np.arange(len(a)), [len(f) for f in found])
+    return pa.record_batch({"a": a[place], "b": b[np.concatenate(found)]})
 
 
 def _confirm(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
     """The distinct pairs (a, b) whose full sets of shingles are similar enough."""
-    alike = f"100 * least(n_a, n_b) >= {int(percent)} * greatest(n_a, n_b)"
-    pairs = pairs.filter(alike).select("a", "b").distinct()
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     texts = pairs.join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
@@ -149,12 +172,15 @@ def _sketch(batch: pa.RecordBatch, words: int) -> pa.RecordBatch:
         firsts = (np.cumsum(count) - count)[some]
         sums[some, 0] = np.add.reduceat(mix(keys), firsts)
         sums[some, 1] = np.bitwise_xor.reduceat(mix(keys + np.uint64(0x632BE59BD9B4E019)), firsts)
-    coordinates = similarity_sketch(owner, keys, n).reshape(n * BANDS, BAND)
+    sketch = similarity_sketch(owner, keys, n)
+    signature = sketch.view(np.uint8).reshape(n, BINS, 8)[:, :, 0]  # the lowest byte of each value
+    coordinates = sketch.reshape(n * BANDS, BAND)
     bands = mix(run_hashes(coordinates.ravel(), BAND)[::BAND] + np.tile(np.arange(BANDS, dtype=np.uint64), n)) if n else coordinates
     offsets = pa.array(np.arange(n + 1, dtype=np.int32) * BANDS)
     return pa.record_batch({
         "doc_id": batch["doc_id"], "n_shingles": count.astype(np.int64),
         "text_key": pa.array([r.tobytes() for r in sums], pa.binary()),
+        "signature": pa.array([r.tobytes() for r in signature], pa.binary()),
         "bands": pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()[: n * BANDS])),
     })
 
