@@ -9,7 +9,7 @@ from fleetpulse.functions.timecodes import (
     seconds_between,
     ts_lit,
 )
-from fleetpulse.functions.like import anchored, like_match, like_regex, like_set_regex, like_text, matches
+from fleetpulse.functions.like import anchored, like_match, like_regex, like_rule, like_text, matches, matching_rules
 from fleetpulse.functions.units import to_megabytes
 from fleetpulse.functions.versions import major_version, os_version, version_name, version_parts
 
@@ -24,9 +24,10 @@ __all__ = [
     "ts_lit",
     "like_match",
     "like_regex",
-    "like_set_regex",
+    "like_rule",
     "like_text",
     "matches",
+    "matching_rules",
     "anchored",
     "version_name",
     "version_parts",

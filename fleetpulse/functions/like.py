@@ -22,6 +22,8 @@ _TOKEN = r"(?s)\[\^?\]?[^\]]*\]|."
 # Characters that must be escaped outside a class, and inside one.
 _META = r"([\\.^$|?*+()\[\]{}])"
 _CLASS_META = r"([\\\[&])"
+# What parts the plain ASCII runs of a pattern: classes, wildcards and other characters.
+_NOT_LITERAL = r"(?s)\[\^?\]?[^\]]*\]|[%_]|[^\x00-\x7F]+"
 
 
 def like_regex(pattern: Column | str) -> Column:
@@ -62,9 +64,31 @@ def anchored(body: Column) -> Column:
     return F.concat(F.when(unicode, F.lit("(?isu)(?:")).otherwise(F.lit("(?is)(?:")), body, F.lit(")"))
 
 
-def like_set_regex(bodies: Column) -> Column:
-    """One regex matching when any of an array of ``like_regex`` bodies matches."""
-    return F.when(F.size(bodies) > 0, anchored(F.array_join(F.array_sort(bodies), "|")))
+def like_rule(pattern: Column | str) -> Column:
+    """A pattern made ready to be tested on many lines, as a struct of ``literal`` and ``regex``.
+
+    ``literal`` is the longest run of plain ASCII characters that a match must contain, in lower case.
+    ``regex`` is null where containing it is all that the pattern asks for.
+    """
+    p = F.rtrim(F.col(pattern) if isinstance(pattern, str) else pattern)
+    pieces = F.transform(F.split(p, _NOT_LITERAL), lambda x: F.struct(F.length(x).alias("size"), x.alias("text")))
+    contains = p.rlike(r"\A%+[\x00-\x7F&&[^%_\[]]*%+\z")
+    return F.struct(
+        F.lower(F.array_max(pieces)["text"]).alias("literal"), F.when(~contains, anchored(like_regex(pattern))).alias("regex")
+    )
+
+
+def matching_rules(text: str, rules: str) -> Column:
+    """The elements of the array ``rules`` whose ``rule`` (a ``like_rule``) matches ``text``.
+
+    Few lines contain a pattern's literal, so the regular expressions are seldom compiled.
+    """
+    def hit(folded: Column, rule: Column) -> Column:
+        return F.contains(folded, rule["literal"]) & (rule["regex"].isNull() | matches(text, rule["regex"]))
+
+    # An array of one text, so that it is folded once for all rules.
+    folded = F.array(F.lower(like_text(text)))
+    return F.flatten(F.transform(folded, lambda t: F.filter(rules, lambda r: hit(t, r["rule"]))))
 
 
 def like_text(text: Column | str) -> Column:

@@ -1,20 +1,10 @@
-"""Building blocks shared by the operators: latest capture, checked broadcast, de-duplication."""
+"""Building blocks shared by the operators: latest capture, stored intermediates."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (registry, rules, catalogs, policies) are broadcast only when their
-# row count is at or below this bound; above it the planner's shuffle join is used.
-BROADCAST_MAX_ROWS = 250_000
-
-
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a small dimension whose size has been counted, else ``df`` as is."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def capture_key(ts: Column | str, grain: str) -> Column:
     """Which capture a row belongs to.
 

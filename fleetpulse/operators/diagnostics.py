@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import fold_name, ts_lit
-from fleetpulse.operators.common import broadcast_checked
 
 # Attributes of a simple statement in a plan document, and the columns they fill.
 STATEMENT_ATTRIBUTES = {
@@ -130,7 +129,7 @@ def deprecated_usage(modules: DataFrame, counters: DataFrame) -> DataFrame:
         fold_name("instance_name").alias("instance_name"), "database_name", F.col("object_id").alias("id"), "name",
         F.col("type_desc").alias("type"), F.lower("definition").alias("_text"),
     )
-    found = procs.join(broadcast_checked(names), "instance_name").select(
+    found = procs.join(names, "instance_name").select(
         "instance_name", "database_name", "id", "name", "type",
         F.explode(F.filter("_features", lambda f: F.contains(F.col("_text"), F.lower(f)))).alias("deprecated_feature"),
     )

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import fold_name, machine_of
-from fleetpulse.operators.common import broadcast_checked
 
 # Value range of each integer type an identity column can have: type name, minimum, maximum.
 IDENTITY_TYPE_LIMITS = [
@@ -121,7 +120,7 @@ def owned_objects(objects: DataFrame, sa_logins: DataFrame, pattern: str | None
     identity matches it).
     """
     sa = sa_logins.select(fold_name("instance_name").alias("instance_name"), "sa_name")
-    rows = objects.withColumn("instance_name", fold_name("instance_name")).join(broadcast_checked(sa), "instance_name", "left")
+    rows = objects.withColumn("instance_name", fold_name("instance_name")).join(sa, "instance_name", "left")
     not_system = ~F.coalesce(F.col("is_system_object"), F.lit(False))
     if pattern is None:
         server_rule = F.coalesce(F.col("owner") != F.col("sa_name"), F.col("owner").isNotNull())

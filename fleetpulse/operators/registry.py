@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import fold_name
-from fleetpulse.operators.common import broadcast_checked
 
 PROD_ENVIRONMENTS = ["STAGING", "PROD"]
 
@@ -97,11 +96,10 @@ def full_registry_columns(registry: DataFrame, schema) -> DataFrame:
 def seed_ignore_rules(servers: DataFrame, patterns: DataFrame) -> DataFrame:
     """Every active registry row paired with each standard ignore pattern, switched on.
 
-    The pattern list (a small, counted dimension) is broadcast; the result is the
-    product by definition: one rule per instance and pattern.
+    The result is the product by definition: one rule per instance and pattern.
     """
     active = servers.filter(F.col("active_status") == 1).select("instance_name")
-    standard = broadcast_checked(patterns.filter(F.col("pattern").isNotNull()).select("pattern").distinct())
+    standard = patterns.filter(F.col("pattern").isNotNull()).select("pattern").distinct()
     return active.crossJoin(standard).select("instance_name", F.lit(1).alias("text_status"), "pattern")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import fold_name
-from fleetpulse.operators.common import broadcast_checked
 
 # Setting that caches a stub for single-use ad hoc plans, and its recommended value.
 ADHOC_SETTING, ADHOC_RECOMMENDED = "optimize for ad hoc workloads", 1
@@ -31,7 +30,7 @@ def config_drift(config: DataFrame, defaults: DataFrame, properties: DataFrame)
     """
     inst = fold_name("instance_name").alias("instance_name")
     versions = properties.select(inst, "version_major")
-    d = broadcast_checked(defaults.select("version_major", F.lower("name").alias("_name"), "default_value"))
+    d = defaults.select("version_major", F.lower("name").alias("_name"), "default_value")
     rows = (
         config.select(inst, *[c for c in config.columns if c != "instance_name"])
         .filter(F.col("run_value").isNotNull() & (F.trim(F.col("run_value").cast("string")) != ""))

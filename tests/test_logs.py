@@ -102,6 +102,18 @@ def test_filtered_log_brute_force(spark, request, root_fixture):
     assert got == expected
 
 
+def test_many_instances_with_rules_of_their_own(spark):
+    patterns = ["%Disk%", "disk [0-9]%", "%full", "%100[%]%", "a_c", "%", "%Größe%", "%[^a-z]end", "x%y%z", "[open", "disk 7 full"]
+    texts = ["Disk 7 full  ", "disk x", "at 100% now", "ABC", "die GRÖSSE", "die GRÖßE", "the END", "thend", "xAyBz", "xyx", "[OPEN", "open", ""]
+    rules = [(f"srv{i}", 1, p) for i in range(100) for p in {patterns[i % 11], patterns[i % 7], f"%only {i}%"}]
+    lines = [(f"SRV{i}", t) for i in range(100) for t in [*texts, f"Only {i}", f"only {i + 1}."]]
+    columns = "instance_name string, text_status int, pattern string"
+    by_instance = ops.instance_rules(spark.createDataFrame(rules, columns))
+    kept = ops.without_ignored(spark.createDataFrame(lines, "instance string, text string"), by_instance)
+    expected = [(n, t) for n, t in lines if not any(like(t, p) for m, _, p in rules if m.upper() == n)]
+    assert sorted(map(tuple, kept.select("instance", "text").collect())) == sorted(expected)
+
+
 def test_filtered_log_plan_broadcasts_rules_and_keeps_lines_local(spark, sf_dir):
     plan = plans.filtered_log(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
