@@ -33,20 +33,15 @@ def disk_free_report(disks: DataFrame, threshold: float = 25.0, grain: str = DIS
     )
 
 
-def path_prefixes(files: DataFrame) -> DataFrame:
-    """Every leading substring of each distinct database file path, per machine, upper-cased.
+def volumes_with_files(volumes: DataFrame, files: DataFrame) -> DataFrame:
+    """(machine, prefix) of the volumes that hold database files; ``prefix`` is the name in upper case.
 
-    A volume holds database files when its name is one of these prefixes: an equi join,
-    so no volume is ever paired with every file of its machine.
+    A machine has few volumes, so each path is tested against an array of their names.
     """
-    paths = files.select(
-        machine_of("instance_name").alias("machine"), F.upper("physical_name").alias("path")
-    ).where(F.col("path").isNotNull()).distinct()
-    prefixes = paths.select(
-        "machine",
-        F.explode(F.transform(F.sequence(F.lit(1), F.length("path")), lambda i: F.substring("path", 1, i))).alias("prefix"),
-    )
-    return prefixes.distinct()
+    names = volumes.groupBy("machine").agg(F.collect_set(F.upper("volume_name")).alias("names"))
+    paths = files.select(machine_of("instance_name").alias("machine"), F.upper("physical_name").alias("path")).distinct()
+    holding = F.filter("names", lambda name: F.startswith(F.col("path"), name))
+    return paths.join(names, "machine").select("machine", F.explode(holding).alias("prefix")).distinct()
 
 
 def disk_inventory(disks: DataFrame, files: DataFrame, exclude: list[str] | None = None, grain: str = DISK_CAPTURE_GRAIN) -> DataFrame:
@@ -56,7 +51,7 @@ def disk_inventory(disks: DataFrame, files: DataFrame, exclude: list[str] | None
     )
     if exclude:
         v = v.filter(~F.col("volume_name").isin(exclude))
-    marks = path_prefixes(files).withColumn("has_database_files", F.lit(True))
+    marks = volumes_with_files(v, files).withColumn("has_database_files", F.lit(True))
     joined = v.withColumn("prefix", F.upper("volume_name")).join(marks, ["machine", "prefix"], "left")
     return joined.select(
         "machine_name",
@@ -119,7 +114,7 @@ def disk_allocation_audit(
     v = current_volumes(disks, grain).filter(
         ~F.startswith("volume_name", F.lit("\\\\")) & (F.upper(F.trim("file_system")) == "NTFS")
     )
-    marks = path_prefixes(files).withColumn("is_sql_disk", F.lit(True))
+    marks = volumes_with_files(v, files).withColumn("is_sql_disk", F.lit(True))
     joined = v.withColumn("prefix", F.upper("volume_name")).join(marks, ["machine", "prefix"], "left")
     best = (F.col("block_size") == RECOMMENDED_BLOCK_SIZE) & (F.upper("volume_name") != system_drive.upper())
     return joined.select(

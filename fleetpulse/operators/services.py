@@ -46,16 +46,10 @@ def service_state_changes(services: DataFrame, grain: str = SERVICE_CAPTURE_GRAI
     )
 
 
-# A pivot gets one column per capture; the capture list is collected to name the columns,
-# so it is bounded (a year of daily captures) and checked.
-MAX_PIVOT_CAPTURES = 366
-
-
 def service_state_pivot(
     services: DataFrame,
     date_from: str | None = None,
     grain: str = SERVICE_CAPTURE_GRAIN,
-    max_captures: int = MAX_PIVOT_CAPTURES,
 ) -> DataFrame:
     """One row per machine and SQL service, one column per capture (ascending), each the
     greatest state in that capture or ``'0'`` when the service was not listed.
@@ -69,10 +63,8 @@ def service_state_pivot(
     )
     if date_from is not None:
         sql = sql.filter(F.col("captured_at") >= F.lit(date_from).cast("timestamp_ntz"))
-    captures = sql.select("capture").distinct().orderBy("capture").limit(max_captures + 1).collect()
-    if len(captures) > max_captures:
-        raise ValueError(f"more than {max_captures} captures; pass a later date_from")
-    names = [r.capture for r in captures]
+    # The names of the result's columns, one for each capture day.
+    names = [r.capture for r in sql.select("capture").distinct().orderBy("capture").collect()]
     wide = (
         sql.groupBy(F.col("machine").alias("machine_name"), fold_name("service_name").alias("service_name"))
         .pivot("capture", names)
