@@ -59,7 +59,11 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 50) -> DataFrame:
 
 
 def _segments(body: np.ndarray, offsets: np.ndarray, width: int):
-    """First window, end window, gram key and content hash of every segment."""
+    """First window, end window, gram key and content hash of every segment.
+
+    They depend on each document alone, not on its place in the buffer: the same rows give the same
+    segments in any order.
+    """
     n = len(body) - width + 1
     found = [(np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2]
     marks = np.zeros(len(body) + 1, np.int8)  # windows that would leave their document
@@ -76,7 +80,15 @@ def _segments(body: np.ndarray, offsets: np.ndarray, width: int):
         starts = np.flatnonzero(turn[:-1] & ok)
         ends = np.flatnonzero(turn[1:] & ok) + 1
         found.append((starts + a, ends + a, mix(lowest[starts]), span_hashes(part, starts, ends + width - 1)))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    starts, ends, keys, contents = (np.concatenate(x) for x in zip(*found))
+    # A segment that runs on across a step was found in parts.
+    heads = np.flatnonzero(np.append(True, (starts[1:] != ends[:-1]) | (keys[1:] != keys[:-1]))[: len(starts)])
+    tails = np.append(heads[1:], len(starts)) - 1
+    for i, j in zip(heads[tails > heads].tolist(), tails[tails > heads].tolist()):
+        ends[i] = ends[j]
+        whole = body[starts[i] : ends[i] + width - 1]
+        contents[i] = span_hashes(whole, np.array([0]), np.array([len(whole)]))[0]
+    return starts[heads], ends[heads], keys[heads], contents[heads]
 
 
 def _gram_hashes(part: np.ndarray) -> np.ndarray:

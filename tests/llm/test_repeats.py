@@ -4,11 +4,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from fleetpulse.llm.repeated_bytes import remove_repeated_bytes
+from fleetpulse.llm.repeated_bytes import _segments, remove_repeated_bytes
 from fleetpulse.llm.repeated_words import remove_repeated_passages
 from fleetpulse.llm.suffix_order import rank_windows
+from fleetpulse.llm.words import STEP, text_buffer
 
 
 def key(row):
@@ -37,6 +39,20 @@ def test_repeated_bytes_match_plain_search(odd_docs):
     assert sum(w[4] for w in want) > 500
 
 
+def test_segments_do_not_depend_on_the_order_of_rows():
+    # Made up for the test: rules and noise, together longer than one step of hashing.
+    noise = np.random.default_rng(3).integers(97, 123, (3, 300_000), dtype=np.uint8)
+    texts = ["=" * (STEP + 5000), "-+" * 200_000, *[n.tobytes().decode() for n in noise]]
+
+    def found(texts):
+        starts, ends, keys, contents = _segments(*text_buffer(pa.array(texts)), 50)
+        return sorted(zip((ends - starts).tolist(), keys.tolist(), contents.tolist()))
+
+    want = found(texts)
+    assert want == found(texts[::-1]) == found(texts[2:] + texts[:2]) == sorted(x for t in texts for x in found([t]))
+    assert want[-1][0] == STEP + 5000 - 49
+
+
 def test_repeated_passages_match_plain_counts(odd_docs):
     rows = [(r.doc_id, r.row, None if r.text is None else r.text.split()) for r in odd_docs.collect()]
     seen = Counter(tuple(w[i : i + 35]) for _, _, w in rows for i in range(len(w or []) - 34))
