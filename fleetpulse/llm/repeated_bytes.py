@@ -6,7 +6,9 @@ is removed. Documents are compared in three steps over blocks (see ``blocks``):
 1. Each window of ``width`` bytes is filed under the smallest hash of the 16-byte grams within it,
    which equal windows share. Consecutive windows with the same gram form a segment. Blocks find
    out which grams occur in more than one document.
-2. Blocks send the distinct segments under those grams. A bucket puts the windows of its segments
+2. Blocks send the distinct segments under those grams. A common phrase draws all its surroundings
+   under one gram; the windows of such a crowded gram go out one by one instead, each to the bucket
+   of its own hash, so that no bucket has to hold them all. A bucket puts the windows of its segments
    in suffix order by deep-shallow sorting; equal windows are then neighbours, and the smallest
    document id among them owns the window.
 3. Each block marks the windows that a smaller document owns and cuts what they cover.
@@ -31,20 +33,22 @@ _LOW = np.uint64((1 << 31) - 1)
 _CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def remove_repeated_bytes(docs: DataFrame, width: int = 50) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, width: int = 50, crowd: int = 1 << 19) -> DataFrame:
     """``docs`` with its text cut, plus ``kept`` (the remaining UTF-8 bytes), ``n_bytes``, ``n_removed``, ``n_spans``.
 
     ``docs`` needs ``doc_id`` (whole numbers) and ``text``; other columns are passed on. A cut can
     split a character: its remaining bytes are in ``kept`` but not in ``text``. Null text counts as
     empty and stays null. A null ``doc_id`` ranks after all others. Rows that share a ``doc_id``
     are one document here: they do not cut each other. An empty table gives an empty result.
+    ``crowd`` is the number of windows under one gram above which they are spread over all buckets;
+    it bounds memory and does not change the result.
     """
     if width < 2 * GRAM:
         raise ValueError(f"width must be {2 * GRAM} or more")
     dealt, n = blocks.deal(docs, F.col("doc_id"), F.col("text"))
     grouped = dealt.groupBy("block")
     grams = grouped.applyInArrow(lambda t: _send_grams(t, width, n), blocks.MESSAGE)
-    shared = blocks.answer(grams, _shared_grams)
+    shared = blocks.answer(grams, lambda b, d: _shared_grams(d, crowd // (width - GRAM + 1)))
     segments = grouped.cogroup(shared.groupBy("block")).applyInArrow(
         lambda t, a: _send_segments(t, a, width, n), blocks.MESSAGE
     )
@@ -91,6 +95,17 @@ def _segments(body: np.ndarray, offsets: np.ndarray, width: int):
     return starts[heads], ends[heads], keys[heads], contents[heads]
 
 
+def _single_windows(body: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Content hash of each window of ``width`` bytes, by ascending start."""
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.searchsorted(starts, np.arange(0, len(body) + STEP, STEP)).tolist()
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a:
+            own = starts[a:b] - k * STEP
+            hashes[a:b] = span_hashes(body[k * STEP : (k + 1) * STEP + width], own, own + width)
+    return hashes
+
+
 def _gram_hashes(part: np.ndarray) -> np.ndarray:
     hashes, factor, size = _CODES[part], 0x9E3779B97F4A7C15, 1
     while size < GRAM:
@@ -113,29 +128,39 @@ def _ids(table: pa.Table) -> np.ndarray:
 
 
 def _send_grams(table: pa.Table, width: int, n: int) -> pa.Table:
-    """To each bucket its distinct grams; the lowest bit says that several documents of the block hold it."""
+    """To each bucket its grams; the lowest bit says that several documents of the block hold it.
+
+    A gram comes once for every ``width - GRAM + 1`` distinct windows under it, as many as one place covers.
+    """
     body, offsets = text_buffer(table["text"])
-    starts, _, keys, _ = _segments(body, offsets, width)
+    starts, ends, keys, contents = _segments(body, offsets, width)
     if not len(starts):
         return blocks.messages([])
     ids = _ids(table)[np.searchsorted(offsets, starts, "right") - 1]
     keys = blocks.split_buckets(keys, n) << np.uint64(31) | keys & _LOW
-    order = np.argsort(keys)
-    keys, ids = keys[order], ids[order]
+    order = np.lexsort((contents, keys))
+    keys, ids, contents = keys[order], ids[order], contents[order]
     firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     several = np.minimum.reduceat(ids, firsts) != np.maximum.reduceat(ids, firsts)
-    keys = keys[firsts]
+    windows = np.add.reduceat((ends - starts)[order] * np.append(True, contents[1:] != contents[:-1]), firsts)
+    times = np.maximum(-(-windows // (width - GRAM + 1)), 1)
+    keys, several = np.repeat(keys[firsts], times), np.repeat(several, times)
     values = ((keys & _LOW) << np.uint64(1) | several.astype(np.uint64)).astype(np.uint32)
     block = table["block"][0].as_py()
     return blocks.messages([(k, block, blocks.pack(values[s])) for k, s in blocks.by_bucket(keys >> np.uint64(31), n)])
 
 
-def _shared_grams(senders: list[int], data: list[bytes]) -> list[bytes | None]:
-    sets = [blocks.unpack(d, np.uint32) for d in data]
+def _shared_grams(data: list[bytes], most: int) -> list[bytes | None]:
+    """The grams of several documents; the lowest bit marks those that came more than ``most`` times."""
+    lists = [blocks.unpack(d, np.uint32) for d in data]
+    values, counts = np.unique(np.concatenate(lists) >> np.uint32(1), return_counts=True)
+    crowded = values[counts > most]
+    sets = [x[np.append(True, x[1:] != x[:-1])] for x in lists]
     joined = np.concatenate(sets)
     values, counts = np.unique(joined >> np.uint32(1), return_counts=True)
     shared = np.union1d(values[counts > 1], joined[joined & np.uint32(1) == 1] >> np.uint32(1))
-    own = [np.intersect1d(s >> np.uint32(1), shared, assume_unique=True) for s in sets]
+    marked = shared << np.uint32(1) | _find(crowded, shared)[0].astype(np.uint32)
+    own = [marked[_find(s >> np.uint32(1), shared)[0]] for s in sets]
     return [blocks.pack(s) if len(s) else None for s in own]
 
 
@@ -152,14 +177,20 @@ def _send_segments(table: pa.Table, answers: pa.Table, width: int, n: int) -> pa
     if not len(table) or not len(answers):
         return blocks.messages([])
     shared = np.sort(np.concatenate([
-        np.uint64(k << 31) | blocks.unpack(d, np.uint32).astype(np.uint64)
+        np.uint64(k << 32) | blocks.unpack(d, np.uint32).astype(np.uint64)
         for k, d in zip(answers["bucket"].to_pylist(), answers["data"].to_pylist())
     ]))
     body, offsets = text_buffer(table["text"])
     starts, ends, keys, contents = _segments(body, offsets, width)
     bucket = blocks.split_buckets(keys, n)
-    hit, _ = _find(shared, bucket << np.uint64(31) | keys & _LOW)
-    starts, ends, bucket, contents = starts[hit], ends[hit] + width - 1, bucket[hit], contents[hit]
+    hit, place = _find(shared >> np.uint64(1), bucket << np.uint64(31) | keys & _LOW)
+    crowded = hit.copy()
+    crowded[hit] = shared[place[hit]] & np.uint64(1) == 1
+    hit &= ~crowded
+    single = _positions(starts[crowded], (ends - starts)[crowded])
+    hashes = _single_windows(body, single, width)
+    starts, ends = np.append(starts[hit], single), np.append(ends[hit] + width - 1, single + width)
+    bucket, contents = np.append(bucket[hit], blocks.split_buckets(hashes, n)), np.append(contents[hit], hashes)
     ids = _ids(table)[np.searchsorted(offsets, starts, "right") - 1]
     order = np.lexsort((ids, contents, bucket))
     keep = order[np.append(True, contents[order][1:] != contents[order][:-1])]  # the smallest id of each
@@ -242,8 +273,16 @@ def _removed(body: np.ndarray, offsets: np.ndarray, ids: np.ndarray, answers: li
     known, owners = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
     spans = np.concatenate([p[2] + np.array([b, 0, 0]) for p, b in zip(parts, base)])
     order = np.argsort(known)
+    known = known[order]
     starts, ends, _, contents = _segments(body, offsets, width)
-    hit, place = _find(known[order], contents)
+    hit, _ = _find(known, contents)
+    # Where a segment is unknown but its first window is not, all its windows were sent one by one.
+    crowded = ~hit
+    crowded[crowded] = _find(known, _single_windows(body, starts[~hit], width))[0]
+    single = _positions(starts[crowded], (ends - starts)[crowded])
+    starts, ends = np.append(starts[hit], single), np.append(ends[hit], single + 1)
+    contents = np.append(contents[hit], _single_windows(body, single, width))
+    hit, place = _find(known, contents)
     starts, ends, entry = starts[hit], ends[hit], order[place[hit]]
     own = ids[np.searchsorted(offsets, starts, "right") - 1]
     whole = owners[entry] < own

@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetpulse.llm.repeated_bytes import _segments, remove_repeated_bytes
+from fleetpulse.llm.repeated_bytes import (
+    _segments, _send_grams, _send_segments, _shared_grams, _unpack_segments, remove_repeated_bytes,
+)
 from fleetpulse.llm.repeated_words import remove_repeated_passages
 from fleetpulse.llm.suffix_order import rank_windows
 from fleetpulse.llm.words import STEP, text_buffer
@@ -17,7 +19,8 @@ def key(row):
     return tuple((x is None, x) for x in row)
 
 
-def test_repeated_bytes_match_plain_search(odd_docs):
+@pytest.mark.parametrize("options", [{}, {"crowd": 100}])
+def test_repeated_bytes_match_plain_search(odd_docs, options):
     rank = lambda r: 10**9 if r.doc_id is None else r.doc_id
     rows, owner = odd_docs.collect(), {}
     for r in sorted(rows, key=rank):
@@ -34,7 +37,7 @@ def test_repeated_bytes_match_plain_search(odd_docs):
         kept = bytes(b for b, c in zip(body, cut) if not c)
         spans = len(re.findall(b"\1+", bytes(cut)))
         want.append((r.doc_id, r.row, kept, len(body), sum(cut), spans))
-    got = remove_repeated_bytes(odd_docs).select("doc_id", "row", "kept", "n_bytes", "n_removed", "n_spans").collect()
+    got = remove_repeated_bytes(odd_docs, **options).select("doc_id", "row", "kept", "n_bytes", "n_removed", "n_spans").collect()
     assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
     assert sum(w[4] for w in want) > 500
 
@@ -53,6 +56,21 @@ def test_segments_do_not_depend_on_the_order_of_rows():
     assert want[-1][0] == STEP + 5000 - 49
 
 
+def test_a_common_phrase_does_not_fill_a_bucket():
+    # Made up for the test: one phrase in sentences that differ.
+    noise = np.random.default_rng(5).integers(97, 123, (4000, 60), dtype=np.uint8)
+    texts = [f"{x[:30].tobytes().decode()} as everybody knows by now, {x[30:].tobytes().decode()}" for x in noise]
+    table = pa.table({"block": [0] * len(texts), "id": range(len(texts)), "text": texts})
+
+    def largest(most):
+        sent = _send_grams(table, 50, 64)
+        shared = sent.set_column(2, "data", pa.array(_shared_grams([d], most)[0] for d in sent["data"].to_pylist()))
+        segments = _send_segments(table, shared.filter(shared["data"].is_valid()), 50, 64)
+        return max(int((_unpack_segments(d)[0] - 49).sum()) for d in segments["data"].to_pylist())
+
+    assert largest(10**9) > 20_000 > 5_000 > largest(100)
+
+
 def test_repeated_passages_match_plain_counts(odd_docs):
     rows = [(r.doc_id, r.row, None if r.text is None else r.text.split()) for r in odd_docs.collect()]
     seen = Counter(tuple(w[i : i + 35]) for _, _, w in rows for i in range(len(w or []) - 34))
