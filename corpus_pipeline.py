@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 50-byte strings of earlier ones; those with no word left go."""
     cut = remove_repeated_bytes(docs, width=50)
-    return _as_documents(cut.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\w")), docs)
+    return _as_documents(cut.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[\p{L}\p{N}_]")), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_repeated_passages
 from fleetpulse.llm.repeated_bytes import (
     _segments, _send_grams, _send_segments, _shared_grams, _unpack_segments, remove_repeated_bytes,
 )
@@ -42,6 +43,14 @@ def test_repeated_bytes_match_plain_search(odd_docs, options):
     assert sum(w[4] for w in want) > 500
 
 
+def test_documents_with_words_left_stay_in_any_script(spark):
+    # Made up for the test: a passage that all documents share, alone and before other words.
+    shared = "Эта строка стоит в начале каждого документа и повторяется. "
+    rows = [(1, shared), (2, shared + "Остаток"), (3, shared + "余下"), (4, shared + "..."), (5, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in drop_repeated_passages(spark, docs, "").collect()} == {1, 2, 3}
+
+
 def test_segments_do_not_depend_on_the_order_of_rows():
     # Made up for the test: rules and noise, together longer than one step of hashing.
     noise = np.random.default_rng(3).integers(97, 123, (3, 300_000), dtype=np.uint8)
