@@ -15,6 +15,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 # A sentence ends with one of these, perhaps inside quotes or brackets.
 SENTENCE_END = r"[.!?…。！？:;][\"'”’»)\]]*([\x20\x09-\x0D]|$)"
+# The same in other scripts: Armenian, Hebrew, Arabic, Urdu, Syriac, Indic, Tibetan, Burmese, Ethiopic, Khmer,
+# Mongolian, and the small, half and full width forms of East Asia. Apart, as few lines need the longer list.
+OTHER_SENTENCE_END = (
+    r"[\u0589\u055C\u055E\u05C3\u061B\u061D-\u061F\u06D4\u0700-\u0702\u0964\u0965\u0DF4\u0F0D-\u0F12\u104A\u104B"
+    r"\u1362\u1364-\u1368\u17D4-\u17D6\u1803\u1809\u2047-\u2049\uFE52\uFE54-\uFE57\uFF0E\uFF1A\uFF1B\uFF61。！？]"
+    r"[\p{Pe}\p{Pf}\p{Pi}\"']*([\x20\x09-\x0D\u3000]|$)"
+)
+# Thai and Lao have no sign for the end of a sentence.
+WITHOUT_END = r"[\p{IsThai}\p{IsLao}]"
 # Runs of symbols, and exclamation or question marks in a row.
 MARKS = r"[#*$%&|<>]{2,}|[!?]{2,}"
 # Signs that part the entries of menus and breadcrumbs.
@@ -72,13 +81,18 @@ def _characters(lines: str) -> Column:
 def _fails(line: Column) -> Column:
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     return (
-        ~line.rlike(SENTENCE_END)
+        ~(line.rlike(SENTENCE_END) | line.rlike(OTHER_SENTENCE_END) | _without_end(line))
         | (line.rlike(MARKS) & (3 * F.regexp_count(line, F.lit(MARKS)) > words))
         | (line.rlike(SEPARATORS) & (4 * F.regexp_count(line, F.lit(SEPARATORS)) > words))
         | ((F.length(line) <= SHORT) & line.rlike(BOILERPLATE))
     )
 
 
+def _without_end(line: Column) -> Column:
+    """Whether a third of the line or more is in a script without sentence ends."""
+    return line.rlike(WITHOUT_END) & (3 * F.regexp_count(line, F.lit(WITHOUT_END)) >= F.length(line))
+
+
 def _with_repeats(rows: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words covered by a run of eight words that the text holds again.
 

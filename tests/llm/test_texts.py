@@ -93,6 +93,13 @@ def test_line_cleaning(spark):
     assert clean_lines(spark.createDataFrame(rows, "kept_name string, text string")).filter("kept").count() == 2
 
 
+def test_sentences_end_in_any_script(spark):
+    ended = ["यह एक वाक्य है।", "هل هذا سؤال؟", "یہ ایک جملہ ہے۔", "នេះជាប្រយោគ។", "Սա նախադասություն է։", "他说：「好。」", "นี่คือประโยคที่ไม่มีเครื่องหมาย"]
+    others = ["यह एक शीर्षक", "عنوان الصفحة", "首页", "Contact us", "English, Deutsch, ไทย"]
+    docs = spark.createDataFrame([("\n".join(ended + others),)], "text string")
+    assert clean_lines(docs).first().cleaned.split("\n") == ended
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 9), ["a", "b", "c", "d", None][min(i % 7, 4)]) for i in range(300)] + [(300, None, "a")]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
