@@ -29,15 +29,25 @@ CHANCE = 18.0
 CACHE = 400_000
 BEGINNINGS = (4, 5, 6, 8)
 _WORD = re.compile(r"[^\W\d_]+")
+# Scripts that write words without spaces between them; many of their words have two or three letters.
+_UNPARTED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 class WordFeatures(dict):
-    """Hashed beginnings of a word, of several lengths: they find the stems of words with endings."""
+    """Hashed beginnings of a word, of several lengths: they find the stems of words with endings.
+
+    Long words can be compounds, and clauses in scripts without spaces; their pieces count from every place.
+    """
 
     def __missing__(self, word: str) -> set[int]:
         if len(self) >= CACHE:
             self.clear()
-        self[word] = found = {zlib.crc32(word[:n].encode()) % FEATURES for n in BEGINNINGS}
+        pieces = {word[:n] for n in BEGINNINGS}
+        inner = BEGINNINGS if len(word) > BEGINNINGS[-1] else ()
+        if _UNPARTED.search(word):
+            inner = (2, 3, *inner)
+        pieces.update(word[i : i + n] for n in inner for i in range(len(word) - n + 1))
+        self[word] = found = {zlib.crc32(p.encode()) % FEATURES for p in pieces}
         return found
 
     def of(self, text: str | None) -> np.ndarray:

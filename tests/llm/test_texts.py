@@ -81,6 +81,16 @@ def test_toxicity_of_held_out_texts(spark):
     assert all((r.p_toxic >= 0.5) == (r.toxic == 1) and (r.p_curse >= 0.5) == (r.curse == 1) for r in scored)
 
 
+def test_toxic_words_late_in_long_runs_of_letters(spark):
+    # Made up for the test: clauses without spaces, some with a word that stands for a bad one.
+    signs = np.random.default_rng(9).integers(0x4E00, 0x5E00, (400, 24))
+    clauses = ["".join(map(chr, s)) for s in signs]
+    rows = [(c[:15] + ("壞話" if i % 4 == 0 else "") + c[15:], int(i % 4 == 0)) for i, c in enumerate(clauses)]
+    docs = spark.createDataFrame(rows, "text string, toxic int")
+    scored = predict_chain(docs, ["toxic"], fit_chain(docs.limit(300), ["toxic"])).collect()
+    assert all((r.p_toxic >= 0.5) == (r.toxic == 1) for r in scored)
+
+
 def test_line_cleaning(spark):
     prose = "\n".join(f"Line {i} tells of number {i * i} and of its root {i}, in plain words." for i in range(6))
     menu = "Home | News | About | Contact | Help\nAll rights reserved."
