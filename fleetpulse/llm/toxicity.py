@@ -106,10 +106,15 @@ def fit_chain(labelled: DataFrame, categories: list[str]) -> list[LinearModel]:
     """One model per category, in order; ``labelled`` has ``text`` and a 0/1 column per category.
 
     The chain is fitted on ``SAMPLE`` documents at most, those whose texts have the smallest hashes.
+    Copies with the same labels count once.
     Rows with null text or labels are left out; without any row all probabilities are a half.
     """
     known = labelled.select("text", *categories).dropna()
-    sample = known.orderBy(F.xxhash64("text"), *categories).limit(SAMPLE)
+    keys = known.select(F.xxhash64("text").alias("key")).distinct().orderBy("key").limit(SAMPLE)
+    last = keys.agg(F.max("key")).first()[0]
+    near = known.withColumn("key", F.xxhash64("text")).filter(F.col("key") <= F.lit(last).cast("long"))
+    distinct = near.groupBy("key", *categories).agg(F.min("text").alias("text"))
+    sample = distinct.orderBy("key", *categories).limit(SAMPLE).select("text", *categories)
     schema = StructType(sample.select(*categories).schema.fields).add("features", ArrayType(LongType()))
     featured = sample.mapInArrow(_features_of(categories), schema)
     rows = featured.toPandas()  # bounded by SAMPLE

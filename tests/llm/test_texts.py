@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetpulse.llm.languages import learn_dictionaries, predict_language
@@ -12,7 +13,7 @@ from fleetpulse.llm.line_quality import clean_lines
 from fleetpulse.llm.packing import pack_documents
 from fleetpulse.llm.source_mix import draw, mix_sources
 from fleetpulse.llm.token_counts import PieceCounter, count_tokens
-from fleetpulse.llm.toxicity import fit_chain, predict_chain
+from fleetpulse.llm.toxicity import SAMPLE, fit_chain, predict_chain
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -81,6 +82,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert all((r.p_toxic >= 0.5) == (r.toxic == 1) and (r.p_curse >= 0.5) == (r.curse == 1) for r in scored)
 
 
+def test_copies_do_not_fill_the_sample(spark):
+    # Made up for the test: the text that comes first in the sample has more copies than the sample has room.
+    rows = [(" ".join(f"word{(i * k) % 97}x" for k in range(1, 30)) + (" cursed" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "text string, toxic int")
+    copies = spark.createDataFrame([docs.orderBy(F.xxhash64("text")).first()] * SAMPLE, docs.schema)
+    scored = predict_chain(docs, ["toxic"], fit_chain(docs.union(copies), ["toxic"])).collect()
+    assert all((r.p_toxic >= 0.5) == (r.toxic == 1) for r in scored)
+
+
 def test_toxic_words_late_in_long_runs_of_letters(spark):
     # Made up for the test: clauses without spaces, some with a word that stands for a bad one.
     signs = np.random.default_rng(9).integers(0x4E00, 0x5E00, (400, 24))
