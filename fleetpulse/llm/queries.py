@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.llm.curve_shards import shard_by_curve
 from fleetpulse.llm.languages import learn_dictionaries, predict_language
 from fleetpulse.llm.line_quality import clean_lines
 from fleetpulse.llm.near_duplicates import near_duplicate_groups
 from fleetpulse.llm.packing import pack_documents
+from fleetpulse.llm.phrases import best_phrases, collocations
 from fleetpulse.llm.repeated_bytes import remove_repeated_bytes
 from fleetpulse.llm.repeated_words import remove_repeated_passages
 from fleetpulse.llm.source_mix import mix_sources
@@ -81,6 +83,24 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_vectors(vectors.filter("vec_id % 100 = 0"), vectors, k=10)
 
 
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of each document, of 40 with equally many rows, narrow in source, language and size."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _documents(spark, sf_dir, "doc_id", "text", "source", "lang").select(
+        "doc_id", "source", "lang", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    sharded = shard_by_curve(docs, ["source", "lang", "size"], shards=40, ties=["text_crc32", "doc_id"])
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    scored = collocations(_documents(spark, sf_dir, "lang", "text"), longest=3, least=10, cover=50)
+    return best_phrases(scored, 2000).select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
 # Kinds of toxicity, told apart by words that labelled toxic documents use; the label itself comes last.
 INSULTS = r"(?i)\b(idiot|moron|stupid|clown|loser)"
 CONTEMPT = r"(?i)\b(scum|trash|worthless|pathetic|disgusting)"
