@@ -1,9 +1,9 @@
 """Collocations: phrases whose words occur together more often than their parts would by chance.
 
-1. Prefix polynomials over whole batches of text give every run of words a fingerprint (Rabin-Karp).
-   Only fingerprints, counts and a pointer to one occurrence are shuffled, no phrase.
-2. A second, independent fingerprint shows where different phrases share one. These few are counted
-   again by their text.
+1. Prefix polynomials over blocks of text give every run of words a fingerprint (Rabin-Karp). Blocks
+   tell each other which fingerprints are frequent (see ``blocks``); most runs are rare and end here.
+2. For the others the full fingerprint, its count and a pointer to one occurrence are aggregated. A second,
+   independent fingerprint shows where different phrases share one; these few are counted by their text.
 3. The frequent phrases alone are read from the texts, at their pointers.
 
 Counts are kept apart by language. All that follows works on frequent phrases only.
@@ -18,13 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetpulse.llm import blocks
 from fleetpulse.llm.words import inside, mix, run_hashes, slices, text_buffer, word_table
 from fleetpulse.operators.common import materialize
 
 FOUND = "key long, proof long, n long, doc long, at int, size int"
+_FOUND = dict(zip(("key", "proof", "n", "doc", "at", "size"), [pa.int64()] * 4 + [pa.int32()] * 2))
 # Parts in which the phrases of a language are ranked before they meet.
 PARTS = 64
 
+_LOW = np.uint64((1 << 30) - 1)
+
 # Bytes as they count: A to Z as a to z, and all that ends a piece of text as a line feed.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
@@ -45,10 +49,11 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, bits: int
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     # Written once, so that the number of a row means the same text in every step.
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("doc"), lang.alias("lang"), F.col("text").cast("string")))
-    seeded = rows.select("doc", "text", F.xxhash64("lang").alias("seed"))
-    found = seeded.mapInArrow(
-        lambda batches: (_fingerprints(part, longest, bits) for b in batches for part in slices(b)), FOUND
-    )
+    dealt, n = blocks.deal(rows.select("doc", "text", F.xxhash64("lang").alias("seed")), F.col("doc"), F.col("text"))
+    grouped = dealt.groupBy("block")
+    sent = grouped.applyInArrow(lambda t: _send_runs(t, longest, least, bits, n), blocks.MESSAGE)
+    common = blocks.answer(sent, lambda _, data: _frequent(data, least))
+    found = grouped.cogroup(common.groupBy("block")).applyInArrow(lambda t, a: _fingerprints(t, a, longest, bits, n), FOUND)
     # All columns come from one row at each step, so the pointer stays whole.
     counted = found.groupBy("key").agg(
         F.sum("n").alias("n"), F.min("proof").alias("low"), F.max("proof").alias("high"),
@@ -73,14 +78,14 @@ def _written(phrase: Column) -> Column:
     return F.regexp_replace(F.translate(phrase, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), "[ \t]+", " ")
 
 
-def _runs(batch: pa.RecordBatch, longest: int, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _runs(texts: pa.ChunkedArray | pa.Array, seeds: np.ndarray, longest: int, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Per number of words: key, proof, text, start and end of every run of words inside a piece of text."""
-    body, offsets = text_buffer(batch["text"])
+    body, offsets = text_buffer(texts)
     body = _PLAIN[body]
     starts, ends, hashes, first = word_table(body, offsets)
     proofs = word_table(_OTHER[body], offsets)[2]
-    owner = np.repeat(np.arange(len(batch)), np.diff(first))
-    seeds = mix(np.asarray(batch["seed"], np.int64).view(np.uint64).copy())
+    owner = np.repeat(np.arange(len(seeds)), np.diff(first))
+    seeds = _seed_keys(seeds, 64)
     piece = np.cumsum(body == 10)[starts] if len(starts) else starts
     mask = np.uint64((1 << bits) - 1)
     for size in range(1, longest + 1):
@@ -92,43 +97,76 @@ def _runs(batch: pa.RecordBatch, longest: int, bits: int) -> Iterator[tuple[np.n
         yield keys, checks, own, starts[fits] - offsets[own], ends[fits + size - 1] - offsets[own]
 
 
-def _fingerprints(batch: pa.RecordBatch, longest: int, bits: int) -> pa.RecordBatch:
-    """Each distinct fingerprint of a batch with its count and first occurrence; one more per language counts its words."""
-    keys, proofs, own, starts, ends = (np.concatenate(c) for c in zip(*_runs(batch, longest, bits)))
-    order = np.argsort(keys, kind="stable")
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(proofs[order]) != 0)
+def _seed_keys(seeds: np.ndarray, bits: int) -> np.ndarray:
+    """The fingerprint of the phrase without words in each language."""
+    return mix(seeds.view(np.uint64).copy()) & np.uint64((1 << bits) - 1)
+
+
+def _seeds(table: pa.Table) -> np.ndarray:
+    return np.asarray(table["row"].combine_chunks().field("seed"), np.int64)
+
+
+def _short(keys: np.ndarray, n: int) -> np.ndarray:
+    """Bucket and lower bits of each key."""
+    return blocks.split_buckets(keys, n) << np.uint64(30) | keys & _LOW
+
+
+def _send_runs(table: pa.Table, longest: int, least: int, bits: int, n: int) -> pa.Table:
+    """To each bucket the runs of a block, each as often as it occurs, up to ``least`` times."""
+    keys = np.sort(_short(np.concatenate([r[0] for r in _runs(table["text"], _seeds(table), longest, bits)]), n))
+    if len(keys) > least:
+        keys = keys[np.append(np.ones(least, dtype=bool), keys[least:] != keys[:-least])]
+    values, block = (keys & _LOW).astype(np.uint32), table["block"][0].as_py()
+    return blocks.messages([(k, block, blocks.pack(values[s])) for k, s in blocks.by_bucket(keys >> np.uint64(30), n)])
+
+
+def _frequent(data: list[bytes], least: int) -> list[bytes | None]:
+    """The runs of each sender that all senders together have ``least`` times."""
+    sets = [blocks.unpack(d, np.uint32) for d in data]
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    own = [np.intersect1d(s, values[counts >= least]) for s in sets]
+    return [blocks.pack(s) if len(s) else None for s in own]
+
+
+def _fingerprints(table: pa.Table, answers: pa.Table, longest: int, bits: int, n: int) -> pa.Table:
+    """Each frequent fingerprint of a block with its count and first occurrence; one more per language counts its words."""
+    if not len(table):
+        return pa.table({c: pa.array([], t) for c, t in _FOUND.items()})
+    seeds, docs = _seeds(table), np.asarray(table["id"], np.int64)
+    runs = list(_runs(table["text"], seeds, longest, bits))
+    langs, place, lang = np.unique(seeds, return_index=True, return_inverse=True)
+    total = np.bincount(lang[runs[0][2]], minlength=len(langs))
+    keys, proofs, own, starts, ends = (np.concatenate(c) for c in zip(*runs))
+    found = np.sort(np.concatenate([np.empty(0, np.uint64), *[
+        np.uint64(k << 30) | blocks.unpack(d, np.uint32).astype(np.uint64)
+        for k, d in zip(answers["bucket"].to_pylist(), answers["data"].to_pylist())
+    ]]))
+    kept = np.flatnonzero(np.isin(_short(keys, n), found))
+    kept = kept[np.lexsort((proofs[kept], keys[kept]))]
+    new = np.ones(len(kept), dtype=bool)
+    new[1:] = (np.diff(keys[kept]) != 0) | (np.diff(proofs[kept]) != 0)
     firsts = np.flatnonzero(new)
-    count = np.diff(np.append(firsts, len(order)))
-    # In order of the text again: neighbours point to the same document.
-    back = np.argsort(order[firsts])
-    chosen = order[firsts][back]
-    text, offsets = text_buffer(batch["text"])
-    words = np.diff(word_table(_PLAIN[text], offsets)[3])
-    seeds, place, lang = np.unique(np.asarray(batch["seed"], np.int64), return_index=True, return_inverse=True)
-    total = np.bincount(lang, words, len(seeds)).astype(np.int64)
-    zero = np.zeros(len(seeds), np.int64)
-    docs = np.asarray(batch["doc"], np.int64)
+    chosen, count = kept[firsts], np.diff(np.append(firsts, len(kept)))
+    zero = np.zeros(len(langs), np.int64)
     columns = [
-        (mix(seeds.view(np.uint64).copy()) & np.uint64((1 << bits) - 1), keys[chosen]), (seeds, proofs[chosen]), (total, count[back]),
+        (_seed_keys(langs, bits), keys[chosen]), (langs, proofs[chosen]), (total, count),
         (docs[place], docs[own[chosen]]), (zero, starts[chosen]), (zero, (ends - starts)[chosen]),
     ]
     arrays = [np.concatenate([a.view(np.int64), b.view(np.int64)]) for a, b in columns]
-    types = [pa.int64()] * 4 + [pa.int32()] * 2
-    return pa.record_batch([pa.array(a).cast(t) for a, t in zip(arrays, types)], ["key", "proof", "n", "doc", "at", "size"])
+    return pa.table({c: pa.array(a).cast(t) for a, (c, t) in zip(arrays, _FOUND.items())})
 
 
 def _spelled(batch: pa.RecordBatch, longest: int, bits: int) -> pa.RecordBatch:
     """The key and text of every run of words, and of the run without words once per word."""
     texts = [(t or "").encode() for t in batch["text"].to_pylist()]
     langs, keys, owners, phrases = batch["lang"].to_pylist(), [], [], []
-    for size, (key, _, own, starts, ends) in enumerate(_runs(batch, longest, bits)):
+    seeds = np.asarray(batch["seed"], np.int64)
+    for size, (key, _, own, starts, ends) in enumerate(_runs(batch["text"], seeds, longest, bits)):
         keys.append(key)
         owners += own.tolist()
         phrases += [texts[d][a:b].decode() for d, a, b in zip(own.tolist(), starts.tolist(), ends.tolist())]
         if not size:  # every single word is one more of its language
-            seeds = np.asarray(batch["seed"], np.int64).view(np.uint64).copy()
-            keys.append(mix(seeds)[own] & np.uint64((1 << bits) - 1))
+            keys.append(_seed_keys(seeds, bits)[own])
             owners += own.tolist()
             phrases += [""] * len(own)
     return pa.record_batch({
