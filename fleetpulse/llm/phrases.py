@@ -2,28 +2,27 @@
 
 1. Prefix polynomials over blocks of text give every run of words a fingerprint (Rabin-Karp). Blocks
    tell each other which fingerprints are frequent (see ``blocks``); most runs are rare and end here.
-2. For the others the full fingerprint, its count and a pointer to one occurrence are aggregated. A second,
-   independent fingerprint shows where different phrases share one; these few are counted by their text.
-3. The frequent phrases alone are read from the texts, at their pointers.
+2. For the others the full fingerprint, its count and a pointer to a block that holds it are aggregated. A
+   second, independent fingerprint shows where different phrases share one; these few are counted by their text.
+3. The frequent phrases alone are read from the texts, each in the block that its pointer names.
 
 Counts are kept apart by language. All that follows works on frequent phrases only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.llm import blocks
-from fleetpulse.llm.words import inside, mix, run_hashes, slices, text_buffer, word_table
+from fleetpulse.llm.words import inside, mix, run_hashes, text_buffer, word_table
 from fleetpulse.operators.common import materialize
 
-FOUND = "key long, proof long, n long, doc long, at int, size int"
-_FOUND = dict(zip(("key", "proof", "n", "doc", "at", "size"), [pa.int64()] * 4 + [pa.int32()] * 2))
+PHRASE = "lang string, phrase string, n long, key long, shared boolean"
 # Parts in which the phrases of a language are ranked before they meet.
 PARTS = 64
 
@@ -41,69 +40,57 @@ _OTHER[33:] = np.random.default_rng(11).permutation(np.arange(33, 256, dtype=np.
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, bits: int = 64) -> DataFrame:
     """(lang, phrase, words, n): all phrases of 1 to ``longest`` words that occur ``least`` times in texts of a language.
 
-    Words are parted by blanks and tabs, phrases do not cross ``.,;:!?`` or line ends, A to Z count as
-    a to z. The phrase without words counts all words of its language. Null ``lang`` is ``und``; null
-    and empty texts have no words. Repeated rows count each; no other column matters. An empty table
-    gives an empty result. ``bits`` is the length of the first fingerprint.
+    ``docs`` has ``doc_id``, ``lang`` and ``text``. Words are parted by blanks and tabs, phrases do not
+    cross ``.,;:!?`` or line ends, A to Z count as a to z. The phrase without words counts all words of its
+    language. Null ``lang`` is ``und``; null and empty texts have no words. Repeated rows count each; null
+    ids and other columns do not matter. An empty table gives an empty result. ``bits`` is the length of
+    the first fingerprint.
     """
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    # Written once, so that the number of a row means the same text in every step.
-    rows = materialize(docs.select(F.monotonically_increasing_id().alias("doc"), lang.alias("lang"), F.col("text").cast("string")))
-    dealt, n = blocks.deal(rows.select("doc", "text", F.xxhash64("lang").alias("seed")), F.col("doc"), F.col("text"))
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
+    dealt, n = blocks.deal(docs.select(lang, "text", "doc_id"), F.xxhash64("doc_id"), F.col("text"))
     grouped = dealt.groupBy("block")
     sent = grouped.applyInArrow(lambda t: _send_runs(t, longest, least, bits, n), blocks.MESSAGE)
     common = blocks.answer(sent, lambda _, data: _frequent(data, least))
-    found = grouped.cogroup(common.groupBy("block")).applyInArrow(lambda t, a: _fingerprints(t, a, longest, bits, n), FOUND)
-    # All columns come from one row at each step, so the pointer stays whole.
+    found = grouped.cogroup(common.groupBy("block")).applyInArrow(
+        lambda t, a: _fingerprints(t, a, longest, bits, n), "key long, proof int, n long, block long"
+    )
     counted = found.groupBy("key").agg(
-        F.sum("n").alias("n"), F.min("proof").alias("low"), F.max("proof").alias("high"),
-        F.first("doc").alias("doc"), F.first("at").alias("at"), F.first("size").alias("size"),
+        F.sum("n").alias("n"), (F.min("proof") != F.max("proof")).alias("shared"), F.min("block").alias("block")
+    ).filter(F.col("shared") | (F.col("n") >= least))
+    read = materialize(
+        grouped.cogroup(counted.groupBy("block")).applyInArrow(lambda t, c: _read(t, c, longest, bits), PHRASE)
     )
-    counted = materialize(counted.filter(f"n >= {int(least)} OR low <> high"))
-    phrase = F.expr("decode(substring(cast(text AS BINARY), at + 1, size), 'UTF-8')")
-    frequent = counted.filter("low = high").join(rows, "doc").select("lang", _written(phrase).alias("phrase"), "n")
-    shared = counted.filter("low <> high").select("key")
+    frequent, shared = read.filter("NOT shared").select("lang", "phrase", "n"), read.filter("shared").select("key")
     if shared.take(1):
-        spelled = rows.select("lang", "text", F.xxhash64("lang").alias("seed")).mapInArrow(
-            lambda batches: (_spelled(part, longest, bits) for b in batches for part in slices(b)), "lang string, key long, phrase string"
-        )
-        again = spelled.join(shared, "key", "left_semi").groupBy("lang", _written(F.col("phrase")).alias("phrase"))
-        frequent = frequent.unionByName(again.agg(F.count("*").alias("n")).filter(f"n >= {int(least)}"))
+        spelled = grouped.applyInArrow(lambda t: _spelled(t, longest, bits), "lang string, phrase string, key long")
+        again = spelled.join(shared, "key", "left_semi").groupBy("lang", "phrase").agg(F.count("*").alias("n"))
+        frequent = frequent.union(again.filter(F.col("n") >= least))
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return frequent.select("lang", "phrase", words.alias("words"), "n")
 
 
-def _written(phrase: Column) -> Column:
-    """A phrase in small letters with single blanks."""
-    return F.regexp_replace(F.translate(phrase, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), "[ \t]+", " ")
-
-
-def _runs(texts: pa.ChunkedArray | pa.Array, seeds: np.ndarray, longest: int, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per number of words: key, proof, text, start and end of every run of words inside a piece of text."""
-    body, offsets = text_buffer(texts)
+def _runs(table: pa.Table, longest: int, bits: int) -> tuple[np.ndarray, ...]:
+    """Key, proof, text, start and end of every run of words inside a piece of text, and of no words once per word."""
+    body, offsets = text_buffer(table["text"])
     body = _PLAIN[body]
     starts, ends, hashes, first = word_table(body, offsets)
     proofs = word_table(_OTHER[body], offsets)[2]
-    owner = np.repeat(np.arange(len(seeds)), np.diff(first))
-    seeds = _seed_keys(seeds, 64)
+    langs = table["row"].combine_chunks().field("lang").dictionary_encode()
+    seeds = np.array([int.from_bytes(hashlib.md5(x.encode()).digest()[:8]) for x in langs.dictionary.to_pylist()], np.uint64)
+    seeds = seeds[np.asarray(langs.indices)] if len(seeds) else seeds
+    owner = np.repeat(np.arange(len(table)), np.diff(first))
     piece = np.cumsum(body == 10)[starts] if len(starts) else starts
-    mask = np.uint64((1 << bits) - 1)
+    found = [(seeds[owner], seeds[owner], owner, starts, starts)]
     for size in range(1, longest + 1):
         n = max(0, len(starts) - size + 1)
         fits = np.flatnonzero(inside(first, size) & (piece[:n] == piece[size - 1 :][:n]))
-        own = owner[fits]
-        keys = mix(run_hashes(hashes, size)[fits] + seeds[own] + np.uint64(size)) & mask
-        checks = mix(run_hashes(proofs, size)[fits] ^ seeds[own]) + np.uint64(size)
-        yield keys, checks, own, starts[fits] - offsets[own], ends[fits + size - 1] - offsets[own]
-
-
-def _seed_keys(seeds: np.ndarray, bits: int) -> np.ndarray:
-    """The fingerprint of the phrase without words in each language."""
-    return mix(seeds.view(np.uint64).copy()) & np.uint64((1 << bits) - 1)
-
-
-def _seeds(table: pa.Table) -> np.ndarray:
-    return np.asarray(table["row"].combine_chunks().field("seed"), np.int64)
+        seed = seeds[owner[fits]] + np.uint64(size)
+        found.append((
+            mix(run_hashes(hashes, size)[fits] + seed), mix(run_hashes(proofs, size)[fits] ^ seed),
+            owner[fits], starts[fits], ends[fits + size - 1],
+        ))
+    keys, *rest = (np.concatenate(c) for c in zip(*found))
+    return keys & np.uint64((1 << bits) - 1), *rest
 
 
 def _short(keys: np.ndarray, n: int) -> np.ndarray:
@@ -113,7 +100,7 @@ def _short(keys: np.ndarray, n: int) -> np.ndarray:
 
 def _send_runs(table: pa.Table, longest: int, least: int, bits: int, n: int) -> pa.Table:
     """To each bucket the runs of a block, each as often as it occurs, up to ``least`` times."""
-    keys = np.sort(_short(np.concatenate([r[0] for r in _runs(table["text"], _seeds(table), longest, bits)]), n))
+    keys = np.sort(_short(_runs(table, longest, bits)[0], n))
     if len(keys) > least:
         keys = keys[np.append(np.ones(least, dtype=bool), keys[least:] != keys[:-least])]
     values, block = (keys & _LOW).astype(np.uint32), table["block"][0].as_py()
@@ -129,52 +116,57 @@ def _frequent(data: list[bytes], least: int) -> list[bytes | None]:
 
 
 def _fingerprints(table: pa.Table, answers: pa.Table, longest: int, bits: int, n: int) -> pa.Table:
-    """Each frequent fingerprint of a block with its count and first occurrence; one more per language counts its words."""
-    if not len(table):
-        return pa.table({c: pa.array([], t) for c, t in _FOUND.items()})
-    seeds, docs = _seeds(table), np.asarray(table["id"], np.int64)
-    runs = list(_runs(table["text"], seeds, longest, bits))
-    langs, place, lang = np.unique(seeds, return_index=True, return_inverse=True)
-    total = np.bincount(lang[runs[0][2]], minlength=len(langs))
-    keys, proofs, own, starts, ends = (np.concatenate(c) for c in zip(*runs))
-    found = np.sort(np.concatenate([np.empty(0, np.uint64), *[
-        np.uint64(k << 30) | blocks.unpack(d, np.uint32).astype(np.uint64)
-        for k, d in zip(answers["bucket"].to_pylist(), answers["data"].to_pylist())
-    ]]))
-    kept = np.flatnonzero(np.isin(_short(keys, n), found))
-    kept = kept[np.lexsort((proofs[kept], keys[kept]))]
-    new = np.ones(len(kept), dtype=bool)
-    new[1:] = (np.diff(keys[kept]) != 0) | (np.diff(proofs[kept]) != 0)
+    """Each frequent fingerprint of a block with its count."""
+    keys, proofs = np.empty(0, np.uint64), np.empty(0, np.uint64)
+    if len(table) and len(answers):
+        keys, proofs, *_ = _runs(table, longest, bits)
+        found = np.concatenate([
+            np.uint64(k << 30) | blocks.unpack(d, np.uint32).astype(np.uint64)
+            for k, d in zip(answers["bucket"].to_pylist(), answers["data"].to_pylist())
+        ])
+        kept = np.isin(_short(keys, n), found)
+        keys, proofs = keys[kept], proofs[kept]
+        order = np.lexsort((proofs, keys))
+        keys, proofs = keys[order], proofs[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (proofs[1:] != proofs[:-1])
     firsts = np.flatnonzero(new)
-    chosen, count = kept[firsts], np.diff(np.append(firsts, len(kept)))
-    zero = np.zeros(len(langs), np.int64)
-    columns = [
-        (_seed_keys(langs, bits), keys[chosen]), (langs, proofs[chosen]), (total, count),
-        (docs[place], docs[own[chosen]]), (zero, starts[chosen]), (zero, (ends - starts)[chosen]),
-    ]
-    arrays = [np.concatenate([a.view(np.int64), b.view(np.int64)]) for a, b in columns]
-    return pa.table({c: pa.array(a).cast(t) for a, (c, t) in zip(arrays, _FOUND.items())})
-
-
-def _spelled(batch: pa.RecordBatch, longest: int, bits: int) -> pa.RecordBatch:
-    """The key and text of every run of words, and of the run without words once per word."""
-    texts = [(t or "").encode() for t in batch["text"].to_pylist()]
-    langs, keys, owners, phrases = batch["lang"].to_pylist(), [], [], []
-    seeds = np.asarray(batch["seed"], np.int64)
-    for size, (key, _, own, starts, ends) in enumerate(_runs(batch["text"], seeds, longest, bits)):
-        keys.append(key)
-        owners += own.tolist()
-        phrases += [texts[d][a:b].decode() for d, a, b in zip(own.tolist(), starts.tolist(), ends.tolist())]
-        if not size:  # every single word is one more of its language
-            keys.append(_seed_keys(seeds, bits)[own])
-            owners += own.tolist()
-            phrases += [""] * len(own)
-    return pa.record_batch({
-        "lang": pa.array([langs[d] for d in owners], pa.string()), "key": pa.array(np.concatenate(keys).view(np.int64)),
-        "phrase": pa.array(phrases, pa.string()),
+    return pa.table({
+        "key": keys[firsts].view(np.int64), "proof": (proofs[firsts] >> np.uint64(32)).astype(np.uint32).view(np.int32),
+        "n": np.diff(np.append(firsts, len(keys))), "block": np.full(len(firsts), table["block"][0].as_py() if len(table) else 0),
     })
 
 
+def _read(table: pa.Table, counted: pa.Table, longest: int, bits: int) -> pa.Table:
+    """The counted phrases of a block, each read where it occurs first."""
+    if not len(counted):
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
+        return pa.table([pa.array([], t) for t in types], ["lang", "phrase", "n", "key", "shared"])
+    keys, _, own, starts, ends = _runs(table, longest, bits)
+    counted = counted.take(np.argsort(np.asarray(counted["key"]).view(np.uint64)))
+    wanted = np.asarray(counted["key"]).view(np.uint64)
+    near = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
+    hits = np.flatnonzero(wanted[near] == keys)
+    _, firsts = np.unique(near[hits], return_index=True)
+    at = hits[firsts]
+    read = _phrases(table, keys[at], own[at], starts[at], ends[at])
+    return pa.table({"lang": read["lang"], "phrase": read["phrase"], "n": counted["n"], "key": read["key"], "shared": counted["shared"]})
+
+
+def _spelled(table: pa.Table, longest: int, bits: int) -> pa.Table:
+    """The text and key of every run of words."""
+    keys, _, own, starts, ends = _runs(table, longest, bits)
+    return _phrases(table, keys, own, starts, ends)
+
+
+def _phrases(table: pa.Table, keys: np.ndarray, own: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """Language, text with single blanks, and key of chosen runs."""
+    body = _PLAIN[text_buffer(table["text"])[0]].tobytes()
+    langs = table["row"].combine_chunks().field("lang")
+    phrases = [b" ".join(body[a:b].split()).decode() for a, b in zip(starts.tolist(), ends.tolist())]
+    return pa.table({"lang": langs.take(pa.array(own)), "phrase": pa.array(phrases, pa.string()), "key": keys.view(np.int64)})
+
+
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, cover: int = 50, bits: int = 64) -> DataFrame:
     """(lang, phrase, a, l, r, n, score) of the phrases of 2 to ``longest`` words that occur ``least`` times or more.
 

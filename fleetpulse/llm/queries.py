@@ -97,7 +97,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of two or three words in each language."""
-    scored = collocations(_documents(spark, sf_dir, "lang", "text"), longest=3, least=10, cover=50)
+    scored = collocations(_documents(spark, sf_dir, "doc_id", "lang", "text"), longest=3, least=10, cover=50)
     return best_phrases(scored, 2000).select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -40,7 +40,7 @@ def test_collocations_match_plain_counts(spark, bits):
         ends = [[" ", "  ", "\t", ", ", ".", "\n", " ", " "][k] for k in dice.integers(0, 8, 12)]
         rows.append(([None, "en", "en", "fr"][i % 4], "".join(w + e for w, e in zip(picked, ends))))
     rows += [("en", None), ("en", ""), (None, " \t.\n"), ("de", "alone"), rows[1], rows[1]]
-    docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+    docs = spark.createDataFrame([(i if i % 9 else None, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
     got = collocations(docs, least=10, bits=bits).collect()
     want = plain(rows, 10, 50)
     assert sorted(map(tuple, got)) == sorted(want) and len(want) > 50
