@@ -22,6 +22,8 @@ from fleetpulse.llm import blocks
 from fleetpulse.llm.words import inside, mix, run_hashes, text_buffer, word_table
 from fleetpulse.operators.common import materialize
 
+# Sorted keys, their proofs and running counts; single rows would take twice the room.
+FINGERPRINTS = "bucket long, block long, keys binary, proofs binary, counts binary"
 PHRASE = "lang string, phrase string, n long, key long, shared boolean"
 # Parts in which the phrases of a language are ranked before they meet.
 PARTS = 64
@@ -51,12 +53,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, bits: int
     grouped = dealt.groupBy("block")
     sent = grouped.applyInArrow(lambda t: _send_runs(t, longest, least, bits, n), blocks.MESSAGE)
     common = blocks.answer(sent, lambda _, data: _frequent(data, least))
-    found = grouped.cogroup(common.groupBy("block")).applyInArrow(
-        lambda t, a: _fingerprints(t, a, longest, bits, n), "key long, proof int, n long, block long"
-    )
-    counted = found.groupBy("key").agg(
-        F.sum("n").alias("n"), (F.min("proof") != F.max("proof")).alias("shared"), F.min("block").alias("block")
-    ).filter(F.col("shared") | (F.col("n") >= least))
+    found = grouped.cogroup(common.groupBy("block")).applyInArrow(lambda t, a: _fingerprints(t, a, longest, bits, n), FINGERPRINTS)
+    counted = found.groupBy("bucket").applyInArrow(lambda t: _count(t, least), "block long, key long, n long, shared boolean")
     read = materialize(
         grouped.cogroup(counted.groupBy("block")).applyInArrow(lambda t, c: _read(t, c, longest, bits), PHRASE)
     )
@@ -116,7 +114,7 @@ def _frequent(data: list[bytes], least: int) -> list[bytes | None]:
 
 
 def _fingerprints(table: pa.Table, answers: pa.Table, longest: int, bits: int, n: int) -> pa.Table:
-    """Each frequent fingerprint of a block with its count."""
+    """To each bucket the frequent fingerprints of a block with their counts."""
     keys, proofs = np.empty(0, np.uint64), np.empty(0, np.uint64)
     if len(table) and len(answers):
         keys, proofs, *_ = _runs(table, longest, bits)
@@ -131,10 +129,35 @@ def _fingerprints(table: pa.Table, answers: pa.Table, longest: int, bits: int, n
     new = np.ones(len(keys), dtype=bool)
     new[1:] = (keys[1:] != keys[:-1]) | (proofs[1:] != proofs[:-1])
     firsts = np.flatnonzero(new)
-    return pa.table({
-        "key": keys[firsts].view(np.int64), "proof": (proofs[firsts] >> np.uint64(32)).astype(np.uint32).view(np.int32),
-        "n": np.diff(np.append(firsts, len(keys))), "block": np.full(len(firsts), table["block"][0].as_py() if len(table) else 0),
-    })
+    counts, keys = np.diff(np.append(firsts, len(keys))).astype(np.uint64), keys[firsts]
+    proofs = (proofs[firsts] >> np.uint64(32)).astype(np.uint32)
+    rows = [
+        (k, blocks.pack(keys[s]), proofs[s].tobytes(), blocks.pack(np.cumsum(counts[s], dtype=np.uint64)))
+        for k, s in blocks.by_bucket(blocks.split_buckets(keys, n), n)
+    ]
+    bucket, *data = zip(*rows) if rows else [()] * 4
+    block = [table["block"][0].as_py()] * len(rows) if rows else []
+    return pa.table(
+        [pa.array(bucket, pa.int64()), pa.array(block, pa.int64()), *[pa.array(d, pa.binary()) for d in data]],
+        ["bucket", "block", "keys", "proofs", "counts"],
+    )
+
+
+def _count(table: pa.Table, least: int) -> pa.Table:
+    """The fingerprints that occur often enough, or that different phrases share, each with one of the blocks that hold it."""
+    sets = [blocks.unpack(d, np.uint64) for d in table["keys"].to_pylist()]
+    keys, block = np.concatenate(sets), np.repeat(np.asarray(table["block"]), [len(s) for s in sets])
+    proofs = np.frombuffer(b"".join(table["proofs"].to_pylist()), np.uint32)
+    counts = np.concatenate([np.diff(blocks.unpack(d, np.uint64), prepend=np.uint64(0)) for d in table["counts"].to_pylist()])
+    # A different block comes first for each key, so that no block has to read them all.
+    order = np.lexsort((mix(keys ^ mix(block.view(np.uint64))), keys))
+    keys, proofs = keys[order], proofs[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    total = np.add.reduceat(counts[order], firsts).astype(np.int64)
+    shared = np.minimum.reduceat(proofs, firsts) != np.maximum.reduceat(proofs, firsts)
+    kept = shared | (total >= least)
+    firsts = firsts[kept]
+    return pa.table({"block": block[order][firsts], "key": keys[firsts].view(np.int64), "n": total[kept], "shared": shared[kept]})
 
 
 def _read(table: pa.Table, counted: pa.Table, longest: int, bits: int) -> pa.Table:
