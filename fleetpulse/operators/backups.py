@@ -294,14 +294,13 @@ def last_backup_chain(backups: DataFrame) -> DataFrame:
     )
 
 
-def validate_lsn_chain(chain: DataFrame) -> DataFrame:
+def validate_lsn_chain(chain: DataFrame, key: tuple[str, ...] = ("instance_name", "database_name")) -> DataFrame:
     """Whether each database's chain is complete and unbroken, and where it first breaks.
 
     Valid: exactly one full, at most one differential, the first log starts at or before the
     last LSN of the backup it follows, and each later log starts where the previous ended.
     ``gap_after_set_id`` is the log before the first break; null if a full or differential is.
     """
-    key = ["instance_name", "database_name"]
     w = Window.partitionBy(*key).orderBy("step")
     marked = chain.withColumn("prev_last", F.lag("last_lsn").over(w)).withColumn(
         "prev_type", F.lag("backup_type").over(w)
@@ -344,46 +343,61 @@ def restore_plan(
         target = F.max("finish").over(Window.partitionBy(*DB_KEY))
     else:
         target = ts_lit(restore_time)
-    sets = materialize(sets.withColumn("target", target))
+    chosen = choose_backups(materialize(sets.withColumn("target", target)), DB_KEY, ignore_diffs, ignore_logs)
+    return chosen.select(
+        F.col("instance").alias("instance_name"),
+        "database_name",
+        F.col("step").cast("int").alias("step"),
+        "backup_set_id",
+        "backup_type",
+        F.explode("files").alias("physical_device_name"),
+        "first_lsn",
+        "last_lsn",
+    )
+
+
+def choose_backups(sets: DataFrame, key: list[str], ignore_diffs: bool = False, ignore_logs: bool = False) -> DataFrame:
+    """The sets to restore for each ``key``, with their ``step``, to reach the ``target`` time of its sets."""
     fields = ["backup_set_id", "backup_type", "first_lsn", "last_lsn", "checkpoint_lsn", "files", "target"]
     full = _latest_by(
         sets.filter((F.col("backup_type") == "D") & (F.col("start") <= F.col("target"))),
-        DB_KEY, ["last_lsn", "backup_set_id"], fields,
+        key, ["last_lsn", "backup_set_id"], fields,
     )
     chosen = full.withColumn("step", F.lit(1))
-    base = full.select(*DB_KEY, F.col("checkpoint_lsn").alias("f_ckpt"), F.col("last_lsn").alias("f_last"))
+    base = full.select(*key, F.col("checkpoint_lsn").alias("f_ckpt"), F.col("last_lsn").alias("f_last"))
     if not ignore_diffs:
         diff = _latest_by(
             sets.filter((F.col("backup_type") == "I") & (F.col("start") <= F.col("target")))
-            .join(base, DB_KEY)
+            .join(base, key)
             .filter(F.col("database_backup_lsn") == F.col("f_ckpt")),
-            DB_KEY, ["last_lsn", "backup_set_id"], fields,
+            key, ["last_lsn", "backup_set_id"], fields,
         )
         chosen = chosen.unionByName(diff.withColumn("step", F.lit(2)))
-        base = base.join(diff.select(*DB_KEY, F.col("last_lsn").alias("d_last")), DB_KEY, "left")
+        base = base.join(diff.select(*key, F.col("last_lsn").alias("d_last")), key, "left")
     else:
         base = base.withColumn("d_last", F.lit(None).cast("decimal(25,0)"))
     if not ignore_logs:
-        logs = (
-            sets.filter((F.col("backup_type") == "L") & (F.col("first_lsn") != F.col("last_lsn")))
-            .join(base.select(*DB_KEY, F.coalesce("d_last", "f_last").alias("base_last"), F.col("d_last").isNotNull().alias("has_diff")), DB_KEY)
-            .filter(F.col("last_lsn") > F.col("base_last"))
+        after = base.select(
+            *key, F.coalesce("d_last", "f_last").alias("base_last"), F.when(F.col("d_last").isNotNull(), 2).otherwise(1).alias("steps")
         )
-        cutoff = logs.filter(F.col("finish") >= F.col("target")).groupBy(*DB_KEY).agg(F.min("last_lsn").alias("cutoff"))
-        logs = logs.join(cutoff, DB_KEY, "left").filter(F.col("cutoff").isNull() | (F.col("last_lsn") <= F.col("cutoff")))
-        order = Window.partitionBy(*DB_KEY).orderBy("last_lsn", "first_lsn", "backup_set_id")
-        logs = logs.withColumn("step", F.row_number().over(order) + F.when(F.col("has_diff"), 2).otherwise(1))
-        chosen = chosen.unionByName(logs.select(*chosen.columns))
-    return chosen.select(
-        F.col("instance").alias("instance_name"),
-        "database_name",
-        F.col("step").cast("int").alias("step"),
-        "backup_set_id",
-        "backup_type",
-        F.explode("files").alias("physical_device_name"),
-        "first_lsn",
-        "last_lsn",
+        chosen = chosen.unionByName(following_logs(sets, after, key).select(*chosen.columns))
+    return chosen
+
+
+def following_logs(sets: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """The logs past ``base_last``, up to and including the first that finishes at or after the target.
+
+    ``after`` has one row per ``key`` with ``base_last`` and the number of ``steps`` before the logs.
+    """
+    logs = (
+        sets.filter((F.col("backup_type") == "L") & (F.col("first_lsn") != F.col("last_lsn")))
+        .join(after, key)
+        .filter(F.col("last_lsn") > F.col("base_last"))
     )
+    cutoff = logs.filter(F.col("finish") >= F.col("target")).groupBy(*key).agg(F.min("last_lsn").alias("cutoff"))
+    logs = logs.join(cutoff, key, "left").filter(F.col("cutoff").isNull() | (F.col("last_lsn") <= F.col("cutoff")))
+    order = Window.partitionBy(*key).orderBy("last_lsn", "first_lsn", "backup_set_id")
+    return logs.withColumn("step", F.row_number().over(order) + F.col("steps"))
 
 
 def remap_backup_paths(plan: DataFrame, new_prefix: str, old_prefix: str, name_suffix: str = "") -> DataFrame:

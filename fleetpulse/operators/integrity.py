@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.functions import fold_name, seconds_between, ts_lit
+from fleetpulse.operators.common import latest_capture
 
 # Database-info fields read for the check: last known good time, creating version, check flags.
 LAST_GOOD_FIELD = "dbi_dbccLastKnownGood"
@@ -78,6 +79,25 @@ def integrity_findings(inventory: DataFrame, max_days: int = 7) -> DataFrame:
     )
 
 
+def overdue_checks(details: DataFrame, max_days: int = 7) -> DataFrame:
+    """Databases whose last good check was ``max_days`` or more before their instance's latest capture, or never.
+
+    ``details`` is the captured table ``database_details``; days are whole days of 24 hours.
+    """
+    rows = latest_capture(details.withColumn("instance", fold_name("instance_name")), "instance").filter(
+        (F.lower("database_name") != "tempdb") & F.expr("is_accessible IS NOT false")
+    ).dropDuplicates(["instance", "database_name"])
+    last = F.array_max("last_known_good")
+    rows = rows.withColumn("last_good", F.when(last != ts_lit(NEVER_CHECKED), last))
+    days = F.floor(seconds_between("last_good", "captured_at") / 86400).cast("int")
+    new = F.col("captured_at") - F.col("create_date") < F.make_dt_interval(F.lit(max_days))
+    return rows.withColumn("days_since_good", days).filter(f"days_since_good IS NULL OR days_since_good >= {int(max_days)}").select(
+        F.col("instance").alias("instance_name"), "database_name", "create_date", "last_good", "days_since_good",
+        F.when(new, "New database, not checked yet").otherwise("CheckDB should be performed").alias("status"),
+        (~((F.col("create_version") < 611) & (F.col("check_flags") == 0))).alias("data_purity_enabled"), "captured_at",
+    )
+
+
 def integrity_report(inventory: DataFrame, servers: DataFrame, join_on: str = "machine") -> DataFrame:
     """Every check row with its registry environment, ordered by environment, instance, database.
 

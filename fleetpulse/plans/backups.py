@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import backups as ops
+from fleetpulse.operators import restore_requests
 from fleetpulse.operators.reports import backup_report
 from fleetpulse.plans.common import AS_OF, load
 
@@ -82,3 +83,19 @@ def backup_duration_percentiles_approx(spark: SparkSession, root: str) -> DataFr
 def expired_backups(spark: SparkSession, root: str, retention_days: int = 30, extension: str | None = None) -> DataFrame:
     """Backup files not written for ``retention_days`` (30 by default) before the evaluation time."""
     return ops.expired_backups(load(spark, root, "backup_history"), retention_days, extension, AS_OF)
+
+
+def restore_continuation(spark: SparkSession, root: str) -> DataFrame:
+    """The further backups for each standby database that is still restoring."""
+    return restore_requests.restore_continuation(load(spark, root, "restore_requests"), load(spark, root, "backup_history"))
+
+
+def restore_preflight(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each requested restore can run as planned, with the reasons why not."""
+    tables = [load(spark, root, t) for t in ("restore_requests", "backup_history", "database_catalog", "file_stats")]
+    return restore_requests.restore_preflight(*tables)
+
+
+def space_requirement(spark: SparkSession, root: str) -> DataFrame:
+    """The space that each requested restore needs, file by file, and on which volume."""
+    return restore_requests.space_requirement(*[load(spark, root, t) for t in ("restore_requests", "file_stats", "disk_volumes")])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import builds, databases, security
+from fleetpulse.operators import builds, databases, index_review, integrity, principals, security
 from fleetpulse.plans.common import load
 
 
@@ -68,3 +68,28 @@ def backup_report(spark: SparkSession, root: str) -> DataFrame:
         load(spark, root, "database_catalog"), load(spark, root, "file_stats"), load(spark, root, "backup_history")
     )
     return databases.backup_report(inventory, load(spark, root, "server_registry"))
+
+
+def role_members(spark: SparkSession, root: str) -> DataFrame:
+    """Everyone in each database role, directly or through nested roles."""
+    return principals.role_members(load(spark, root, "role_memberships"))
+
+
+def effective_permissions(spark: SparkSession, root: str) -> DataFrame:
+    """What each database principal may do, itself and through roles, with DENY applied."""
+    return principals.effective_permissions(load(spark, root, "database_details"), load(spark, root, "role_memberships"))
+
+
+def index_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicate, overlapping and unused indexes of all databases."""
+    return index_review.index_cleanup(load(spark, root, "database_details"), load(spark, root, "instance_properties"))
+
+
+def similar_tables(spark: SparkSession, root: str, min_percent: int = 0) -> DataFrame:
+    """Pairs of tables of one database with column names in common."""
+    return index_review.similar_tables(load(spark, root, "database_details"), min_percent)
+
+
+def integrity_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Databases without a good integrity check in the week before the latest capture."""
+    return integrity.overdue_checks(load(spark, root, "database_details"))

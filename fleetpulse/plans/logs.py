@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import logs as ops
+from fleetpulse.operators.maintenance_log import maintenance_commands
 from fleetpulse.plans.common import load
 
 
@@ -33,3 +34,8 @@ def ignore_pattern_hits(spark: SparkSession, root: str) -> DataFrame:
 def distinct_login_clients_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct client addresses of logon lines per instance and day."""
     return ops.distinct_login_clients(load(spark, root, "errorlog_lines"))
+
+
+def maintenance_log_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Index and statistics maintenance commands found in exported logs."""
+    return maintenance_commands(load(spark, root, "exported_lines"))

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DecimalType,
     IntegerType,
@@ -91,6 +92,52 @@ _DDL = {
         "member_type string, member_sid string, is_disabled boolean, create_date timestamp_ntz, "
         "captured_at timestamp_ntz"
     ),
+    "instance_properties": (
+        "instance_name string, machine_name string, product_version string, edition string, start_time timestamp_ntz, "
+        "cpu_count int, numa_nodes int, physical_memory_mb bigint, max_server_memory_mb bigint, max_dop int, "
+        "captured_at timestamp_ntz"
+    ),
+    "database_details": (
+        "instance_name string, database_name string, create_date timestamp_ntz, is_accessible boolean, "
+        "create_version int, check_flags int, captured_at timestamp_ntz"
+    ),
+    "exported_lines": "instance_name string, log_name string, line_no bigint, text string, captured_at timestamp_ntz",
+    "restore_requests": (
+        "request_id bigint, source_instance string, source_database string, target_instance string, "
+        "target_database string, restore_time timestamp_ntz, with_replace boolean, last_restore_type string, "
+        "redo_start_lsn decimal(25,0), differential_base_lsn decimal(25,0)"
+    ),
+}
+
+# Columns that hold lists: of plain values, or of structs with the given fields.
+_LISTS = {
+    "instance_properties": {
+        "waits": (
+            "wait_type string, category string, is_ignorable boolean, waiting_tasks_count bigint, wait_time_ms bigint, "
+            "signal_wait_time_ms bigint"
+        ),
+        "statements": (
+            "database_name string, query_hash string, statement_text string, execution_count bigint, "
+            "total_elapsed_us bigint, total_cpu_us bigint, total_logical_reads bigint, total_logical_writes bigint"
+        ),
+    },
+    "database_details": {
+        "last_known_good": "timestamp_ntz",
+        "permissions": (
+            "grantee_name string, grantee_type string, securable_class string, schema_name string, object_name string, "
+            "column_name string, permission string, state string"
+        ),
+        "indexes": (
+            "schema_name string, table_name string, index_id int, index_name string, index_type string, "
+            "is_filtered boolean, used_pages bigint, user_seeks bigint, user_scans bigint, user_lookups bigint, "
+            "user_updates bigint"
+        ),
+        "index_columns": (
+            "schema_name string, table_name string, index_id int, column_name string, is_descending boolean, "
+            "is_included boolean"
+        ),
+    },
+    "restore_requests": {"target_files": "string"},
 }
 
 _TYPES = {
@@ -114,6 +161,9 @@ def _struct(columns: str) -> StructType:
 
 
 SCHEMAS: dict[str, StructType] = {name: _struct(ddl) for name, ddl in _DDL.items()}
+for _table, _columns in _LISTS.items():
+    for _name, _items in _columns.items():
+        SCHEMAS[_table].add(_name, ArrayType(_TYPES[_items] if _items in _TYPES else _struct(_items)))
 
 # The eleven capture tables that a snapshot holds (the build catalog is a lookup table).
 CAPTURE_TABLES = [

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "server_registry", "build_catalog", "log_ignore_patterns", "errorlog_lines", "backup_history", "job_catalog",
     "job_history", "database_catalog", "file_stats", "disk_volumes", "service_states", "role_memberships",
+    "instance_properties", "database_details", "exported_lines", "restore_requests",
 ]
 
 
