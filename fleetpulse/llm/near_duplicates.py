@@ -5,10 +5,10 @@
    bin is full, so a short text fills all coordinates as a long one does.
 2. Documents with equal sets are one text from here on. Texts that agree on a whole band of the
    sketch share a bucket.
-3. The smallest id of each bucket is compared with the others, on full sets, and links join
-   components. Where a bucket still holds several, its texts outside the main component are compared
-   with those of other components: sketches first, block by block, then full sets. No group of copies
-   is expanded into its pairs, and no link inside a bucket is left out.
+3. One text of each bucket is compared with the others, on full sets, and links join components. Where a
+   bucket still holds several, one task gets its texts, or two parts of them, and compares those of
+   different components: sketches first, then full sets. It returns only links that join two components,
+   so no group is expanded into its pairs, and no two texts of a bucket stay apart that a link joins.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from fleetpulse.operators.common import materialize
 # 32 bands of 4 coordinates miss a pair of similarity 0.85 once in 10**10 times, one of 0.8 once in 10**7.
 BANDS, BAND = 32, 4
 BINS = BANDS * BAND
-# Texts outside a bucket's main component that are compared first, and texts in one block of a comparison.
-FEW, PART = 8, 512
+# Rounds in which one text of each bucket is compared with the others, and bytes of text in a part of a bucket.
+PIVOTS, PART_BYTES = 2, 4 << 20
 # Sketches of similar sets agree less often than the sets by this share once in 10**5 times or less.
 SLACK = 0.16
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -68,65 +68,74 @@ def _shared(buckets: DataFrame) -> DataFrame:
 
 def _components(docs: DataFrame, buckets: DataFrame, signatures: DataFrame, words: int, percent: int) -> DataFrame:
     """(text_id, component) of every text that is linked with a smaller id."""
-    wanted = buckets.select(F.col("text_id").alias("doc_id")).distinct()
-    bodies = materialize(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    # Each bucket's smallest id is the original of most groups of copies: it is everyone's first pivot.
-    least = buckets.groupBy("bucket").agg(F.min_by(F.struct(F.col("text_id").alias("a"), F.col("n_shingles").alias("n_a")), "text_id").alias("p"))
+    wanted = buckets.select("text_id").distinct().join(signatures, "text_id")
+    bodies = materialize(
+        docs.withColumnRenamed("doc_id", "text_id").join(wanted, "text_id").dropDuplicates(["text_id"])
+        .withColumn("bytes", F.octet_length("text"))
+    )
     alike = f"a <> b AND 100 * least(n_a, n_b) >= {int(percent)} * greatest(n_a, n_b)"
     others = buckets.withColumnsRenamed({"text_id": "b", "n_shingles": "n_b"})
-    pairs = others.join(least.select("bucket", "p.*"), "bucket").filter(alike)
-    links = materialize(_confirm(pairs, bodies, words, percent))
-    # A few texts outside the main component settle most of what is left, then come all of them.
-    for outsiders in (FEW, None):
+    now, links = buckets, None
+    for _ in range(PIVOTS):
+        # First the smallest id, the original of most groups of copies; then the smallest outside the main component.
+        pivot = now.groupBy("bucket").agg(F.min_by(F.struct(F.col("text_id").alias("a"), F.col("n_shingles").alias("n_a")), "text_id").alias("p"))
+        found = _confirm(others.join(pivot.select("bucket", "p.*"), "bucket").filter(alike), bodies, words, percent)
+        links = materialize(found if links is None else links.union(found))
         labels = connect(links).select(F.col("node").alias("text_id"), "component")
-        now = buckets.filter("size > 2").join(labels, "text_id", "left")
-        now = now.withColumn("component", F.coalesce("component", "text_id"))
-        mixed = now.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).filter("main < other")
-        now = materialize(now.join(mixed.select("bucket", "main"), "bucket").join(signatures, "text_id"))
-        if not now.take(1):
+        own = buckets.filter("size > 2").join(labels, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+        mixed = own.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("other")).filter("main < other")
+        mixed = materialize(own.join(mixed.select("bucket", "main"), "bucket"))
+        if not mixed.take(1):
             return labels
-        pairs = _look_alikes(now, outsiders, percent)
-        links = materialize(links.union(_confirm(pairs, bodies, words, percent)))
-    return connect(links).select(F.col("node").alias("text_id"), "component")
+        now = mixed.filter("component <> main")
+    part = F.pmod(F.xxhash64("text_id"), F.col("parts"))
+    cells = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda q: F.struct(F.least("part", q).alias("i"), F.greatest("part", q).alias("j"))))
+    rows = mixed.select("bucket", "text_id", "component").join(bodies, "text_id")
+    parts = mixed.join(bodies.select("text_id", "bytes"), "text_id").groupBy("bucket").agg(F.ceil((F.sum("bytes") + 1) / PART_BYTES).alias("parts"))
+    dealt = rows.join(parts, "bucket").withColumn("part", part).withColumn("cell", cells)
+    joined = dealt.select("bucket", "cell", "part", "text_id", "component", "signature", "text").groupBy("bucket", "cell").applyInArrow(
+        lambda table: _joining_links(table, words, percent), "a long, b long"
+    )
+    return connect(links.union(joined)).select(F.col("node").alias("text_id"), "component")
 
 
-def _look_alikes(now: DataFrame, outsiders: int | None, percent: int) -> DataFrame:
-    """(a, b) of texts in one bucket but not in one component, one outside the main one, with similar sketches.
+def _joining_links(table: pa.Table, words: int, percent: int) -> pa.Table:
+    """Links between texts of different components that are enough to join all components with a link.
 
-    With ``outsiders`` only about so many texts outside the main component are compared in each bucket.
+    Of two different parts, only pairs with one text of each are compared.
     """
-    part = F.pmod(F.xxhash64("text_id"), F.ceil(F.col("size") / PART)).alias("part")
-    rows = F.collect_list(F.struct("text_id", "component", "signature"))
-    outside = now.filter("component <> main")
-    if outsiders:
-        outside = outside.filter(F.pmod(F.xxhash64("text_id", F.lit(1)), F.col("size")) < outsiders)
-    left = outside.groupBy("bucket", part).agg(rows.alias("a")).select("bucket", "a")
-    right = now.groupBy("bucket", part).agg(rows.alias("b")).select("bucket", "b")
-    return left.join(right, "bucket").select("a", "b").mapInArrow(
-        lambda batches: (_compare(b["a"][i], b["b"][i], percent) for b in batches for i in range(len(b))), "a long, b long"
-    )
-
-
-def _compare(left: pa.Scalar, right: pa.Scalar, percent: int) -> pa.RecordBatch:
-    """Pairs of other components whose signatures agree nearly as often as similar sets do."""
-    (a, own_a, sign_a), (b, own_b, sign_b) = (
-        (
-            v.field("text_id").to_numpy(), v.field("component").to_numpy(),
-            np.frombuffer(b"".join(v.field("signature").to_pylist()), np.uint8).reshape(-1, BINS),
-        )
-        for v in (left.values, right.values)
-    )
-    least = BINS * (percent / 100 - SLACK)
-    found = [np.flatnonzero(((sign_b == s).sum(axis=1) >= least) & (own_b != own)) for s, own in zip(sign_a, own_a)]
-    place = np.repeat(np.arange(len(a)), [len(f) for f in found])
-    return pa.record_batch({"a": a[place], "b": b[np.concatenate(found)]})
+    n = len(table)
+    ids, component, part = (table[c].to_numpy().copy() for c in ("text_id", "component", "part"))
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(n, BINS)
+    owner, keys = _shingles(table["text"], words)
+    count = np.bincount(owner, minlength=n)
+    first = np.append(0, np.cumsum(count))
+    across, least, links = part.min() < part.max(), BINS * (percent / 100 - SLACK), []
+    for a in range(n - 1):
+        open_ = (component[a + 1 :] != component[a]) & (100 * np.minimum(count[a + 1 :], count[a]) >= percent * np.maximum(count[a + 1 :], count[a]))
+        if across:
+            open_ &= part[a + 1 :] != part[a]
+        near = np.flatnonzero(open_) + a + 1
+        near = near[(signatures[near] == signatures[a]).sum(axis=1) >= least]
+        if not len(near):
+            continue
+        own = keys[first[a] : first[a + 1]]
+        places = np.repeat(first[near] - np.append(0, np.cumsum(count[near])[:-1]), count[near]) + np.arange(count[near].sum())
+        place = np.minimum(np.searchsorted(own, keys[places]), len(own) - 1)
+        both = np.bincount(np.repeat(np.arange(len(near)), count[near]), own[place] == keys[places], len(near)).astype(np.int64)
+        for b in near[100 * both >= percent * (count[near] + count[a] - both)]:
+            if component[b] != component[a]:
+                links.append((ids[a], ids[b]))
+                component[component == component[b]] = component[a]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
 def _confirm(pairs: DataFrame, bodies: DataFrame, words: int, percent: int) -> DataFrame:
     """The distinct pairs (a, b) whose full sets of shingles are similar enough."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    texts = pairs.join(bodies.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        bodies.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"
+    texts = pairs.join(bodies.select(F.col("text_id").alias("b"), F.col("text").alias("text_b")), "b").join(
+        bodies.select(F.col("text_id").alias("a"), F.col("text").alias("text_a")), "a"
     )
     return texts.select("a", "b", "text_a", "text_b").mapInArrow(
         lambda batches: (_similar(part, words, percent) for b in batches for part in slices(b)), "a long, b long"

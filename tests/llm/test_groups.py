@@ -2,6 +2,10 @@
 
 import re
 
+import numpy as np
+import pytest
+
+from fleetpulse.llm import near_duplicates
 from fleetpulse.llm.components import connect
 from fleetpulse.llm.near_duplicates import near_duplicate_groups
 from fleetpulse.llm.vector_search import nearest_vectors
@@ -28,6 +32,29 @@ def test_groups_match_all_pairs(odd_docs):
     assert near_duplicate_groups(odd_docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("part_bytes", [4 << 20, 2000])
+def test_groups_in_a_crowd_of_near_misses(spark, monkeypatch, part_bytes):
+    # Made up for the test: edits of one text, most of them a little too far from each other to be linked.
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", part_bytes)
+    dice = np.random.default_rng(4)
+    base = [f"w{i}" for i in range(90)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for k in dice.integers(0, 90, 1 + i % 4):
+            words[k] = f"x{dice.integers(0, 6)}"
+        texts.append(" ".join(words))
+    rows = [(i, shingles(t, 5)) for i, t in enumerate(texts)]
+    group = list(range(len(rows)))
+    for a, s in rows:
+        for b, t in rows[:a]:
+            if 100 * len(s & t) >= 80 * len(s | t) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group)) and len(set(group)) > 5
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 120)] + [(7, 7)]
     got = {r.node: r.component for r in connect(spark.createDataFrame(links, "a long, b long")).collect()}
