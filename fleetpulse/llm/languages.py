@@ -16,15 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Labelled texts per language in its dictionary, and characters of each.
-SAMPLES, SAMPLE = 64, 1500
+# Labelled texts per language in its dictionary; pieces taken from each, and characters of a piece.
+SAMPLES, PIECES, PIECE = 64, 10, 150
 BLOCK = 1000
 LEVEL = 6
 _OTHER = re.compile(r"[\W\d_]+")
 
 
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` of ``docs``, from ``SAMPLES`` texts with ``SAMPLE`` characters each at most.
+    """A dictionary for each ``lang`` of ``docs``, from ``SAMPLES`` texts at most.
+
+    A text gives ``PIECES`` pieces of ``PIECE`` characters, spread evenly from its start to its end; a
+    shorter text is taken whole.
 
     The texts are those with the smallest hash in each of as many parts of the hash range, so a common
     language or text has no more of them. Rows without language or letters are left out.
@@ -32,8 +35,13 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     key = F.xxhash64("text")
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", key.alias("key"))
     chosen = labelled.groupBy("lang", F.pmod("key", F.lit(SAMPLES)).alias("part")).agg(F.min("key").alias("key"))
-    texts = labelled.join(chosen.select("lang", "key"), ["lang", "key"]).groupBy("lang", "key").agg(
-        F.min(F.substring("text", 1, SAMPLE)).alias("text")
+    spread = F.transform(
+        F.sequence(F.lit(0), F.lit(PIECES - 1)),
+        lambda i: F.substring("text", (F.floor(i * (F.length("text") - PIECE) / (PIECES - 1)) + 1).cast("int"), F.lit(PIECE)),
+    )
+    sample = F.when(F.length("text") > PIECES * PIECE, F.array_join(spread, " ")).otherwise(F.col("text"))
+    texts = labelled.join(chosen.select("lang", "key"), ["lang", "key"]).select("lang", "key", sample.alias("text")).groupBy("lang", "key").agg(
+        F.min("text").alias("text")
     )
     content: dict[str, list[str]] = {}
     for row in texts.orderBy("lang", "key").collect():  # bounded: SAMPLES per language
@@ -86,7 +94,7 @@ def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
 
 def _classify(text: str | None, coders: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
     letters = _letters(text or "")
-    if not letters or not coders:
+    if not any(map(str.isalpha, letters)) or not coders:
         return "und", 0.0
     parts = [letters[a : a + BLOCK].encode() for a in range(0, len(letters), BLOCK)]
     sizes = sorted((sum(len(coder.compress(p)) for p in parts), lang) for lang, coder in coders.items())

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.chunks import ChunkCache
+from fleetpulse.llm.words import slices
 from fleetpulse.operators.common import materialize
 
 OPEN_WINDOWS = 16
@@ -30,13 +31,41 @@ PIECE = (
 )
 
 
-@functools.cache
-def _encoder(path: str) -> ChunkCache:
-    from tokenizers import Tokenizer
+class Encoder:
+    """The ids of texts as 32-bit numbers; most words are looked up in a cache."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cache = ChunkCache(self._ids)
+        # A line feed between words is a token of its own.
+        self.border = self._ids("\n")
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return ChunkCache(lambda s: np.array(tokenizer.encode(s, add_special_tokens=False).ids, "<u4").tobytes())
+    def _each(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, from one text with a word per line."""
+        if not words:
+            return []
+        joined = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids
+        ids = np.array(joined, "<u4")
+        ends = [*np.flatnonzero(ids == np.frombuffer(self.border, "<u4")[0]).tolist(), len(ids)]
+        raw = ids.tobytes()
+        return [raw[4 * a : 4 * b] for a, b in zip([0, *[e + 1 for e in ends]], ends)]
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        whole = [any(s in t for s in self.special) for t in texts]
+        self.cache.learn([t for t, w in zip(texts, whole) if not w], self._each)
+        for text, special in zip(texts, whole):
+            yield self._ids(text) if special else b"".join(self.cache.all(text))
+
+
+@functools.cache
+def _encoder(path: str) -> Encoder:
+    return Encoder(path)
 
 
 class Windows:
@@ -94,10 +123,11 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         windows = Windows(size, TaskContext.get().partitionId() << 36)
-        for batch in batches:
+        for batch in (part for b in batches for part in slices(b)):
             pieces = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                pieces += windows.place(doc, b"".join(encoder.all(text or "")) + end)
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+                pieces += windows.place(doc, ids + end)
             yield _batch(pieces, False)
         yield _batch([p for w in windows.open for p in w[2]], True)
 

@@ -101,19 +101,10 @@ def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return best_phrases(scored, 2000).select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
-# Kinds of toxicity, told apart by words that labelled toxic documents use; the label itself comes last.
-INSULTS = r"(?i)\b(idiot|moron|stupid|clown|loser)"
-CONTEMPT = r"(?i)\b(scum|trash|worthless|pathetic|disgusting)"
-
-
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, the probabilities of insults, contempt and toxicity at all, and the verdict."""
+    """Per document, the probabilities of good quality and, given that, of toxicity, and the verdict."""
     docs = _documents(spark, sf_dir, "doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter("toxic IS NOT NULL").select("doc_id", "toxic")
-    kinds = {"insult": INSULTS, "contempt": CONTEMPT}
-    labelled = docs.join(labels, "doc_id").select(
-        "text", *[((F.col("toxic") == 1) & F.col("text").rlike(p)).cast("int").alias(c) for c, p in kinds.items()], "toxic"
-    )
-    chain = [*kinds, "toxic"]
-    scored = predict_chain(docs, chain, fit_chain(labelled, chain))
-    return scored.select("doc_id", *[f"p_{c}" for c in chain], (F.col("p_toxic") >= 0.4).alias("toxic"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality", "toxic")
+    chain = ["quality", "toxic"]
+    scored = predict_chain(docs, chain, fit_chain(docs.join(labels, "doc_id"), chain))
+    return scored.select("doc_id", *[f"p_{c}" for c in chain], (F.col("p_toxic") >= 0.25).alias("toxic"))

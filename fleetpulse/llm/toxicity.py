@@ -25,8 +25,8 @@ SAMPLE = 4000
 STEPS = 300
 # Squared correlation times documents above which a feature counts: chance gets there once in 50,000 times.
 CHANCE = 18.0
-# Words whose features a worker keeps; bounds its memory.
-CACHE = 400_000
+# Bytes that the features of known words take in a worker, about.
+CACHE = 150_000_000
 BEGINNINGS = (4, 5, 6, 8)
 _WORD = re.compile(r"[^\W\d_]+")
 # Scripts that write words without spaces between them; many of their words have two or three letters.
@@ -39,21 +39,25 @@ class WordFeatures(dict):
     Long words can be compounds, and clauses in scripts without spaces; their pieces count from every place.
     """
 
-    def __missing__(self, word: str) -> set[int]:
-        if len(self) >= CACHE:
+    size = 0
+
+    def __missing__(self, word: str) -> np.ndarray:
+        if self.size >= CACHE:
             self.clear()
+            self.size = 0
         pieces = {word[:n] for n in BEGINNINGS}
         inner = BEGINNINGS if len(word) > BEGINNINGS[-1] else ()
         if _UNPARTED.search(word):
             inner = (2, 3, *inner)
         pieces.update(word[i : i + n] for n in inner for i in range(len(word) - n + 1))
-        self[word] = found = {zlib.crc32(p.encode()) % FEATURES for p in pieces}
+        self[word] = found = np.array([zlib.crc32(p.encode()) % FEATURES for p in pieces], np.int32)
+        self.size += 300 + len(word) + found.nbytes
         return found
 
     def of(self, text: str | None) -> np.ndarray:
         """The distinct features of a whole text."""
         words = set(_WORD.findall((text or "").lower()))
-        return np.fromiter(set().union(*map(self.__getitem__, words)), np.int64)
+        return np.unique(np.concatenate([np.empty(0, np.int32), *map(self.__getitem__, words)])).astype(np.int64)
 
 
 @dataclass

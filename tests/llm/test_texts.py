@@ -43,11 +43,15 @@ def test_token_counts_keep_rows_and_columns(odd_docs):
 
 def test_packing_is_an_exact_cut_of_all_ids(odd_docs):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    docs = odd_docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    # Made up for the test: the name of a special token inside a text, and white space of all kinds.
+    extra = [(900, "a <|endoftext|> b"), (901, " a\n b \n\nc\td  e\u00a0f \n"), (902, "c\n c c\n\n c")]
+    docs = odd_docs.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).select("doc_id", "text")
+    docs = docs.union(docs.sparkSession.createDataFrame(extra, docs.schema))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for p in pack_documents(docs, size=128).collect():
         pieces[p.doc_id].append(p)
         sequences[p.sequence_id].append((p.offset, p.length))
+    assert docs.filter("text LIKE '%<|endoftext|>%'").count() == 1
     for r in docs.collect():
         ids, at = [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], 0
         for p in sorted(pieces[r.doc_id], key=lambda p: p.start):
@@ -71,6 +75,15 @@ def test_languages_of_held_out_texts(spark, sf_dir):
     assert predict_language(odd, {}).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made up for the test: a text whose last part alone tells the language.
+    rows = [("x", "1 " * 40_000 + "zanzibar"), ("y", "kurz und gut"), ("y", "½ ²")]
+    found = learn_dictionaries(spark.createDataFrame(rows, "lang string, text string"))
+    assert b"zanzibar" in found["x"] and found["y"] == b"kurz und gut"
+    marks = spark.createDataFrame([("½ ²",)], "text string")
+    assert predict_language(marks, found).first().lang_pred == "und"
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made up for the test: two kinds of bad words, one of which goes with the other.
     plain = [" ".join(f"word{(i * k) % 97}x" for k in range(1, 30)) for i in range(400)]
