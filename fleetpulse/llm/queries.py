@@ -15,8 +15,9 @@ from fleetpulse.llm.repeated_bytes import remove_repeated_bytes
 from fleetpulse.llm.repeated_words import remove_repeated_passages
 from fleetpulse.llm.source_mix import mix_sources
 from fleetpulse.llm.token_counts import count_tokens
-from fleetpulse.llm.toxicity import fit_chain, predict_chain
+from fleetpulse.llm.toxicity import fit_chain, labelled_sample, predict_chain
 from fleetpulse.llm.vector_search import nearest_vectors
+from fleetpulse.operators.common import materialize
 
 
 def _documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
@@ -106,5 +107,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _documents(spark, sf_dir, "doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality", "toxic")
     chain = ["quality", "toxic"]
-    scored = predict_chain(docs, chain, fit_chain(docs.join(labels, "doc_id"), chain))
+    scored = predict_chain(docs, chain, fit_chain(materialize(labelled_sample(docs, labels, chain)), chain))
     return scored.select("doc_id", *[f"p_{c}" for c in chain], (F.col("p_toxic") >= 0.25).alias("toxic"))

@@ -106,6 +106,19 @@ def _fit(docs: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray) -> Lin
     return LinearModel(words * scale, rest[:-1], float(rest[-1]))
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, categories: list[str], most: int = SAMPLE) -> DataFrame:
+    """``text`` and labels of ``most`` distinct labelled texts: those with the smallest hashes.
+
+    Hashes meet the labels by ``doc_id``; only the chosen texts are moved. Rows with null text or labels are left out.
+    """
+    keyed = docs.filter("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("key"))
+    known = keyed.select("doc_id", "key").join(labels.select("doc_id", *categories).dropna(), "doc_id")
+    chosen = known.select("key", *categories).distinct().orderBy("key", *categories).limit(most)
+    # At most ``most`` rows are broadcast.
+    texts = keyed.select("key", "text").join(F.broadcast(chosen), "key").groupBy("key", *categories).agg(F.min("text").alias("text"))
+    return texts.select("text", *categories)
+
+
 def fit_chain(labelled: DataFrame, categories: list[str]) -> list[LinearModel]:
     """One model per category, in order; ``labelled`` has ``text`` and a 0/1 column per category.
 

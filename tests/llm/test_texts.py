@@ -13,7 +13,7 @@ from fleetpulse.llm.line_quality import clean_lines
 from fleetpulse.llm.packing import pack_documents
 from fleetpulse.llm.source_mix import draw, mix_sources
 from fleetpulse.llm.token_counts import PieceCounter, count_tokens
-from fleetpulse.llm.toxicity import SAMPLE, fit_chain, predict_chain
+from fleetpulse.llm.toxicity import SAMPLE, fit_chain, labelled_sample, predict_chain
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -104,6 +104,14 @@ def test_copies_do_not_fill_the_sample(spark):
     assert all((r.p_toxic >= 0.5) == (r.toxic == 1) for r in scored)
 
 
+def test_labelled_sample_takes_distinct_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 40}" if i % 9 else None) for i in range(200)] + [(None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i % 7 else None) for i in range(100)], "doc_id long, toxic int")
+    want = {(f"text {i % 40}", i % 2) for i in range(100) if i % 9 and i % 7}
+    assert sorted(map(tuple, labelled_sample(docs, labels, ["toxic"]).collect())) == sorted(want)
+    assert labelled_sample(docs, labels, ["toxic"], most=10).count() == 10
+
+
 def test_toxic_words_late_in_long_runs_of_letters(spark):
     # Made up for the test: clauses without spaces, some with a word that stands for a bad one.
     signs = np.random.default_rng(9).integers(0x4E00, 0x5E00, (400, 24))
