@@ -59,7 +59,7 @@ def disk_inventory(disks: DataFrame, files: DataFrame, exclude: list[str] | None
         "label",
         "capacity_bytes",
         "free_bytes",
-        F.round(100 * F.col("free_bytes") / F.col("capacity_bytes"), 2).alias("percent_free"),
+        F.round(F.try_divide(100 * F.col("free_bytes"), F.col("capacity_bytes")), 2).alias("percent_free"),
         "file_system",
         "block_size",
         F.coalesce("has_database_files", F.lit(False)).alias("has_database_files"),

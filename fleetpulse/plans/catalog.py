@@ -33,7 +33,7 @@ def build_resolution(spark: SparkSession, root: str) -> DataFrame:
     return builds.resolve_build(load(spark, root, "database_catalog"), load(spark, root, "build_catalog"))
 
 
-def build_compliance(spark: SparkSession, root: str, minimum_build: str | None = None, max_behind: tuple[int, int] | None = None, latest: bool | None = None) -> DataFrame:
+def build_compliance(spark: SparkSession, root: str, minimum_build: str | None = None, max_behind: int | tuple[int, int] | None = None, latest: bool | None = None) -> DataFrame:
     """Each build against one patch policy (the latest build by default)."""
     if minimum_build is None and max_behind is None and latest is None:
         latest = True
