@@ -110,3 +110,46 @@ def instances_by_version(servers: DataFrame) -> DataFrame:
         .groupBy("environment", "sql_version")
         .agg(F.count("sql_version").alias("instance_count"))
     )
+
+
+def registry_audit(servers: DataFrame, properties: DataFrame, builds: DataFrame, days: int = 7) -> DataFrame:
+    """The registry compared with captured instance properties: one row per instance and finding.
+
+    ``registered_twice``; ``not_captured`` in the ``days`` up to the latest capture of all, though selected for
+    collection; ``not_registered``; ``wrong_version``: another version than the captured build belongs to.
+    ``server_ids`` are the registry rows behind a finding.
+    """
+    def release(build: str) -> Column:
+        return F.transform(F.slice(F.split(build, r"\."), 1, 2), lambda part: part.try_cast("int"))
+
+    versions = builds.groupBy(release("build").alias("release")).agg(F.min("version_name").alias("captured_version"))
+    seen = properties.groupBy(fold_name("instance_name").alias("instance")).agg(
+        F.max("captured_at").alias("last"), F.max_by(release("product_version"), "captured_at").alias("release")
+    )
+    since = properties.agg((F.max("captured_at") - F.make_dt_interval(F.lit(days))).alias("since")).scalar()
+    seen = seen.withColumn("recent", F.col("last") >= since).join(versions, "release", "left")
+    rows = servers.select(
+        fold_name("instance_name").alias("instance"), "server_id", instance_filter("base").alias("selected"), fold_name("sql_version").alias("version")
+    ).join(seen, "instance", "full")
+
+    def ids(condition: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, F.col("server_id"))))
+
+    captured = fold_name("captured_version")
+    found = rows.groupBy("instance").agg(
+        F.max("captured_version").alias("captured_version"),
+        ids(F.lit(True)).alias("all"),
+        ids(F.col("selected") & ~F.coalesce("recent", F.lit(False))).alias("unseen"),
+        ids(captured.isNotNull() & ~captured.eqNullSafe(F.col("version"))).alias("wrong"),
+    )
+    findings = F.array(*[
+        F.struct(F.lit(name).alias("finding"), F.col(column).alias("server_ids"), applies.alias("applies"))
+        for name, column, applies in [
+            ("registered_twice", "all", F.size("all") > 1),
+            ("not_captured", "unseen", F.size("unseen") > 0),
+            ("not_registered", "all", F.size("all") == 0),
+            ("wrong_version", "wrong", F.size("wrong") > 0),
+        ]
+    ])
+    found = found.select("instance", "captured_version", F.explode(F.filter(findings, lambda f: f["applies"])).alias("f"))
+    return found.select(F.col("instance").alias("instance_name"), "f.finding", "f.server_ids", "captured_version")

@@ -55,16 +55,27 @@ def role_edges(roles: DataFrame, grain: str = ROLE_CAPTURE_GRAIN) -> DataFrame:
     ).distinct()
 
 
+def _spelled(edges: DataFrame, names: DataFrame, side: str) -> DataFrame:
+    """``edges`` with the folded names in column ``side`` replaced by their stored spelling."""
+    same = " AND ".join(f"e.{a} <=> n.{b}" for a, b in [("instance", "instance"), ("database_name", "database_name"), (side, "key")])
+    columns = [F.col("n.name").alias(side) if c == side else F.col(f"e.{c}") for c in edges.columns]
+    return edges.alias("e").join(names.alias("n"), F.expr(same)).select(*columns)
+
+
 def role_closure(roles: DataFrame, grain: str = ROLE_CAPTURE_GRAIN, max_depth: int | None = None) -> DataFrame:
     """Every simple path from a non-role member to a role it holds through nested roles.
 
     Paths start at edges from non-role members and continue along edges whose member is a
     role; a path never visits a role twice, so cycles end (see ``graph.simple_paths``).
+    Names that differ in case only are one, returned in the first of its stored spellings.
     """
     from fleetpulse.operators.graph import simple_paths
 
-    edges = role_edges(roles, grain)
     scope = ["instance", "database_name"]
+    stored = current_roles(roles, grain).filter((F.col("scope") == "DATABASE") & F.col("role_name").isNotNull())
+    names = stored.select(*scope, F.explode(F.array("member_name", "role_name")).alias("name"))
+    names = names.groupBy(*scope, fold_name("name").alias("key")).agg(F.min("name").alias("name"))
+    edges = _spelled(_spelled(role_edges(roles, grain), names, "member"), names, "role")
     nested = edges.filter(F.col("member_is_role")).select(*scope, F.col("member").alias("src"), F.col("role").alias("dst"))
     starts = edges.filter(~F.col("member_is_role")).select(*scope, F.col("member").alias("src"), F.col("role").alias("dst"))
     paths = simple_paths(nested, starts, scope, max_depth)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpulse.operators import builds, databases, index_review, integrity, principals, security
+from fleetpulse.operators import builds, database_history as history, databases, index_review, integrity, principals, security
 from fleetpulse.plans.common import load
+from fleetpulse.session import work_dir
 
 
 def databases_by_version(spark: SparkSession, root: str) -> DataFrame:
@@ -93,3 +94,10 @@ def similar_tables(spark: SparkSession, root: str, min_percent: int = 0) -> Data
 def integrity_findings(spark: SparkSession, root: str) -> DataFrame:
     """Databases without a good integrity check in the week before the latest capture."""
     return integrity.overdue_checks(load(spark, root, "database_details"))
+
+
+def database_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Periods without a change in each database's settings, kept at ``table`` (a new one by default)."""
+    table = table or work_dir(spark, "database-history") + "/periods"
+    history.add_captures(spark, load(spark, root, "database_catalog"), table)
+    return history.read_history(spark, table)

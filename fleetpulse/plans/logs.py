@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.operators import logs as ops
+from fleetpulse.operators.job_logs import failed_job_logs as job_logs
 from fleetpulse.operators.maintenance_log import maintenance_commands
 from fleetpulse.plans.common import load
 
@@ -39,3 +40,13 @@ def distinct_login_clients_approx(spark: SparkSession, root: str) -> DataFrame:
 def maintenance_log_commands(spark: SparkSession, root: str) -> DataFrame:
     """Index and statistics maintenance commands found in exported logs."""
     return maintenance_commands(load(spark, root, "exported_lines"))
+
+
+def recurring_log_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines that no ignore rule covers, boiled down to recurring messages."""
+    return ops.recurring_messages(load(spark, root, "errorlog_lines"), load(spark, root, "log_ignore_patterns"), load(spark, root, "server_registry"))
+
+
+def failed_job_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Failed job runs with what their instance logged meanwhile."""
+    return job_logs(load(spark, root, "job_history"), load(spark, root, "errorlog_lines"))

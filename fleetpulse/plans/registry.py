@@ -46,3 +46,8 @@ def ignore_rules_seed(spark: SparkSession, root: str, target: str | None = None)
     target = target or os.path.join(work_dir(spark, "ignore-rules"), "log_ignore_patterns")
     rules.write.mode("append").parquet(target)
     return rules
+
+
+def registry_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Instances registered twice, unknown, not captured or of another version than registered."""
+    return ops.registry_audit(load(spark, root, "server_registry"), load(spark, root, "instance_properties"), load(spark, root, "build_catalog"))

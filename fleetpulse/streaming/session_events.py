@@ -38,24 +38,25 @@ def session_events(lines: DataFrame, names: tuple[str, ...] = PARAMETERS) -> Dat
 class EventTable:
     """A table that takes each row once, however often and however late it arrives.
 
-    Rows are kept by day of the event. A batch is compared with the days that it touches, and only what is
+    Rows equal in the columns ``identity``, by default all, are one. They are kept by day of the column ``time``. A batch is compared with the days that it touches, and only what is
     new goes into a folder of its own. A batch that runs again after a stop replaces its folder.
     """
 
-    def __init__(self, path: str, schema: StructType):
-        self.path = path
+    def __init__(self, path: str, schema: StructType, time: str = "event_time", identity: list[str] | None = None):
+        self.path, self.time = path, time
+        self.identity = identity or schema.fieldNames()
         self.schema = StructType([*schema.fields, StructField("_batch", LongType()), StructField("_day", DateType())])
 
     def _stored(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn("_day", F.to_date("event_time"))
+        rows = batch.dropDuplicates(self.identity).withColumn("_day", F.to_date(self.time))
         if batch_id:
             days = [r[0] for r in rows.select("_day").distinct().collect()]
             touched = F.col("_day").isin([d for d in days if d]) | F.col("_day").isNull()
             stored = self._stored(batch.sparkSession).filter(touched & (F.col("_batch") != batch_id)).alias("s")
-            same = " AND ".join(f"s.`{c}` <=> n.`{c}`" for c in rows.columns)
+            same = " AND ".join(f"s.`{c}` <=> n.`{c}`" for c in [*self.identity, "_day"])
             rows = rows.alias("n").join(stored, F.expr(same), "left_anti")
         # One file per day and batch.
         rows.repartition("_day").write.mode("overwrite").partitionBy("_day").parquet(f"{self.path}/_batch={batch_id}")

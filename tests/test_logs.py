@@ -170,23 +170,69 @@ def test_next_lines_cross_block_boundaries_and_gaps(spark):
     df = spark.createDataFrame(rows, "instance_name string, log_file string, line_no long, log_date string, process_info string, text string")
     df = df.withColumn("log_date", F.col("log_date").cast("timestamp_ntz"))
     d, firsts = ops.next_lines(df, block=4)
+    following = F.coalesce("next", "next_block")
     got = {
-        (r.instance, r.log_file, r.line_no): r.next_line
+        (r.instance, r.log_file, r.line_no): (r.next_line, r.next_text)
         for r in d.join(firsts, ["instance", "log_file", "block"], "left")
-        .select("instance", "log_file", "line_no", F.coalesce("next_in_block", "next_block_first").alias("next_line"))
+        .select("instance", "log_file", "line_no", following["line_no"].alias("next_line"), following["text"].alias("next_text"))
         .collect()
     }
-    texts = {
-        (r.instance, r.log_file, r.line_no): r.next_text
-        for r in d.join(firsts, ["instance", "log_file", "block"], "left")
-        .select("instance", "log_file", "line_no",
-                F.when(F.col("next_in_block").isNotNull(), F.col("next_text_in_block"))
-                .otherwise(F.col("next_block_first_text")).alias("next_text"))
-        .collect()
-    }
-    assert texts == {k: (f"t{v}" if v is not None else None) for k, v in got.items()}
+    assert all(text == (f"t{n}" if n is not None else None) for n, text in got.values())
+    got = {k: n for k, (n, _) in got.items()}
     expected = {}
     for (inst, f), ns in numbers.items():
         for i, n in enumerate(ns):
             expected[(inst, f, n)] = ns[i + 1] if i + 1 < len(ns) else None
     assert got == expected
+
+
+def test_error_lines_that_share_a_number_all_stay(spark):
+    # Made-up log lines for the test.
+    rows = [("S", "ERRORLOG", n, "2026-10-01 10:00:00", "x", t) for n, t in [
+        (1, "Error: 1, Severity: 2, State: 3."), (1, "Error: 4, Severity: 5, State: 6."), (1, "plain"), (2, "b"), (2, "a")]]
+    df = spark.createDataFrame(rows, "instance_name string, log_file string, line_no long, log_date string, process_info string, text string")
+    got = ops.parse_error_records(df).select("error_number", "message").collect()
+    assert sorted(map(tuple, got)) == [(1, "a"), (4, "a")]
+
+
+def plain_message(text):
+    words = re.sub("'[^']*'", "'?'", text)
+    words = [w for w in re.split("[ \\t\\n\\r\\v\\f\u00a0]", words) if w]
+    out = []
+    for i, w in enumerate(words):
+        if re.search("[0-9]", w) and not (i == 1 and words[0] == "Error:"):
+            w = "#"
+        if w != "#" or out[-1:] != ["#"]:
+            out.append(w)
+    return " ".join(out)
+
+
+def test_general_message(spark):
+    # Made-up log lines for the test.
+    texts = ["Error: 18, Severity: 14, State: 8.", "a 1 2 #  3x\u00a0'b c' 'd", "'' '1' 7", "1 Error: 2", "# # #x y9 # 5", "Error: 5 6 7", "x Error: 8",
+             "'a' b 'c d' e'", " \t1\n2 ", "Error:  9 z", "w" * 5000 + " 1" * 5000]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.m for r in df.select("text", ops.general_message("text").alias("m")).collect()} == {t: plain_message(t) for t in texts}
+
+
+def test_recurring_messages_match_plain_version(spark, odd_dir):
+    rules, active = defaultdict(set), set()
+    for r in pq.read_table(os.path.join(odd_dir, "log_ignore_patterns.parquet")).to_pylist():
+        if r["text_status"] == 1:
+            rules[r["instance_name"].strip(" ").upper()].add(r["pattern"])
+    for r in pq.read_table(os.path.join(odd_dir, "server_registry.parquet")).to_pylist():
+        if r["active_status"] == 1 and r["sql_access"] == 1 and r["is_enabled"]:
+            active.add(r["instance_name"].strip(" ").upper())
+    lines = {
+        (r["instance_name"].strip(" ").upper(), r["log_file"], r["line_no"], r["log_date"], r["process_info"], r["text"])
+        for r in pq.read_table(os.path.join(odd_dir, "errorlog_lines.parquet")).to_pylist()
+    }
+    groups = defaultdict(list)
+    for line in lines:
+        inst, text = line[0], line[5]
+        if inst in active and text and plain_message(text) and not any(like(text, p) for p in rules[inst]):
+            groups[plain_message(text)].append(line)
+    expected = {
+        (m, len(g), len({x[0] for x in g}), len({x[3].date() for x in g}), min(x[3] for x in g), max(x[3] for x in g)) for m, g in groups.items()
+    }
+    assert {tuple(r) for r in plans.recurring_log_messages(spark, odd_dir).collect()} == expected

@@ -58,12 +58,12 @@ def test_role_closure_diamond_cycle_and_case(spark):
     ]
     got = {tuple(r) for r in security.role_closure(role_rows(spark, rows)).collect()}
     assert got == {
-        ("SRV", "db1", "ALICE", "R_A", 1, "ALICE > R_A"),
-        ("SRV", "db1", "ALICE", "R_B", 1, "ALICE > R_B"),
-        ("SRV", "db1", "ALICE", "R_TOP", 2, "ALICE > R_A > R_TOP"),
-        ("SRV", "db1", "ALICE", "R_TOP", 2, "ALICE > R_B > R_TOP"),
-        ("SRV", "db1", "ALICE", "R_A", 3, "ALICE > R_B > R_TOP > R_A"),
-        ("SRV", "db2", "BOB", "R_A", 1, "BOB > R_A"),
+        ("SRV", "db1", "Alice", "R_A", 1, "Alice > R_A"),
+        ("SRV", "db1", "Alice", "r_b", 1, "Alice > r_b"),
+        ("SRV", "db1", "Alice", "r_top", 2, "Alice > R_A > r_top"),
+        ("SRV", "db1", "Alice", "r_top", 2, "Alice > r_b > r_top"),
+        ("SRV", "db1", "Alice", "R_A", 3, "Alice > r_b > r_top > R_A"),
+        ("SRV", "db2", "bob", "r_a", 1, "bob > r_a"),
     }
 
 
@@ -75,7 +75,14 @@ def test_role_closure_matches_depth_first_search(spark, request, root_fixture):
     expected = brute_paths(edges)
     got = [tuple(r) for r in catalog.role_closure(spark, root).collect()]
     assert len(got) == len(set(got))
-    assert set(got) == expected
+
+    def fold(name):
+        return name.strip(" ").upper()
+
+    folded = {(i, d, fold(m), fold(r), n, " > ".join(map(fold, c.split(" > ")))) for i, d, m, r, n, c in got}
+    assert len(folded) == len(got) and folded == expected
+    stored = roles.select("member_name").union(roles.select("role_name")).distinct().collect()
+    assert {name for r in got for name in r[5].split(" > ")} <= {r[0] for r in stored}
 
 
 def test_percentiles_are_data_values_within_rank_tolerance(spark, sf_dir):
