@@ -4,7 +4,6 @@ from collections import Counter
 
 import pytest
 
-from fleetpulse.session import work_dir
 from fleetpulse.sources.csv import export_csv, import_files
 
 # Made-up values that are hard to keep through a text file.
@@ -12,8 +11,8 @@ VALUES = [("a,b", 'say "x"'), (" outer ", "two\nlines"), (None, ""), ("", None),
 
 
 @pytest.fixture
-def folder(spark):
-    return work_dir(spark, "import-files-test")
+def folder(tmp_path):
+    return str(tmp_path)
 
 
 def rows(df):

@@ -1,9 +1,11 @@
 """Error-log jobs against plain-Python statements of the same rules."""
 
 import os
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
