@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from fleetpulse.operators.common import materialize
 
-QUERY_BLOCK, VECTOR_BLOCK = 512, 4096
+QUERY_BLOCK, VECTOR_BLOCK = 2048, 4096
+ROWS = 256  # queries scored at once, which bounds a task's memory
 BINS = 2048
-_EXACT = 1 << 53  # whole numbers below are exact as doubles
+# Whole numbers below are exact as floats and as doubles.
+_FLOAT, _DOUBLE = 1 << 24, 1 << 53
 
 
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -36,7 +38,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10) -> Data
     queries = queries.withColumnRenamed("rows", "queries").withColumnRenamed("block", "q")
     queries = queries.withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1))))
     vectors = vectors.withColumnRenamed("block", "v").withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))))
-    pairs = queries.join(vectors, ["q", "v"])
+    # Copies of the blocks are many times the table that the planner sees, so neither side may be broadcast.
+    pairs = queries.hint("merge").join(vectors.hint("merge"), ["q", "v"])
     # The k-th best score of a query lies from its low to low + width - 1; fewer than k are above.
     width = BINS ** max(1, math.ceil(math.log(2 * limit + 1, BINS)))
     lows = None
@@ -88,48 +91,58 @@ def _matrix(rows: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
 
 def _each(score: Callable, k: int, low: int, step: int) -> Callable:
     """Runs ``score`` on the scores of each pair of blocks."""
+    number = np.float32 if abs(low) < _FLOAT else np.float64 if abs(low) < _DOUBLE else np.int64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 (query_ids, a), (ids, b) = _matrix(batch["queries"][i]), _matrix(batch["rows"][i])
                 width = min(a.shape[1], b.shape[1])
-                a, b = a[:, :width], b[:, :width]
-                if abs(low) < _EXACT:
-                    scores = (a.astype(float) @ b.T.astype(float)).astype(np.int64)
-                else:
-                    scores = a @ b.T
-                lows = np.full(len(a), low)
-                for bound in batch["lows"][i].as_py() or []:
-                    lows[bound["place"]] = bound["low"]
                 order = np.argsort(ids, kind="stable")
-                other = query_ids[:, None] != ids[order]
-                yield score(batch["q"][i].as_py(), query_ids, ids[order], scores[:, order], other, lows, step, k)
+                a, b, ids = a[:, :width].astype(number), b[order, :width].astype(number).T, ids[order]
+                lows, bounds = np.full(len(a), low), batch["lows"][i].values
+                if bounds is not None:
+                    lows[bounds.field("place").to_numpy()] = bounds.field("low").to_numpy()
+                for start in range(0, len(a), ROWS):
+                    part = slice(start, start + ROWS)
+                    found = _candidates(a[part] @ b, query_ids[part], ids, lows[part], k)
+                    yield score(batch["q"][i].as_py(), start, query_ids, ids, *found, lows, step, k)
 
     return run
 
 
-def _count(q, query_ids, ids, scores, other, lows, step, k) -> pa.RecordBatch:
+def _candidates(scores: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, lows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Row, column and score of all that reach their query's bound and may be among the ``k`` best of the block."""
+    bound = lows
+    if scores.shape[1] > 16 * k:
+        # The k-th best of some other vectors is a lower bound of the k-th best of all.
+        some = np.where(query_ids[:, None] != ids[: 16 * k], scores[:, : 16 * k], lows[:, None])
+        bound = np.maximum(lows, np.partition(some, -k, axis=1)[:, -k].astype(np.int64))
+    row, column = np.nonzero(scores >= bound.astype(scores.dtype)[:, None])
+    other = query_ids[row] != ids[column]
+    row, column = row[other], column[other]
+    return row, column, scores[row, column].astype(np.int64)
+
+
+def _count(q, start, query_ids, ids, row, column, scores, lows, step, k) -> pa.RecordBatch:
     """Scores per query and bin, from the top down to the block's own k-th best; the top bin takes all above."""
-    bins = np.minimum((scores - lows[:, None]) // step, BINS)
-    valid = other & (bins >= 0)
-    place = np.broadcast_to(np.arange(len(scores))[:, None], bins.shape)
-    counts = np.bincount(place[valid] * (BINS + 1) + bins[valid], minlength=len(scores) * (BINS + 1)).reshape(len(scores), -1)
+    bins = np.minimum((scores - lows[start + row]) // step, BINS)
+    counts = np.bincount(row * (BINS + 1) + bins, minlength=ROWS * (BINS + 1)).reshape(ROWS, -1)
     above = np.cumsum(counts[:, ::-1], axis=1)[:, ::-1] - counts
-    place, found = np.nonzero((counts > 0) & (above < k))
+    row, found = np.nonzero((counts > 0) & (above < k))
     return pa.record_batch({
-        "q": pa.array([q] * len(place), pa.int32()), "place": place.astype(np.int32), "low": lows[place],
-        "bin": found, "n": counts[place, found],
+        "q": pa.array([q] * len(row), pa.int32()), "place": (start + row).astype(np.int32), "low": lows[start + row],
+        "bin": found, "n": counts[row, found],
     })
 
 
-def _reaching(q, query_ids, ids, scores, other, lows, step, k) -> pa.RecordBatch:
+def _reaching(q, start, query_ids, ids, row, column, scores, lows, step, k) -> pa.RecordBatch:
     """The vectors that reach their query's bound, at most k from one block."""
-    found = [np.flatnonzero(o & (s >= low)) for s, o, low in zip(scores, other, lows)]
-    found = [f[np.argsort(-s[f], kind="stable")[:k]] for f, s in zip(found, scores)]
-    place = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    column = np.concatenate(found) if found else np.empty(0, np.int64)
+    order = np.lexsort((column, -scores, row))
+    row, column, scores = row[order], column[order], scores[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < k
+    row, column = start + row[best], column[best]
     return pa.record_batch({
-        "q": pa.array([q] * len(place), pa.int32()), "place": place.astype(np.int32), "query_id": query_ids[place],
-        "vec_id": ids[column], "score": scores[place, column],
+        "q": pa.array([q] * len(row), pa.int32()), "place": row.astype(np.int32), "query_id": query_ids[row],
+        "vec_id": ids[column], "score": scores[best],
     })

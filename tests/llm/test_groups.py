@@ -73,3 +73,11 @@ def test_nearest_vectors_match_sorting(spark):
     got = nearest_vectors(table.filter("vec_id % 20 = 0"), table, k=5).collect()
     assert sorted(map(tuple, got)) == sorted(want)
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_blocks_of_vectors_are_not_broadcast(spark):
+    table = spark.range(300).selectExpr("id AS vec_id", "array(id, id % 7) AS vector")
+    nearest = nearest_vectors(table.filter("vec_id % 20 = 0"), table)
+    assert len(nearest.collect()) == 150
+    final = nearest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin [q" in final
