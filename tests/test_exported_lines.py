@@ -124,3 +124,12 @@ def test_event_ingest_in_batches_and_after_a_stop(spark, odd_dir, tmp_path):
     # A batch that ran to its end but was not recorded runs again.
     table.write_batch(session_events(spark.read.parquet(f"{source}/2")), 4)
     assert by_text(map(tuple, table.read(spark).collect())) == want
+
+
+def test_a_batch_of_many_days_is_stored_in_few_files(spark, tmp_path):
+    events = spark.range(60).selectExpr("id AS event_id", "timestamp_ntz'2024-01-01' + make_dt_interval(int(id)) AS event_time").coalesce(1)
+    table = EventTable(str(tmp_path), events.schema)
+    for batch in range(2):
+        table.write_batch(events, batch)
+    assert len(list(tmp_path.rglob("*.parquet"))) < 20
+    assert by_text(map(tuple, table.read(spark).collect())) == by_text(map(tuple, events.collect()))
