@@ -29,6 +29,8 @@ PHRASE = "lang string, phrase string, n long, key long, shared boolean"
 PARTS = 64
 
 _LOW = np.uint64((1 << 30) - 1)
+_MARK_BITS = 23
+_MARK = np.uint64((1 << _MARK_BITS) - 1)
 
 # Bytes as they count: A to Z as a to z, and all that ends a piece of text as a line feed.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -67,12 +69,15 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, bits: int
     return frequent.select("lang", "phrase", words.alias("words"), "n")
 
 
-def _runs(table: pa.Table, longest: int, bits: int) -> tuple[np.ndarray, ...]:
-    """Key, proof, text, start and end of every run of words inside a piece of text, and of no words once per word."""
+def _runs(table: pa.Table, longest: int, bits: int, proved: bool = False) -> tuple[np.ndarray, ...]:
+    """Key, proof, text, start and end of every run of words inside a piece of text, and of no words once per word.
+
+    Unless ``proved``, keys stand in for the proofs.
+    """
     body, offsets = text_buffer(table["text"])
     body = _PLAIN[body]
     starts, ends, hashes, first = word_table(body, offsets)
-    proofs = word_table(_OTHER[body], offsets)[2]
+    proofs = word_table(_OTHER[body], offsets)[2] if proved else None
     langs = table["row"].combine_chunks().field("lang").dictionary_encode()
     seeds = np.array([int.from_bytes(hashlib.md5(x.encode()).digest()[:8]) for x in langs.dictionary.to_pylist()], np.uint64)
     seeds = seeds[np.asarray(langs.indices)] if len(seeds) else seeds
@@ -83,10 +88,9 @@ def _runs(table: pa.Table, longest: int, bits: int) -> tuple[np.ndarray, ...]:
         n = max(0, len(starts) - size + 1)
         fits = np.flatnonzero(inside(first, size) & (piece[:n] == piece[size - 1 :][:n]))
         seed = seeds[owner[fits]] + np.uint64(size)
-        found.append((
-            mix(run_hashes(hashes, size)[fits] + seed), mix(run_hashes(proofs, size)[fits] ^ seed),
-            owner[fits], starts[fits], ends[fits + size - 1],
-        ))
+        key = mix(run_hashes(hashes, size)[fits] + seed)
+        proof = mix(run_hashes(proofs, size)[fits] ^ seed) if proved else key
+        found.append((key, proof, owner[fits], starts[fits], ends[fits + size - 1]))
     keys, *rest = (np.concatenate(c) for c in zip(*found))
     return keys & np.uint64((1 << bits) - 1), *rest
 
@@ -108,23 +112,43 @@ def _send_runs(table: pa.Table, longest: int, least: int, bits: int, n: int) ->
 def _frequent(data: list[bytes], least: int) -> list[bytes | None]:
     """The runs of each sender that all senders together have ``least`` times."""
     sets = [blocks.unpack(d, np.uint32) for d in data]
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    own = [np.intersect1d(s, values[counts >= least]) for s in sets]
+    values = np.sort(np.concatenate(sets))
+    first, last = values[: max(0, len(values) - least + 1)], values[least - 1 :]
+    frequent = _distinct(first[first == last])
+    own = [s[_among(s, frequent)] for s in map(_distinct, sets)]
     return [blocks.pack(s) if len(s) else None for s in own]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Ascending values, each once."""
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are among ``known``, which ascend."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _fingerprints(table: pa.Table, answers: pa.Table, longest: int, bits: int, n: int) -> pa.Table:
     """To each bucket the frequent fingerprints of a block with their counts."""
     keys, proofs = np.empty(0, np.uint64), np.empty(0, np.uint64)
     if len(table) and len(answers):
-        keys, proofs, *_ = _runs(table, longest, bits)
+        keys, proofs, *_ = _runs(table, longest, bits, proved=True)
         found = np.concatenate([
             np.uint64(k << 30) | blocks.unpack(d, np.uint32).astype(np.uint64)
             for k, d in zip(answers["bucket"].to_pylist(), answers["data"].to_pylist())
         ])
-        kept = np.isin(_short(keys, n), found)
+        # A table of lower bits rules most runs out before the rest are looked up.
+        short, marks = _short(keys, n), np.zeros(1 << _MARK_BITS, dtype=bool)
+        marks[found & _MARK] = True
+        kept = np.flatnonzero(marks[short & _MARK])
+        kept = kept[_among(short[kept], np.sort(found))]
         keys, proofs = keys[kept], proofs[kept]
-        order = np.lexsort((proofs, keys))
+        order = np.argsort(keys)
+        if np.any((keys[order[1:]] == keys[order[:-1]]) & (proofs[order[1:]] != proofs[order[:-1]])):
+            order = np.lexsort((proofs, keys))
         keys, proofs = keys[order], proofs[order]
     new = np.ones(len(keys), dtype=bool)
     new[1:] = (keys[1:] != keys[:-1]) | (proofs[1:] != proofs[:-1])
