@@ -34,13 +34,13 @@ def _parts(line: F.Column):
     return dated, stamp, process, text
 
 
-def read_error_log(spark: SparkSession, root: str) -> DataFrame:
-    """Error-log lines of every exported log under ``root``.
+def read_error_log(spark: SparkSession, root: str, collected: bool = False) -> DataFrame:
+    """Error-log lines of every exported log under ``root``, a file or folder each or ``collected``.
 
     Returns ``instance_name, log_file, line_no, log_date, process_info, text, captured_at``
     (``captured_at`` is the file's modification time, ``line_no`` counts from 1 in each log).
     """
-    lines = scan_logs(spark, root)
+    lines = scan_logs(spark, root, collected)
     dated, stamp, process, text = _parts(F.col("line"))
     entry = F.when(dated, F.struct(stamp.cast("timestamp_ntz").alias("log_date"), process.alias("process_info")))
     lines = lines.withColumn("text", F.when(dated, text).otherwise(F.col("line")))
@@ -51,9 +51,11 @@ def read_error_log(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def export_error_log(lines: DataFrame, root: str) -> None:
+def export_error_log(lines: DataFrame, root: str, collected: bool = False) -> None:
     """Write error-log lines as text in the server's line format, one folder per instance and log.
 
+    ``collected`` writes the lines of many logs to each file, so that their number follows the amount of text.
+
     ``root`` must not exist yet.  Lines are written in ``line_no`` order (numbers themselves are not kept: reading the files
     back numbers them 1, 2, ...); a missing process is written as blanks.
     """
@@ -72,10 +74,10 @@ def export_error_log(lines: DataFrame, root: str) -> None:
     )
     # range partitions keep each log's lines in order across part files, whose names sort in
     # partition order, so a long log is written by several tasks
-    (
-        formatted.repartitionByRange("instance", "log_file", "line_no")
-        .sortWithinPartitions("instance", "log_file", "line_no")
-        .select("instance", "log_file", "value")
-        .write.partitionBy("instance", "log_file")
-        .text(root)
-    )
+    ordered = formatted.repartitionByRange("instance", "log_file", "line_no").sortWithinPartitions("instance", "log_file", "line_no")
+    if collected:
+        # A text of several lines has the names before each. A return at its very end is part of the line end.
+        line = F.explode(F.split("value", r"\r\n|\r(?!\z)|\n")).alias("line")
+        ordered.select("instance", "log_file", line).select(F.concat_ws("\t", "instance", "log_file", "line")).write.text(root)
+    else:
+        ordered.select("instance", "log_file", "value").write.partitionBy("instance", "log_file").text(root)

@@ -2,7 +2,9 @@
 
 Layout below a root folder: ``<instance>/<log file>`` (``$`` in the folder name stands for the
 ``\\`` of a named instance, ``HOST$INST``), or the partitioned form
-``instance=<instance>/log_file=<log file>/<part files>`` that Spark writes.
+``instance=<instance>/log_file=<log file>/<part files>`` that Spark writes.  A large fleet has too many
+logs for a file each: collected files hold the lines of many logs, each line after its instance, log
+file and a tab after either.  The lines of a log are in order there, by name of the file and place in it.
 
 A log is read like any text source, in splits, so a large file is spread over many tasks.  Order
 inside a log is (file, split start, position in the split).  Running values that must cross
@@ -20,15 +22,17 @@ LOG_KEY = ["instance_name", "log_file"]
 SPLIT_KEY = LOG_KEY + ["_file", "_block"]
 
 
-def scan_logs(spark: SparkSession, root: str) -> DataFrame:
+def scan_logs(spark: SparkSession, root: str, collected: bool = False) -> DataFrame:
     """Lines of every log under ``root`` with their split and position: ``instance_name,
     log_file, _file, _block, _seq, line, captured_at`` (the file's modification time)."""
     raw = spark.read.option("basePath", root).text(root)
     partitioned = "instance" in raw.columns and "log_file" in raw.columns
-    if not partitioned:
+    if not partitioned and not collected:
         raw = spark.read.option("recursiveFileLookup", "true").text(root)
-    path = F.col("_metadata.file_path")
-    if partitioned:
+    path, line = F.col("_metadata.file_path"), F.col("value")
+    if collected:
+        instance, log_file, line = (F.split("value", "\t", 3)[i] for i in range(3))
+    elif partitioned:
         instance, log_file = F.col("instance").cast("string"), F.col("log_file").cast("string")
     else:
         elements = F.split(path, "/")
@@ -39,7 +43,7 @@ def scan_logs(spark: SparkSession, root: str) -> DataFrame:
         path.alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
+        line.alias("line"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("captured_at"),
     )
 

@@ -69,3 +69,18 @@ def test_split_boundaries_carry_line_numbers_and_entries(spark, tmp_path):
     for r in rows[1::2]:
         i = (r.line_no - 2) // 2
         assert r.text == f"  detail of entry {i}" and r.process_info == f"spid{i % 90}"
+
+
+def test_collected_logs_equal_those_in_folders_of_their_own(spark, tmp_path):
+    text = F.element_at(F.array(*map(F.lit, ["a\tb", "two\nlines", "", "  x ", "end\r", "y\r\n\rz"])), (F.col("id") % 6 + 1).cast("int"))
+    lines = spark.range(600).select(
+        F.concat(F.lit("HOST\\I"), (F.col("id") % 40).cast("string")).alias("instance_name"), F.lit("ERRORLOG").alias("log_file"),
+        F.col("id").alias("line_no"), F.lit(T).cast("timestamp_ntz").alias("log_date"), F.lit("spid7").alias("process_info"), text.alias("text"),
+    )
+    found = []
+    for collected in (False, True):
+        root = tmp_path / str(collected)
+        export_error_log(lines, str(root), collected)
+        found.append(sorted(map(repr, read_error_log(spark, str(root), collected).drop("captured_at").collect())))
+    assert found[0] == found[1] and len(found[0]) > 600
+    assert len(list((tmp_path / "True").rglob("part-*.txt"))) < 40
