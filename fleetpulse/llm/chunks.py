@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 # A single space between two characters that are not white space always starts a new token.
 _BORDER = re.compile(r"(?<=\S)(?= \S)")
 _UNEVEN = re.compile(r" \s|\s ")
 
-_SPACE = re.compile(r"\s")
-
 # Entries that a cache holds before it starts anew; bounds the memory of a worker.
 CACHE = 1_000_000
 
@@ -40,11 +37,3 @@ class ChunkCache(dict):
         """The values of all chunks of a text in order."""
         first, *rest = chunks(text)
         return [self.value(first), *map(self.__getitem__, rest)]
-
-    def learn(self, texts: list[str], values: Callable[[list[str]], list]) -> None:
-        """Find the values of all new chunks of some texts in one go; chunks with white space inside are left out."""
-        new = set().union(*(chunks(t)[1:] for t in texts)).difference(self)
-        plain = [c for c in new if c and not _SPACE.search(c)]
-        if len(self) + len(plain) > CACHE:
-            self.clear()
-        self.update(zip(plain, values([" " + c for c in plain])))

@@ -15,52 +15,123 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.chunks import ChunkCache
-from fleetpulse.llm.words import slices
+from fleetpulse.llm.words import SPACE, slices, text_buffer
 from fleetpulse.operators.common import materialize
 
 OPEN_WINDOWS = 16
 # Partitions whose open windows are merged in one task.
 MERGED = 256
+# Distinct pieces of text whose ids a worker keeps before it starts anew; bounds its memory.
+KNOWN = 1_000_000
 PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, left_open boolean"
 )
 
 
 class Encoder:
-    """The ids of texts as 32-bit numbers; most words are looked up in a cache."""
+    """The ids of texts as 32-bit numbers; each distinct word is tokenized once and kept in a compact table.
+
+    Texts are cut before all white space that follows other characters. No token of a byte-level vocabulary crosses
+    such a place, so a piece has the same ids wherever it stands.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.cache = ChunkCache(self._ids)
-        # A line feed between words is a token of its own.
-        self.border = self._ids("\n")
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _each(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, from one text with a word per line."""
-        if not words:
-            return []
-        joined = self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids
-        ids = np.array(joined, "<u4")
-        ends = [*np.flatnonzero(ids == np.frombuffer(self.border, "<u4")[0]).tolist(), len(ids)]
-        raw = ids.tobytes()
-        return [raw[4 * a : 4 * b] for a, b in zip([0, *[e + 1 for e in ends]], ends)]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        whole = [any(s in t for s in self.special) for t in texts]
-        self.cache.learn([t for t, w in zip(texts, whole) if not w], self._each)
-        for text, special in zip(texts, whole):
-            yield self._ids(text) if special else b"".join(self.cache.all(text))
+        # A token of a byte-level vocabulary has a character for each byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]
+        self._forget()
+
+    def _forget(self) -> None:
+        # Piece k of the table has the ids from firsts[k] to firsts[k + 1].
+        self.known, self.ids, self.firsts = pa.array([], pa.large_binary()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, null as empty."""
+        body, offsets = text_buffer(texts)
+        starts = _piece_starts(body, offsets)
+        pieces = _binary(body, np.append(starts, len(body))).dictionary_encode()
+        place = self._places(pieces.dictionary)[pieces.indices.to_numpy()]
+        ids, ends = _runs(self.ids, self.firsts[place], self.firsts[place + 1])
+        raw, ends = ids.tobytes(), (4 * np.append(0, ends)[np.searchsorted(starts, offsets)]).tolist()
+        special = np.zeros(len(texts), bool)
+        for token in self.special:
+            special |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        for k, whole in enumerate(special.tolist()):
+            yield self._each([texts[k].as_py()])[0].tobytes() if whole else raw[ends[k] : ends[k + 1]]
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the table has each of some distinct pieces; new ones are added."""
+        if len(self.known) + len(pieces) > KNOWN:
+            self._forget()
+        found = pc.index_in(pieces, self.known)
+        new = pieces.filter(found.is_null())
+        ids, counts = self._tokenized(new)
+        place = pc.fill_null(found, -1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids = np.concatenate([self.ids, ids])
+        self.firsts = np.append(self.firsts, self.firsts[-1] + np.cumsum(counts))
+        return place
+
+    def _tokenized(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in a row, and their number for each piece."""
+        body, offsets = text_buffer(pieces)
+        if not len(body):
+            return np.empty(0, np.uint32), np.zeros(len(pieces), np.int64)
+        # Pieces from within texts start with white space and end without: as one text they keep their ids.
+        inner = SPACE[body[offsets[:-1]]] & ~_after_space(body, offsets[1:])
+        joined, ends = text_buffer(pieces.filter(pa.array(inner)))
+        ids = self._each([joined.tobytes().decode()])[0]
+        reached = np.append(0, np.cumsum(self.bytes[ids]))
+        cuts = np.minimum(np.searchsorted(reached, ends), len(ids))
+        if (reached[cuts] != ends).any():  # not a byte-level vocabulary
+            inner[:] = False
+        single = iter(self._each([p.decode() for p in pieces.filter(pa.array(~inner)).to_pylist()]))
+        if inner.all():
+            return ids, np.diff(cuts)
+        inside = iter(zip(cuts[:-1].tolist(), cuts[1:].tolist()))
+        parts = [ids[slice(*next(inside))] if i else next(single) for i in inner.tolist()]
+        return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
+
+    def _each(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _after_space(body: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether white space may end just before each place; some other signs beyond ASCII count too."""
+    one, two, three = (np.where(places >= k, body[np.maximum(places - k, 0)], 0) for k in (1, 2, 3))
+    return SPACE[one] | ((one >= 128) & ((two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3) & np.isin(two, (0x80, 0x81, 0x9A)))))
+
+
+def _piece_starts(body: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The first byte of each piece; every text that is not empty starts one."""
+    places = np.flatnonzero(SPACE[body])
+    first = np.zeros(len(body), bool)
+    first[places[~_after_space(body, places)]] = True
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(first)
+
+
+def _binary(body: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(body)])
+
+
+def _runs(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values from each first place to its end in a row, and where each run ends there."""
+    counts = ends - firsts
+    reached = np.cumsum(counts)
+    total = int(reached[-1]) if len(reached) else 0
+    return values[np.repeat(firsts - reached + counts, counts) + np.arange(total)], reached
 
 
 @functools.cache
@@ -125,8 +196,7 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer
         windows = Windows(size, TaskContext.get().partitionId() << 36)
         for batch in (part for b in batches for part in slices(b)):
             pieces = []
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 pieces += windows.place(doc, ids + end)
             yield _batch(pieces, False)
         yield _batch([p for w in windows.open for p in w[2]], True)

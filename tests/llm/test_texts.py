@@ -5,11 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetpulse.llm.languages import learn_dictionaries, predict_language
 from fleetpulse.llm.line_quality import clean_lines
+from fleetpulse.llm import packing
 from fleetpulse.llm.packing import pack_documents
 from fleetpulse.llm.source_mix import draw, mix_sources
 from fleetpulse.llm.token_counts import PieceCounter, count_tokens
@@ -65,6 +68,31 @@ def test_packing_is_an_exact_cut_of_all_ids(odd_docs):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("known", [1_000_000, 20])
+@pytest.mark.parametrize("byte_level", [True, False])
+def test_ids_of_pieces_are_those_of_whole_texts(monkeypatch, known, byte_level):
+    monkeypatch.setattr(packing, "KNOWN", known)
+    # Made up for the test: all kinds of white space and signs that share bytes with it, in random order.
+    signs = [" ", " ", " ", "\n", "\n", "\t", "\r\n", "\u0085", "\u00a0", "\u2003", "\u2028", "\u3000", "\x1c", "à", "…", "”", "、", "a", "The", "'s", "12", ".", "<|endoftext|>"]
+    draw = np.random.default_rng(3)
+    texts = ["".join(draw.choice(signs[: len(signs) - (n % 9 > 0)], n % 23)) for n in range(3000)] + [None]
+    encoder = packing.Encoder(VOCABULARY)
+    encoder.bytes += not byte_level
+    for part in (texts[:1500], texts[1500:], [None, ""], []):
+        want = [np.array(encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in part]
+        assert list(encoder.encode(pa.array(part, pa.string()))) == want
+
+
+def test_known_pieces_are_not_tokenized_again(monkeypatch):
+    encoder = packing.Encoder(VOCABULARY)
+    first = list(encoder.encode(pa.array(["One line.\nThe next.", "The last  line.\n"])))
+    tokenized = []
+    each = encoder._each
+    monkeypatch.setattr(encoder, "_each", lambda texts: tokenized.extend(texts) or each(texts))
+    assert list(encoder.encode(pa.array(["The last  line.\n", "One line.\nThe next."]))) == first[::-1]
+    assert not any(tokenized)
+
+
 def test_languages_of_held_out_texts(spark, sf_dir):
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     dictionaries = learn_dictionaries(docs.filter("doc_id % 4 <> 2"))
