@@ -11,6 +11,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ OPEN_WINDOWS = 16
 MERGED = 256
 # Distinct pieces of text whose ids a worker keeps before it starts anew; bounds its memory.
 KNOWN = 1_000_000
+# Bytes of text tokenized at a time; what a tokenizer notes of a text meanwhile is many times as large.
+TOKENIZED = 1 << 16
 PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, left_open boolean"
 )
@@ -91,7 +94,9 @@ class Encoder:
         # Pieces from within texts start with white space and end without: as one text they keep their ids.
         inner = SPACE[body[offsets[:-1]]] & ~_after_space(body, offsets[1:])
         joined, ends = text_buffer(pieces.filter(pa.array(inner)))
-        ids = self._each([joined.tobytes().decode()])[0]
+        borders = np.unique(np.append(ends[np.searchsorted(ends, np.arange(0, len(joined), TOKENIZED))], len(joined)))
+        texts = (joined[a:b].tobytes().decode() for a, b in pairwise(borders.tolist()))
+        ids = np.concatenate([np.empty(0, np.uint32), *(self._each([t])[0] for t in texts)])
         reached = np.append(0, np.cumsum(self.bytes[ids]))
         cuts = np.minimum(np.searchsorted(reached, ends), len(ids))
         if (reached[cuts] != ends).any():  # not a byte-level vocabulary
@@ -191,7 +196,7 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         windows = Windows(size, TaskContext.get().partitionId() << 36)
         for batch in (part for b in batches for part in slices(b)):
@@ -201,6 +206,11 @@ def pack_documents(docs: DataFrame, size: int = 2048, end_id: int = 1, tokenizer
             yield _batch(pieces, False)
         yield _batch([p for w in windows.open for p in w[2]], True)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pack(batches)
+        # Workers outlive their tasks: what the texts took is free for the steps that follow.
+        pa.default_memory_pool().release_unused()
+
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Written once, so that closed and open windows always come from the same run.
     pieces = materialize(rows.mapInArrow(run, PIECE))

@@ -93,6 +93,17 @@ def test_known_pieces_are_not_tokenized_again(monkeypatch):
     assert not any(tokenized)
 
 
+def test_large_texts_are_tokenized_in_small_parts(monkeypatch):
+    encoder = packing.Encoder(VOCABULARY)
+    text = " ".join(f"word{n}\n{n * 7919}" for n in range(20_000))
+    want = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    sizes = []
+    each = encoder._each
+    monkeypatch.setattr(encoder, "_each", lambda texts: sizes.append(sum(map(len, texts))) or each(texts))
+    assert list(encoder.encode(pa.array([text]))) == [want]
+    assert sum(sizes) > 200_000 and max(sizes) < 70_000
+
+
 def test_languages_of_held_out_texts(spark, sf_dir):
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     dictionaries = learn_dictionaries(docs.filter("doc_id % 4 <> 2"))
