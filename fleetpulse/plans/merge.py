@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.operators.common import materialize
 from fleetpulse.operators.merge import RENAMED_TABLES, merge_environments, rename_servers
 
 
@@ -25,6 +26,9 @@ def merge_snapshots(
     Returns one row per table with the rows written (the sum of its copies).
     """
     merged = merge_environments(copies)
+    if any(name in RENAMED_TABLES for name in merged):
+        # Every renamed table joins the mapping. Stored, it is worked out once and its size is known.
+        mapping = materialize(mapping.select("wrong_name", "right_name"))
 
     def write(name: str) -> tuple[str, int]:
         df = merged[name]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.plans import loading, registry
+from fleetpulse.plans.merge import merge_snapshots
 from fleetpulse.sources.sinks import TableMissing, append_report, copy_table, create_table
 from fleetpulse.sources.snapshot import read_snapshot, refresh_snapshot
 from fleetpulse.sources.tables import CAPTURE_TABLES, SCHEMAS, SchemaMismatch, read_table
@@ -202,3 +203,24 @@ def test_snapshot_rejects_a_folder_with_one_bad_file(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         refresh_snapshot(spark, str(tmp_path / "in"), str(tmp_path / "store"), "s1", tables=["log_ignore_patterns"])
     assert not (tmp_path / "store").exists()
+
+
+def test_merge_works_out_the_mapping_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    names = "wrong_name string, right_name string"
+    mapping = spark.createDataFrame([("db1 ", "DB1"), ("db1 ", "DB1"), (None, "DB9")], names).mapInArrow(counted, names)
+    copies = [spark.createDataFrame(rows, "instance_name string, n int") for rows in ([("db1 ", 1), ("db1 ", 1), (None, 2)], [("db2", 3)], [])]
+    tables = ["database_catalog", "job_catalog", "file_stats", "backup_history"]
+    merged = merge_snapshots(spark, dict.fromkeys(tables, copies), mapping, str(tmp_path))
+    assert {tuple(r) for r in merged.collect()} == {(t, 4) for t in tables}
+    assert read.value == 3
+    for t in tables:
+        first = "db1 " if t == "backup_history" else "DB1"
+        rows = [tuple(r) for r in spark.read.parquet(str(tmp_path / t)).orderBy("n").collect()]
+        assert rows == [(first, 1), (first, 1), (None, 2), ("db2", 3)]
