op3_language: only the texts to learn from are shuffled

Symptom: learning the dictionaries shuffled every labelled text, though at most 64 for each language are used.
Evidence: over 0.51 GB, 424 MB of shuffle written and 848 MB read, 0.83 MB for each MB of input; the join of the texts with the chosen hashes was planned as a sort-merge join.
Fix: the chosen hashes are broadcast, at most 64 for each language however large the table is, so the join filters the texts where they are read.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 485 -> 466 s, shuffle 0.51 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3175 -> 3190 s, shuffle 5.13 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 69 -> 68 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 239 -> 247 s, shuffle 0.15 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -24,7 +24,15 @@ _OTHER = re.compile(r"[\W\d_]+")
 
 
 def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` of ``docs``, from ``SAMPLES`` texts at most.
+    """A dictionary for each ``lang`` of ``docs``, from the texts of ``texts_to_learn``."""
+    content: dict[str, list[str]] = {}
+    for row in texts_to_learn(docs).orderBy("lang", "key").collect():  # bounded: SAMPLES per language
+        content.setdefault(row.lang, []).append(_letters(row.text))
+    return {lang: " ".join(parts).encode() for lang, parts in content.items()}
+
+
+def texts_to_learn(docs: DataFrame) -> DataFrame:
+    """``lang``, ``key`` and ``text`` of ``SAMPLES`` texts at most for each ``lang`` of ``docs``.
 
     A text gives ``PIECES`` pieces of ``PIECE`` characters, spread evenly from its start to its end; a
     shorter text is taken whole.
@@ -40,13 +48,9 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
         lambda i: F.substring("text", (F.floor(i * (F.length("text") - PIECE) / (PIECES - 1)) + 1).cast("int"), F.lit(PIECE)),
     )
     sample = F.when(F.length("text") > PIECES * PIECE, F.array_join(spread, " ")).otherwise(F.col("text"))
-    texts = labelled.join(chosen.select("lang", "key"), ["lang", "key"]).select("lang", "key", sample.alias("text")).groupBy("lang", "key").agg(
-        F.min("text").alias("text")
-    )
-    content: dict[str, list[str]] = {}
-    for row in texts.orderBy("lang", "key").collect():  # bounded: SAMPLES per language
-        content.setdefault(row.lang, []).append(_letters(row.text))
-    return {lang: " ".join(parts).encode() for lang, parts in content.items()}
+    # The chosen hashes are broadcast, SAMPLES per language at most, so only the texts they name are moved.
+    texts = labelled.join(F.broadcast(chosen.select("lang", "key")), ["lang", "key"])
+    return texts.select("lang", "key", sample.alias("text")).groupBy("lang", "key").agg(F.min("text").alias("text"))
 
 
 def _letters(text: str) -> str:

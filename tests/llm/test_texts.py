@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetpulse.llm.languages import learn_dictionaries, predict_language
+from fleetpulse.llm.languages import learn_dictionaries, predict_language, texts_to_learn
 from fleetpulse.llm.line_quality import clean_lines
 from fleetpulse.llm import packing
 from fleetpulse.llm.packing import pack_documents
@@ -114,6 +114,22 @@ def test_languages_of_held_out_texts(spark, sf_dir):
     assert predict_language(odd, {}).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_to_learn_are_found_without_moving_the_others(spark):
+    # Made up for the test: repeated rows, one text in two languages, and rows without language or letters.
+    rows = [("aa", "tok bir"), ("aa", "tok bir"), ("bb", "tok bir"), (None, "sa"), ("aa", None), ("aa", ""), ("bb", "12")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for a table of any size
+    try:
+        texts = texts_to_learn(docs)
+        plan = texts._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r.lang, r.text) for r in texts.collect()) == [("aa", "tok bir"), ("bb", "tok bir")]
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_languages_are_learned_from_whole_texts(spark):
     # Made up for the test: a text whose last part alone tells the language.
     rows = [("x", "1 " * 40_000 + "zanzibar"), ("y", "kurz und gut"), ("y", "½ ²")]
