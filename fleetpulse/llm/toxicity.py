@@ -45,19 +45,27 @@ class WordFeatures(dict):
         if self.size >= CACHE:
             self.clear()
             self.size = 0
-        pieces = {word[:n] for n in BEGINNINGS}
-        inner = BEGINNINGS if len(word) > BEGINNINGS[-1] else ()
-        if _UNPARTED.search(word):
-            inner = (2, 3, *inner)
-        pieces.update(word[i : i + n] for n in inner for i in range(len(word) - n + 1))
-        self[word] = found = np.array([zlib.crc32(p.encode()) % FEATURES for p in pieces], np.int32)
+        if len(word) > BEGINNINGS[-1]:
+            features = _inner_features(word, BEGINNINGS)
+        else:
+            features = {zlib.crc32(p.encode()) % FEATURES for p in {word[:n] for n in BEGINNINGS}}
+        if not word.isascii() and _UNPARTED.search(word):
+            features |= _inner_features(word, (2, 3))
+        self[word] = found = np.fromiter(features, np.int32, len(features))
         self.size += 300 + len(word) + found.nbytes
         return found
 
     def of(self, text: str | None) -> np.ndarray:
         """The distinct features of a whole text."""
         words = set(_WORD.findall((text or "").lower()))
-        return np.unique(np.concatenate([np.empty(0, np.int32), *map(self.__getitem__, words)])).astype(np.int64)
+        # Sorted, copies stand side by side; -1 is less than any feature.
+        found = np.sort(np.concatenate([np.array([-1], np.int32), *map(self.__getitem__, words)]))
+        return found[1:][found[1:] != found[:-1]].astype(np.int64)
+
+
+def _inner_features(word: str, sizes: tuple[int, ...]) -> set[int]:
+    """The features of the pieces of these sizes from every place of a word."""
+    return {zlib.crc32(word[i : i + n].encode()) % FEATURES for n in sizes for i in range(len(word) - n + 1)}
 
 
 @dataclass
@@ -73,7 +81,7 @@ class LinearModel:
 
 
 def _sigmoid(x):
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 1 / (1 + np.exp(-np.minimum(np.maximum(x, -30), 30)))
 
 
 def _fit(docs: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray) -> LinearModel:

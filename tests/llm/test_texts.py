@@ -16,7 +16,7 @@ from fleetpulse.llm import packing
 from fleetpulse.llm.packing import pack_documents
 from fleetpulse.llm.source_mix import draw, mix_sources
 from fleetpulse.llm.token_counts import PieceCounter, count_tokens
-from fleetpulse.llm.toxicity import SAMPLE, fit_chain, labelled_sample, predict_chain
+from fleetpulse.llm.toxicity import FEATURES, SAMPLE, WordFeatures, fit_chain, labelled_sample, predict_chain
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -139,6 +139,20 @@ def test_languages_are_learned_from_whole_texts(spark):
     assert predict_language(marks, found).first().lang_pred == "und"
 
 
+def test_features_are_the_pieces_of_all_words():
+    def pieces(word: str) -> set[str]:
+        sizes = ((2, 3) if word[0] in "漢毒" else ()) + ((4, 5, 6, 8) if len(word) > 8 else ())
+        return {word[:n] for n in (4, 5, 6, 8)} | {word[i : i + n] for n in sizes for i in range(len(word) - n + 1)}
+
+    # Made up for the test: short, long and repeated words, endless letters, and a script without spaces.
+    words = ["a", "éé", "word", "straße", "eightlet", "ninelette", "überschwemmungen", "ha" * 40, "漢字", "毒" * 3 + "漢字かな交じり文の例"]
+    found = WordFeatures()
+    for text in (*words, "1_".join([*words, *words]), None, "", "12 _ ½"):
+        own = [w for w in words if w in (text or "").split("1_")] or ["½"] * (text == "12 _ ½")
+        expected = sorted({zlib.crc32(p.encode()) % FEATURES for w in own for p in pieces(w)})
+        assert found.of(text).tolist() == expected
+
+
 def test_toxicity_of_held_out_texts(spark):
     # Made up for the test: two kinds of bad words, one of which goes with the other.
     plain = [" ".join(f"word{(i * k) % 97}x" for k in range(1, 30)) for i in range(400)]
